@@ -35,14 +35,31 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def save_manifest(spark: SparkSession, meta: dict, path: str) -> None:
-    spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+    """Write a small JSON document through the Hadoop file system (no Spark job)."""
+    fs, p = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(json.dumps(meta, sort_keys=True).encode("utf-8")))
+    finally:
+        out.close()
 
 
 def load_manifest(spark: SparkSession, path: str) -> dict:
-    rows = spark.read.text(path).collect()
-    return json.loads("".join(r["value"] for r in rows))
+    fs, p = _hadoop_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text)
 
 
 def save_table(df: DataFrame, path: str) -> None:

@@ -50,6 +50,18 @@ def write_version(df: DataFrame, path: str) -> str:
     return target
 
 
+def write_sequenced_version(df: DataFrame, path: str, seq: int) -> str:
+    """Write ``df`` as version number ``seq`` (later numbers win)."""
+    target = f"{path.rstrip('/')}/v={seq:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def version_number(folder: str) -> int:
+    """Sequence number of a version folder written by ``write_sequenced_version``."""
+    return int(folder.rstrip("/").rsplit("/v=", 1)[1].split("-", 1)[0])
+
+
 def stored_table(spark: SparkSession, path: str, compute: Callable[[], DataFrame],
                  reuse: bool = True) -> DataFrame:
     """Read the newest committed version when ``reuse`` is on and one exists;
