@@ -14,7 +14,7 @@ from usagelab.operators import catalogue as cat
 from usagelab.operators import encoders as enc
 from usagelab.operators.ranking import dense_rank_values, group_sizes
 from usagelab.operators.sequences import installed_lists
-from usagelab.sources.state import fresh_dir, load_table, save_table, work_dir
+from usagelab.sources.state import fresh_dir, load_table, save_table
 from usagelab.sources.tables import BEHAVIOUR_COUNTERS, SCHEMAS, read_table
 
 ORDINAL_PROFILE_COLUMNS = ["gender", "city", "prodName", "ramCapacity", "romCapacity", "color",
@@ -42,7 +42,7 @@ def ordinal_encode_profile(spark: SparkSession, root: str) -> DataFrame:
     """Ordinal codes for ten profile columns; each fitted dictionary is stored."""
     basic = read_table(spark, root, "user_basic_info")
     state = enc.fit_ordinal(basic, ORDINAL_PROFILE_COLUMNS)
-    enc.save_ordinal(state, work_dir(spark, "profile_dictionaries"))
+    enc.save_ordinal(state, fresh_dir(spark, "profile_dictionaries"))
     coded = enc.apply_ordinal(basic, state, ORDINAL_PROFILE_COLUMNS, code_type="int")
     return coded.select("uId", *[f"{c}_code" for c in ORDINAL_PROFILE_COLUMNS])
 
