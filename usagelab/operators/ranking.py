@@ -70,3 +70,26 @@ def group_sizes(ranked: DataFrame, group_cols: list[str], code_col: str = "code"
         return {(): int(row["k"] or 0)}
     rows = ranked.groupBy(*group_cols).agg(F.max(code_col).alias("k")).collect()
     return {tuple(r[g] for g in group_cols): int(r["k"] or 0) for r in rows}
+
+
+def running_sums(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
+                 num_partitions: int | None = None) -> DataFrame:
+    """Inclusive running sum of ``value_col`` in ``order_cols`` order over all rows.
+
+    Rows are range-partitioned and materialized once; each partition's sum
+    in order comes from a window over that partition only, and a tiny table
+    of partition totals supplies the offsets.
+    """
+    n = _num_partitions(df, num_partitions)
+    s = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+         .withColumn("_mid", F.monotonically_increasing_id()))
+    s = reliable_checkpoint(s).withColumn("_pid", F.shiftright("_mid", _PART_BITS))
+    within = Window.partitionBy("_pid").orderBy("_mid") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = s.groupBy("_pid").agg(F.sum(value_col).alias("_t"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0)))
+    return (s.withColumn("_in", F.sum(value_col).over(within))
+            .join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
+            .withColumn(out_col, F.col("_off") + F.col("_in"))
+            .drop("_pid", "_mid", "_in", "_off"))
