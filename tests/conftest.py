@@ -42,6 +42,12 @@ def root_tiny() -> str:
     return data_root("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return data_root("odd")
+
+
 def duck_for(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
