@@ -61,11 +61,32 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when its scan yields fewer splits than cores.
+
+    A table stored as a few large row groups is read by a few tasks; every
+    operator keyed by ``key`` downstream then reuses this partitioning, so
+    the shuffle replaces (not adds to) the first keyed exchange.  Large
+    inputs already have many splits and are left alone.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+SPREAD_SMALL_SCANS = True
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root`` with its fixed schema."""
     schema = SCHEMAS[name]
     check_unique_names(schema)
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    df = spark.read.schema(schema).parquet(table_path(root, name))
+    if SPREAD_SMALL_SCANS:
+        df = spread_small_scan(df, schema.fieldNames()[0])
+    return df
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
