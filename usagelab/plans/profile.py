@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagelab.functions.columns import multi_hot
+from usagelab.functions.columns import multi_hot, one_hot
 from usagelab.operators import catalogue as cat
 from usagelab.operators import encoders as enc
 from usagelab.operators.ranking import dense_rank_values, group_sizes
@@ -214,6 +214,26 @@ def train_test_union(spark: SparkSession, root: str) -> DataFrame:
     return labelled_and_test(spark, root)
 
 
+AGE_ONE_HOT_SQL = """
+WITH u AS (SELECT uId, age_group FROM age_train UNION ALL SELECT uId, -1 FROM age_test)
+SELECT uId, [CAST(CASE WHEN age_group = k THEN 1.0 ELSE 0.0 END AS FLOAT)
+             FOR k IN range(1, 7)] AS label_vec
+FROM u
+"""
+
+
+def age_one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """Six-float one-hot age label per labelled or test user; test users get zeros.
+
+    Test users carry the label -1, which, like any group outside 1..6, matches no
+    position.  The vector is a per-row expression, so the job is two scans and a
+    union with no shuffle.
+    """
+    users = labelled_and_test(spark, root)
+    label = F.coalesce(F.col("age_group"), F.lit(-1))
+    return users.select("uId", one_hot(label, 6).alias("label_vec"))
+
+
 USER_LEFT_ENRICH_SQL = f"""
 WITH u AS ({TRAIN_TEST_UNION_SQL})
 SELECT u.uId, u.data_flag, u.age_group,
