@@ -170,3 +170,20 @@ def test_distributed_positions_and_running_sums(spark):
     assert sorted((r.v, r.position) for r in pos) == [(i, i + 1) for i in range(1000)]
     sums = running_sums(df.withColumn("one", F.lit(1)), ["v"], "one", "cum", num_partitions=5)
     assert sorted((r.v, r.cum) for r in sums.collect()) == [(i, i + 1) for i in range(1000)]
+
+
+def test_single_pass_installed_lists_match_separate_encodings(spark, odd_root):
+    from usagelab.operators import catalogue as cat
+    from usagelab.sources.tables import read_table
+    act = read_table(spark, odd_root, "user_app_actived")
+    app_info = read_table(spark, odd_root, "app_info")
+    vocab = cat.app_vocabulary(act, app_info)
+    app_lists = cat.app_category_lists(app_info)
+    separate = cat.encode_installed_lists(act, vocab).join(
+        cat.expand_installed_categories(act, app_lists), "uId", "full_outer")
+    together = cat.installed_list_features(act, vocab, app_lists)
+    cols = ["uId", "appId_list_encoded", "appId_list_len", "all_activedApp_cate_list",
+            "all_activedApp_cate_list_len"]
+    want = sorted(tuple(r) for r in separate.select(*cols).collect())
+    got = sorted(tuple(r) for r in together.select(*cols).collect())
+    assert got == want and len(got) == act.count()

@@ -46,18 +46,22 @@ def _ordered_collect(elements: DataFrame, value_col: str, user_col: str = "uId")
             .select(user_col, F.transform("_s", lambda s: s[value_col]).alias(value_col)))
 
 
+def per_app_categories(app_lists: DataFrame) -> DataFrame:
+    """``(app_code, _cats)``: all category codes of an app number, ascending."""
+    return app_lists.select(parse_prefixed_id("appId").alias("app_code"),
+                            F.col("category_codes").alias("_cats")) \
+        .groupBy("app_code").agg(F.flatten(F.collect_list("_cats")).alias("_cats")) \
+        .select("app_code", F.array_sort("_cats").alias("_cats"))
+
+
 def expand_installed_categories(actived: DataFrame, app_lists: DataFrame,
                                 user_col: str = "uId") -> DataFrame:
     """Replace each installed app by its category codes, flattened in list order.
 
     Apps missing from the catalogue and the unknown-list marker give one 0.
     """
-    per_app = app_lists.select(parse_prefixed_id("appId").alias("app_code"),
-                               F.col("category_codes").alias("_cats")) \
-        .groupBy("app_code").agg(F.flatten(F.collect_list("_cats")).alias("_cats")) \
-        .select("app_code", F.array_sort("_cats").alias("_cats"))
     elements = installed_elements(actived, user_col)
-    joined = elements.join(bounded_broadcast(per_app), "app_code", "left") \
+    joined = elements.join(bounded_broadcast(per_app_categories(app_lists)), "app_code", "left") \
         .withColumn("cats", F.coalesce("_cats", F.array(F.lit(0).cast("long"))))
     lists = _ordered_collect(joined.select(user_col, "pos", "cats"), "cats", user_col)
     flat = F.flatten("cats")
@@ -65,6 +69,31 @@ def expand_installed_categories(actived: DataFrame, app_lists: DataFrame,
                         F.size(flat).cast("int").alias("all_activedApp_cate_list_len"))
 
 
+def installed_list_features(actived: DataFrame, vocabulary: DataFrame, app_lists: DataFrame,
+                            user_col: str = "uId") -> DataFrame:
+    """Both installed-list encodings from one pass over the list elements.
+
+    Same result as :func:`encode_installed_lists` joined to
+    :func:`expand_installed_categories`, but the lists are exploded, looked
+    up and collected once, so the elements cross the network once.
+    """
+    elements = installed_elements(actived, user_col)
+    joined = (elements.join(bounded_broadcast(vocabulary), "app_code", "left")
+              .join(bounded_broadcast(per_app_categories(app_lists)), "app_code", "left"))
+    coded = joined.select(
+        user_col, "pos", F.coalesce("vocab_code", F.lit(0).cast("long")).alias("v"),
+        F.coalesce("_cats", F.array(F.lit(0).cast("long"))).alias("c"))
+    collected = (coded.groupBy(user_col)
+                 .agg(F.array_sort(F.collect_list(F.struct("pos", "v", "c"))).alias("_s")))
+    vocab_list = F.transform("_s", lambda e: e["v"])
+    cat_list = F.flatten(F.transform("_s", lambda e: e["c"]))
+    return collected.select(
+        user_col, vocab_list.alias("appId_list_encoded"),
+        F.size(vocab_list).cast("int").alias("appId_list_len"),
+        cat_list.alias("all_activedApp_cate_list"),
+        F.size(cat_list).cast("int").alias("all_activedApp_cate_list_len"))
+
+
 def app_vocabulary(actived: DataFrame, app_info: DataFrame) -> DataFrame:
     """Every app number of the catalogue or of any installed list, coded from 1."""
     from_lists = installed_elements(actived).select("app_code")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagelab.operators.ranking import dense_rank_values, group_sizes
+from usagelab.operators.ranking import dense_rank_with_sizes
 from usagelab.sources.state import load_manifest, load_table, save_manifest, save_table
 
 # Lookups up to this many rows are broadcast explicitly; larger ones are
@@ -83,29 +83,36 @@ def fit_ordinal(df: DataFrame, columns: list[str]) -> OrdinalState:
     long = df.select(F.inline(F.array(*cells))) \
         .where(F.coalesce(F.col("l").cast("string"), F.col("d").cast("string"), F.col("s"))
                .isNotNull())
-    ranked = dense_rank_values(long, ["l", "d", "s"], ["column"], out_col="code")
-    sizes = {k[0]: v for k, v in group_sizes(ranked, ["column"]).items()}
+    ranked, totals = dense_rank_with_sizes(long, ["l", "d", "s"], ["column"], out_col="code")
+    sizes = {k[0]: v for k, v in totals.items()}
     return OrdinalState(ranked, {c: sizes.get(c, 0) for c in columns}, slots)
 
 
 def apply_ordinal(df: DataFrame, state: OrdinalState, columns: list[str] | None = None,
                   suffix: str = "_code", replace: bool = False,
                   code_type: str = "long") -> DataFrame:
-    """Replace (or add) codes; null and values unseen in fitting share code K+1."""
+    """Replace (or add) codes; null and values unseen in fitting share code K+1.
+
+    Keys are computed in one projection, each column's dictionary is joined
+    under its own names, and the codes are placed in one final projection, so
+    the plan stays shallow however many columns are encoded.
+    """
     columns = columns or list(state.sizes)
-    out = df
-    for c in columns:
+    keyed = df.select("*", *[_slot_value(df, c, state.slots.get(c) or
+                                         _slot_for(df.schema[c].dataType)).alias(f"_k{i}")
+                             for i, c in enumerate(columns)])
+    for i, c in enumerate(columns):
         slot = state.slots.get(c) or _slot_for(df.schema[c].dataType)
-        k = state.sizes.get(c, 0)
         lookup = (state.dictionary.where(F.col("column") == c)
-                  .select(F.col(slot).alias("_v"), F.col("code").alias("_code")))
-        key = _slot_value(out, c, slot)
-        target = c if replace else f"{c}{suffix}"
-        out = (out.withColumn("_k", key)
-               .join(_maybe_broadcast(lookup, k), F.col("_k") == F.col("_v"), "left")
-               .withColumn(target, F.coalesce(F.col("_code"), F.lit(k + 1)).cast(code_type))
-               .drop("_k", "_v", "_code"))
-    return out
+                  .select(F.col(slot).alias(f"_v{i}"), F.col("code").alias(f"_c{i}")))
+        keyed = keyed.join(_maybe_broadcast(lookup, state.sizes.get(c, 0)),
+                           F.col(f"_k{i}") == F.col(f"_v{i}"), "left")
+    codes = {(c if replace else f"{c}{suffix}"):
+             F.coalesce(F.col(f"_c{i}"), F.lit(state.sizes.get(c, 0) + 1)).cast(code_type)
+             for i, c in enumerate(columns)}
+    kept = [F.col(c) for c in df.columns if c not in codes]
+    out = keyed.select(*kept, *[v.alias(k) for k, v in codes.items()])
+    return out.select(*df.columns, *[k for k in codes if k not in df.columns])
 
 
 def save_ordinal(state: OrdinalState, path: str) -> None:

@@ -110,9 +110,8 @@ def profile_features(spark: SparkSession, root: str) -> DataFrame:
     enriched = users.join(basic, "uId", "left").join(beh, "uId", "left")
     crossed = cross_features(enriched)
     vocab = cat.app_vocabulary(act, app_info)
-    lists = cat.encode_installed_lists(act, vocab)
-    cats = cat.expand_installed_categories(act, cat.app_category_lists(app_info))
-    with_lists = crossed.join(lists, "uId", "left").join(cats, "uId", "left")
+    lists = cat.installed_list_features(act, vocab, cat.app_category_lists(app_info))
+    with_lists = crossed.join(lists, "uId", "left")
     filled = with_lists.withColumns({
         "appId_list_encoded": F.coalesce("appId_list_encoded", F.array(F.lit(0).cast("long"))),
         "all_activedApp_cate_list": F.coalesce("all_activedApp_cate_list",

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from usagelab.functions.columns import multi_hot, one_hot
 from usagelab.operators import catalogue as cat
 from usagelab.operators import encoders as enc
-from usagelab.operators.ranking import dense_rank_values, group_sizes
+from usagelab.operators.ranking import dense_rank_with_sizes
 from usagelab.operators.sequences import installed_lists
 from usagelab.sources.state import fresh_dir, load_table, save_table
 from usagelab.sources.tables import BEHAVIOUR_COUNTERS, SCHEMAS, read_table
@@ -397,8 +397,7 @@ def cross_features(df: DataFrame, pairs=CROSS_PAIRS) -> DataFrame:
     cells = [F.struct(F.lit(n).alias("column"), F.col(a).cast("string").alias("x"),
                       F.col(b).cast("string").alias("y")) for n, a, b in pairs]
     long = df.select(F.inline(F.array(*cells)))
-    ranked = dense_rank_values(long, ["x", "y"], ["column"], out_col="code")
-    sizes = group_sizes(ranked, ["column"])
+    ranked, sizes = dense_rank_with_sizes(long, ["x", "y"], ["column"], out_col="code")
     out = df
     for n, a, b in pairs:
         lookup = ranked.where(F.col("column") == n).select(

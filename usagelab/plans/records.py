@@ -12,7 +12,6 @@ from usagelab.plans.pipelines import training_dataset_from
 from usagelab.sources.records import FORMAT, register
 
 NOT_EXPORTED = ["split", "shard", "data_flag", "age_group"]
-TRAIN_SHARDS = 8
 
 
 def record_schema(df: DataFrame) -> T.StructType:
@@ -32,17 +31,18 @@ def record_schema(df: DataFrame) -> T.StructType:
 
 
 def export_records(dataset: DataFrame, out: str) -> T.StructType:
-    """Write ``train/shard=k``, ``val`` and ``test`` record folders; returns the record schema."""
+    """Write ``train/shard=k``, ``val`` and ``test`` record folders in one pass.
+
+    Returns the record schema.
+    """
     register(dataset.sparkSession)
     schema = record_schema(dataset)
-    typed = dataset.select("split", "shard", *[F.col(f.name).cast(f.dataType).alias(f.name)
-                                               for f in schema.fields])
-    targets = [(f"train/shard={k}", (F.col("split") == "train") & (F.col("shard") == k))
-               for k in range(TRAIN_SHARDS)]
-    targets += [("val", F.col("split") == "val"), ("test", F.col("split") == "test")]
-    for folder, cond in targets:
-        typed.where(cond).drop("split", "shard").write.format(FORMAT).mode("append") \
-            .save(os.path.join(out, folder))
+    folder = F.when(F.col("split") == "train",
+                    F.concat(F.lit("train/shard="), F.col("shard").cast("string"))) \
+        .otherwise(F.col("split"))
+    typed = dataset.select(folder.alias("_folder"),
+                           *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed.write.format(FORMAT).option("folder_column", "_folder").mode("append").save(out)
     return schema
 
 

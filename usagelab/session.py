@@ -9,9 +9,12 @@ because a machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -52,11 +55,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def _has_null_type(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.NullType):
+        return True
+    if isinstance(dtype, T.StructType):
+        return any(_has_null_type(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _has_null_type(dtype.elementType)
+    if isinstance(dtype, T.MapType):
+        return _has_null_type(dtype.keyType) or _has_null_type(dtype.valueType)
+    return False
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to the shared checkpoint folder and cut its lineage.
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 
     Used where two branches of a plan must see exactly the same rows (for
-    example range-partitioned ranks, whose bounds come from sampling).
+    example range-partitioned ranks, whose bounds come from sampling) or where
+    an expensive table is read more than once.  The rows are written once as a
+    Parquet table in a new folder under ``spark.checkpoint.dir`` and read
+    back, so later readers get column pruning and filter pushdown and a lost
+    executor never forces the upstream plan to run again.  Columns of the null
+    type, which Parquet cannot hold, fall back to Spark's own checkpoint.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = ensure_checkpoint_dir(spark)
+    if _has_null_type(df.schema):
+        return df.checkpoint(eager=True)
+    path = os.path.join(folder, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -208,33 +208,52 @@ def _fs_and_path(path: str):
 
 
 class _Commit(WriterCommitMessage):
-    def __init__(self, file: str, rows: int):
-        self.file = file
+    def __init__(self, files: list[str], rows: int):
+        self.files = files
         self.rows = rows
 
 
 class RecordWriter(DataSourceWriter):
-    def __init__(self, path: str, schema: T.StructType):
+    """Each task streams its rows into one file per target folder.
+
+    With a folder column, every row goes under ``path/<folder value>``, so a
+    whole split-and-shard layout is written in one pass over the data.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, folder_col: str | None = None):
         self.path = path.rstrip("/")
-        self.kinds = [(f.name, _kind(f.dataType)) for f in schema.fields]
+        self.folder_col = folder_col
+        self.kinds = [(f.name, _kind(f.dataType)) for f in schema.fields
+                      if f.name != folder_col]
 
     def write(self, iterator) -> WriterCommitMessage:
         from pyspark import TaskContext
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         fs, base = _fs_and_path(self.path)
-        fs.create_dir(base, recursive=True)
-        name = f"{base}/part-{part:05d}-{uuid.uuid4().hex[:12]}.records"
+        tag = uuid.uuid4().hex[:12]
+        streams: dict[str, tuple] = {}
         rows = 0
-        with fs.open_output_stream(name) as out:
+        try:
             for row in iterator:
+                sub = str(row[self.folder_col]) if self.folder_col else ""
+                target = streams.get(sub)
+                if target is None:
+                    folder = f"{base}/{sub}" if sub else base
+                    fs.create_dir(folder, recursive=True)
+                    name = f"{folder}/part-{part:05d}-{tag}.records"
+                    target = streams[sub] = (fs.open_output_stream(name), name)
                 feats = {n: (k, row[n]) for n, k in self.kinds}
-                out.write(frame(encode_example(feats)))
+                target[0].write(frame(encode_example(feats)))
                 rows += 1
-        return _Commit(name, rows)
+        finally:
+            for out, _ in streams.values():
+                out.close()
+        return _Commit([name for _, name in streams.values()], rows)
 
     def commit(self, messages) -> None:
         fs, base = _fs_and_path(self.path)
+        fs.create_dir(base, recursive=True)
         with fs.open_output_stream(f"{base}/_SUCCESS") as out:
             out.write(str(sum(m.rows for m in messages if m)).encode())
 
@@ -299,8 +318,17 @@ class RecordDataSource(DataSource):
                             self.options.get("verify", "true").lower() == "true")
 
     def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceWriter:
-        return RecordWriter(self.options["path"], schema)
+        return RecordWriter(self.options["path"], schema, self.options.get("folder_column"))
 
 
 def register(spark) -> None:
+    """Register the format with ``spark``.
+
+    The module is shipped to Python workers by value, so executors need not
+    have the library installed to read or write records.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(RecordDataSource)
