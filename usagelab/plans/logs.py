@@ -128,10 +128,37 @@ def numeric_downcast(spark: SparkSession, root: str) -> DataFrame:
                                    ["duration", "times"])
 
 
-def approx_app_distinct_users(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per app: HyperLogLog++ estimate of distinct users (mergeable map-side sketches)."""
+# HyperLogLog sketches with 2^14 buckets: about 0.8 % standard error, exact
+# while a group holds few distinct values.  The sketch is one binary buffer,
+# so partial sketches merge map-side and many columns fit in one aggregate.
+SKETCH_LG_K = 14
+
+
+def _sketch_key(df: DataFrame, c: str):
+    """A sketchable value: integers as long, text as is, other values as their text.
+
+    Zero is normalized first so that 0.0 and -0.0 count as one value.
+    """
+    dtype = df.schema[c].dataType
+    x = F.col(c)
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return x.cast("long")
+    if isinstance(dtype, T.StringType):
+        return x
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        x = F.when(x == 0, F.lit(0.0)).otherwise(x.cast("double"))
+    return x.cast("string")
+
+
+def approx_distinct(df: DataFrame, c: str, lg_k: int = SKETCH_LG_K):
+    """Approximate distinct non-null values of ``c`` as an aggregate column."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(df, c), lg_k))
+
+
+def approx_app_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per app: HyperLogLog estimate of distinct users (mergeable map-side sketches)."""
     usage = read_table(spark, root, "user_app_usage")
-    return usage.groupBy("appId").agg(F.approx_count_distinct("uId", rsd).alias("users_approx"))
+    return usage.groupBy("appId").agg(approx_distinct(usage, "uId").alias("users_approx"))
 
 
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -146,13 +173,14 @@ def approx_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 10
         F.col("value").cast("long").alias("value"))
 
 
-def approx_profile_distinct_counts(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_profile_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct non-null values of every profile column in one pass."""
     basic = read_table(spark, root, "user_basic_info")
     cols = basic.columns
-    wide = basic.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
+    wide = basic.agg(*[approx_distinct(basic, c).alias(c) for c in cols])
     return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("distinct_approx")) for c in cols])))
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("distinct_approx"))
+        for c in cols])))
 
 
 APP_AGE_PROFILE_SQL = """
