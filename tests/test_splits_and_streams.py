@@ -6,6 +6,7 @@ import math
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from usagelab.operators import splits as sp
@@ -80,15 +81,20 @@ def test_stream_resumes_without_loss_or_double_count(spark, root_tiny):
         .select("appId", "use_date").distinct().count()
 
 
-def test_daily_merge_is_idempotent(spark, root_tiny):
+@pytest.mark.parametrize("compact_every", [1, 4, 7])
+def test_daily_merge_is_idempotent(spark, root_tiny, compact_every):
     usage = read_table(spark, root_tiny, "user_app_usage")
-    table = DailyFeatureTable(spark, tempfile.mkdtemp(prefix="usagelab-days-"))
+    table = DailyFeatureTable(spark, tempfile.mkdtemp(prefix="usagelab-days-"), compact_every)
     days = sorted(r.use_date for r in usage.select("use_date").distinct().collect())
-    for d in days[::-1] + days[:3]:
-        table.merge_day(usage, d)
-    got = table.read()
     expected = usage.groupBy("uId", "appId").agg(
         F.count_distinct("use_date").alias("days_used"),
         F.sum("duration").cast("long").alias("total_duration"),
         F.sum("times").cast("long").alias("total_times"), F.max("use_date").alias("last_date"))
+    merged = [table.merge_day(usage, d) for d in days[::-1] + days[:3]]
+    assert merged == [True] * len(days) + [False] * 3
+    before_compaction = sorted(table.read().collect())
+    table.compact()
+    got = table.read()
+    assert sorted(got.collect()) == before_compaction
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+    assert table.merged_days() == {d.isoformat() for d in days}
