@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 from pyspark.sql import types as T
@@ -14,6 +15,25 @@ def test_crc32c_known_value():
     assert R.crc32c(b"123456789") == 0xE3069283
 
 
+def test_block_crc_matches_bytewise_crc_at_every_length():
+    rng = random.Random(7)
+    for n in [0, 1, 63, 64, 255, 256, 257, 1000, 4096, 10007]:
+        data = bytes(rng.randrange(256) for _ in range(n))
+        assert R.crc32c(data) == R.crc32c_bytewise(data, 0xFFFFFFFF) ^ 0xFFFFFFFF, n
+
+
+def test_packed_varints_match_one_at_a_time_encoding():
+    rng = random.Random(11)
+    values = [0, 1, 127, 128, 300, -1, -2, 2 ** 63 - 1, -2 ** 63, 16383, 16384]
+    values += [rng.randint(-2 ** 63, 2 ** 63 - 1) for _ in range(500)]
+    packed = R._packed_varints(values)
+    assert packed == b"".join(R._varint(v) for v in values)
+    assert R._unpack_varints(packed) == values
+    assert R._packed_varints([]) == b"" and R._unpack_varints(b"") == []
+    for short in (values[:1], values[:11], values[:31]):
+        assert R._unpack_varints(R._packed_varints(short)) == short
+
+
 def test_codec_round_trip():
     ex = R.encode_example({"a": ("int64", [1, -2, 300]), "b": ("float", 0.5), "c": ("int64", [])})
     (payload,) = list(R.unframe(R.frame(ex)))

@@ -18,6 +18,8 @@ import struct
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
+
 from pyspark.sql import types as T
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter,
                                     InputPartition, WriterCommitMessage)
@@ -42,12 +44,53 @@ def _table() -> list[int]:
 _CRC_TABLE = _table()
 
 
-def crc32c(data: bytes) -> int:
-    crc = 0xFFFFFFFF
+def crc32c_bytewise(data: bytes, crc: int = 0) -> int:
+    """Table-driven crc32c update, one byte at a time (no pre or post inversion)."""
     table = _CRC_TABLE
     for b in data:
         crc = table[(crc ^ b) & 0xFF] ^ (crc >> 8)
-    return crc ^ 0xFFFFFFFF
+    return crc
+
+
+_BLOCK = 64  # bytes per block in the block-parallel crc
+
+
+def _zero_shift_tables() -> list[list[int]]:
+    """``_ZERO[k][v]``: state ``v << 8k`` after ``_BLOCK`` zero bytes.
+
+    Feeding zeros is linear in the state, so the shift of any 32-bit state is
+    the xor of the shifts of its four bytes.
+    """
+    zeros = bytes(_BLOCK)
+    return [[crc32c_bytewise(zeros, v << (8 * k)) for v in range(256)] for k in range(4)]
+
+
+_ZERO = _zero_shift_tables()
+_NP_TABLE = np.array(_CRC_TABLE, dtype=np.uint32)
+
+
+def crc32c(data: bytes) -> int:
+    """crc32c of ``data``.
+
+    Whole 64-byte blocks are processed side by side with NumPy, each from a
+    zero state; the block results are then chained in order (the state after a
+    block is its own crc xor the previous state shifted over 64 zero bytes),
+    and the tail is finished byte by byte.
+    """
+    n_blocks = len(data) // _BLOCK
+    crc = 0xFFFFFFFF
+    if n_blocks >= 4:
+        blocks = np.frombuffer(data, dtype=np.uint8, count=n_blocks * _BLOCK) \
+            .reshape(n_blocks, _BLOCK)
+        states = np.zeros(n_blocks, dtype=np.uint32)
+        for j in range(_BLOCK):
+            states = _NP_TABLE[(states ^ blocks[:, j]) & 0xFF] ^ (states >> 8)
+        z0, z1, z2, z3 = _ZERO
+        for b in states.tolist():
+            crc = (z0[crc & 0xFF] ^ z1[(crc >> 8) & 0xFF] ^ z2[(crc >> 16) & 0xFF]
+                   ^ z3[crc >> 24] ^ b)
+        data = data[n_blocks * _BLOCK:]
+    return crc32c_bytewise(data, crc) ^ 0xFFFFFFFF
 
 
 def masked_crc(data: bytes) -> int:
@@ -78,11 +121,43 @@ def _len_delimited(num: int, payload: bytes) -> bytes:
     return _field(num, 2) + _varint(len(payload)) + payload
 
 
+_GROUP = np.arange(10, dtype=np.uint64) * np.uint64(7)
+
+
+def _packed_varints(values: list) -> bytes:
+    """Base-128 varints of 64-bit integers (negatives as two's complement), packed."""
+    if len(values) < 32:  # short lists: a plain loop beats NumPy's call overhead
+        return b"".join(_varint(v) for v in values)
+    a = np.asarray(values, dtype=np.int64).view(np.uint64)
+    groups = (a[:, None] >> _GROUP) & np.uint64(0x7F)
+    used = np.maximum(1, 10 - np.argmax(np.flip(groups != 0, axis=1), axis=1))
+    used = np.where((groups != 0).any(axis=1), used, 1)
+    pos = np.arange(10)[None, :]
+    out = groups.astype(np.uint8) | np.where(pos < (used[:, None] - 1), 0x80, 0).astype(np.uint8)
+    return out[pos < used[:, None]].tobytes()
+
+
+def _unpack_varints(payload: bytes) -> list[int]:
+    """Inverse of :func:`_packed_varints`, as signed 64-bit integers."""
+    if len(payload) < 64:
+        out, i = [], 0
+        while i < len(payload):
+            x, i = _read_varint(payload, i)
+            out.append(_signed(x))
+        return out
+    b = np.frombuffer(payload, dtype=np.uint8)
+    ends = np.flatnonzero(b < 0x80)
+    starts = np.concatenate(([0], ends[:-1] + 1))
+    within = np.arange(b.size) - np.repeat(starts, ends - starts + 1)
+    parts = (b & 0x7F).astype(np.uint64) << (within.astype(np.uint64) * np.uint64(7))
+    return np.bitwise_or.reduceat(parts, starts).view(np.int64).tolist()
+
+
 def _feature(value, kind: str) -> bytes:
     values = [] if value is None else (list(value) if isinstance(value, (list, tuple)) else [value])
     values = [v for v in values if v is not None]
     if kind == "int64":
-        packed = b"".join(_varint(int(v)) for v in values)
+        packed = _packed_varints([int(v) for v in values])
         return _len_delimited(3, _len_delimited(1, packed))
     if kind == "float":
         packed = struct.pack(f"<{len(values)}f", *[float(v) for v in values])
@@ -148,10 +223,7 @@ def decode_example(buf: bytes) -> dict[str, list]:
                 for _, wire, payload in _fields(lst):
                     if kind == 3:
                         if wire == 2:
-                            j = 0
-                            while j < len(payload):
-                                x, j = _read_varint(payload, j)
-                                vals.append(_signed(x))
+                            vals.extend(_unpack_varints(payload))
                         else:
                             vals.append(_signed(payload))
                     elif kind == 2:
