@@ -61,19 +61,21 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when its scan yields fewer splits than cores.
-
-    A table stored as a few large row groups is read by a few tasks; every
-    operator keyed by ``key`` downstream then reuses this partitioning, so
-    the shuffle replaces (not adds to) the first keyed exchange.  Large
-    inputs already have many splits and are left alone.
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than cores over all cores.
+
+    A table stored as a few large row groups is read by a few tasks; a
+    round-robin repartition gives every core an equal share of rows.  It is
+    deliberately not keyed: one user or app may own a large share of a table,
+    and hashing on that key would put all of it into one task.  Keyed
+    operators downstream aggregate partially before their own shuffle.
+    Large inputs already have many splits and are left alone.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 SPREAD_SMALL_SCANS = True
@@ -85,7 +87,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     check_unique_names(schema)
     df = spark.read.schema(schema).parquet(table_path(root, name))
     if SPREAD_SMALL_SCANS:
-        df = spread_small_scan(df, schema.fieldNames()[0])
+        df = spread_small_scan(df)
     return df
 
 
