@@ -187,3 +187,17 @@ def test_single_pass_installed_lists_match_separate_encodings(spark, odd_root):
     want = sorted(tuple(r) for r in separate.select(*cols).collect())
     got = sorted(tuple(r) for r in together.select(*cols).collect())
     assert got == want and len(got) == act.count()
+
+
+def test_ordinal_codes_agree_with_and_without_local_dictionaries(spark, odd_root, monkeypatch):
+    from usagelab.sources.tables import read_table
+    basic = read_table(spark, odd_root, "user_basic_info")
+    cols = ["gender", "city", "ramCapacity", "color", "os"]
+    local = enc.fit_ordinal(basic, cols)
+    assert local.local is not None
+    monkeypatch.setattr(enc, "LOCAL_DICTIONARY_MAX_ROWS", 0)
+    remote = enc.fit_ordinal(basic, cols)
+    assert remote.local is None and remote.sizes == local.sizes
+    a = sorted(tuple(r) for r in enc.apply_ordinal(basic, local, cols).collect())
+    b = sorted(tuple(r) for r in enc.apply_ordinal(basic, remote, cols).collect())
+    assert a == b

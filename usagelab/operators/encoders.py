@@ -13,6 +13,8 @@ import math
 import os
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,10 @@ from usagelab.sources.state import load_manifest, load_table, save_manifest, sav
 # Lookups up to this many rows are broadcast explicitly; larger ones are
 # shuffled (the row count is known exactly after fitting).
 BROADCAST_MAX_ROWS = 2_000_000
+# Fitted dictionaries up to this many rows in total are also kept on the
+# driver as one Arrow table, so every column's lookup is a local relation that
+# is broadcast without a Spark job of its own.
+LOCAL_DICTIONARY_MAX_ROWS = 200_000
 
 _SLOTS = {"l": T.LongType(), "d": T.DoubleType(), "s": T.StringType()}
 
@@ -61,6 +67,17 @@ class OrdinalState:
     dictionary: DataFrame
     sizes: dict[str, int]
     slots: dict[str, str] = field(default_factory=dict)
+    local: pa.Table | None = None
+
+    def lookup(self, column: str, slot: str, value_name: str, code_name: str) -> DataFrame:
+        """``(value, code)`` of one column, broadcast when its size allows."""
+        if self.local is not None:
+            part = self.local.filter(pc.equal(self.local["column"], column))
+            table = pa.table({value_name: part[slot], code_name: part["code"]})
+            return F.broadcast(self.dictionary.sparkSession.createDataFrame(table))
+        lookup = (self.dictionary.where(F.col("column") == column)
+                  .select(F.col(slot).alias(value_name), F.col("code").alias(code_name)))
+        return _maybe_broadcast(lookup, self.sizes.get(column, 0))
 
     def id_space(self, column: str) -> int:
         """Codes 0 (reserved) .. K+1 (null and unseen): K + 2 ids."""
@@ -85,7 +102,10 @@ def fit_ordinal(df: DataFrame, columns: list[str]) -> OrdinalState:
                .isNotNull())
     ranked, totals = dense_rank_with_sizes(long, ["l", "d", "s"], ["column"], out_col="code")
     sizes = {k[0]: v for k, v in totals.items()}
-    return OrdinalState(ranked, {c: sizes.get(c, 0) for c in columns}, slots)
+    local = None
+    if sum(sizes.values()) <= LOCAL_DICTIONARY_MAX_ROWS:
+        local = ranked.select("column", "l", "d", "s", F.col("code").cast("long")).toArrow()
+    return OrdinalState(ranked, {c: sizes.get(c, 0) for c in columns}, slots, local)
 
 
 def apply_ordinal(df: DataFrame, state: OrdinalState, columns: list[str] | None = None,
@@ -98,14 +118,11 @@ def apply_ordinal(df: DataFrame, state: OrdinalState, columns: list[str] | None
     the plan stays shallow however many columns are encoded.
     """
     columns = columns or list(state.sizes)
-    keyed = df.select("*", *[_slot_value(df, c, state.slots.get(c) or
-                                         _slot_for(df.schema[c].dataType)).alias(f"_k{i}")
-                             for i, c in enumerate(columns)])
-    for i, c in enumerate(columns):
-        slot = state.slots.get(c) or _slot_for(df.schema[c].dataType)
-        lookup = (state.dictionary.where(F.col("column") == c)
-                  .select(F.col(slot).alias(f"_v{i}"), F.col("code").alias(f"_c{i}")))
-        keyed = keyed.join(_maybe_broadcast(lookup, state.sizes.get(c, 0)),
+    slots = [state.slots.get(c) or _slot_for(df.schema[c].dataType) for c in columns]
+    keyed = df.select("*", *[_slot_value(df, c, slot).alias(f"_k{i}")
+                             for i, (c, slot) in enumerate(zip(columns, slots))])
+    for i, (c, slot) in enumerate(zip(columns, slots)):
+        keyed = keyed.join(state.lookup(c, slot, f"_v{i}", f"_c{i}"),
                            F.col(f"_k{i}") == F.col(f"_v{i}"), "left")
     codes = {(c if replace else f"{c}{suffix}"):
              F.coalesce(F.col(f"_c{i}"), F.lit(state.sizes.get(c, 0) + 1)).cast(code_type)
