@@ -201,3 +201,14 @@ def test_ordinal_codes_agree_with_and_without_local_dictionaries(spark, odd_root
     a = sorted(tuple(r) for r in enc.apply_ordinal(basic, local, cols).collect())
     b = sorted(tuple(r) for r in enc.apply_ordinal(basic, remote, cols).collect())
     assert a == b
+
+
+def test_ranks_and_codes_of_empty_and_all_null_input(spark):
+    from usagelab.operators.ranking import dense_rank_with_sizes
+    ranked, sizes = dense_rank_with_sizes(spark.createDataFrame([], "g string, v long"), ["v"], ["g"])
+    assert ranked.collect() == [] and sizes == {}
+    assert positions(spark.createDataFrame([], "v long"), ["v"]).collect() == []
+    users = spark.createDataFrame([(1, None), (2, None)], "uId long, city string")
+    state = enc.fit_ordinal(users, ["city"])
+    assert state.sizes == {"city": 0}
+    assert [r.city_code for r in enc.apply_ordinal(users, state, ["city"]).collect()] == [1, 1]
