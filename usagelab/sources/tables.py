@@ -67,8 +67,11 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     A table stored as a few large row groups is read by a few tasks; a
     round-robin repartition gives every core an equal share of rows.  It is
     deliberately not keyed: one user or app may own a large share of a table,
-    and hashing on that key would put all of it into one task.  Keyed
-    operators downstream aggregate partially before their own shuffle.
+    and hashing on that key would put all of it into one task.  (Hashing a
+    generated row id would spread as well, but a filter cannot be pushed below
+    the projection that generates it, so the scan would lose its pushed-down
+    predicates.)  Keyed operators downstream aggregate partially before their
+    own shuffle.
     Large inputs already have many splits and are left alone.
     """
     spark = df.sparkSession
