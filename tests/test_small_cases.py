@@ -212,3 +212,14 @@ def test_ranks_and_codes_of_empty_and_all_null_input(spark):
     state = enc.fit_ordinal(users, ["city"])
     assert state.sizes == {"city": 0}
     assert [r.city_code for r in enc.apply_ordinal(users, state, ["city"]).collect()] == [1, 1]
+
+
+def test_crossed_codes_agree_with_and_without_local_dictionaries(spark, odd_root, monkeypatch):
+    from usagelab.plans.profile import CROSS_PAIRS, cross_features
+    from usagelab.sources.tables import read_table
+    basic = read_table(spark, odd_root, "user_basic_info")
+    names = ["uId"] + [n for n, _, _ in CROSS_PAIRS]
+    local = sorted(tuple(r) for r in cross_features(basic).select(*names).collect())
+    monkeypatch.setattr(enc, "LOCAL_DICTIONARY_MAX_ROWS", 0)
+    remote = sorted(tuple(r) for r in cross_features(basic).select(*names).collect())
+    assert local == remote

@@ -5,6 +5,8 @@ DataFrame; SQL constants beside a job state the same result for cross-checks.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -398,12 +400,20 @@ def cross_features(df: DataFrame, pairs=CROSS_PAIRS) -> DataFrame:
                       F.col(b).cast("string").alias("y")) for n, a, b in pairs]
     long = df.select(F.inline(F.array(*cells)))
     ranked, sizes = dense_rank_with_sizes(long, ["x", "y"], ["column"], out_col="code")
+    local = None
+    if sum(sizes.values()) <= enc.LOCAL_DICTIONARY_MAX_ROWS:
+        local = ranked.select("column", "x", "y", F.col("code").cast("long")).toArrow()
     out = df
     for n, a, b in pairs:
-        lookup = ranked.where(F.col("column") == n).select(
-            F.col("x").alias("_x"), F.col("y").alias("_y"), F.col("code").alias(n))
-        if sizes.get((n,), 0) <= enc.BROADCAST_MAX_ROWS:
-            lookup = F.broadcast(lookup)
+        if local is not None:
+            part = local.filter(pc.equal(local["column"], n))
+            lookup = F.broadcast(df.sparkSession.createDataFrame(
+                pa.table({"_x": part["x"], "_y": part["y"], n: part["code"]})))
+        else:
+            lookup = ranked.where(F.col("column") == n).select(
+                F.col("x").alias("_x"), F.col("y").alias("_y"), F.col("code").alias(n))
+            if sizes.get((n,), 0) <= enc.BROADCAST_MAX_ROWS:
+                lookup = F.broadcast(lookup)
         cond = (F.col(a).cast("string").eqNullSafe(F.col("_x"))
                 & F.col(b).cast("string").eqNullSafe(F.col("_y")))
         out = out.join(lookup, cond, "left").drop("_x", "_y")
