@@ -223,3 +223,15 @@ def test_crossed_codes_agree_with_and_without_local_dictionaries(spark, odd_root
     monkeypatch.setattr(enc, "LOCAL_DICTIONARY_MAX_ROWS", 0)
     remote = sorted(tuple(r) for r in cross_features(basic).select(*names).collect())
     assert local == remote
+
+
+@pytest.mark.parametrize("length", [1, 3, 5, 40])
+def test_first_events_match_cut_full_lists(spark, odd_root, length):
+    from usagelab.operators.sequences import first_events_fixed, fixed_length
+    from usagelab.sources.tables import read_table
+    coded = encode_usage_codes(read_table(spark, odd_root, "user_app_usage"))
+    full = fixed_length(event_sequences(coded), "usage_appId_full_list", length)
+    want = sorted((r.uId, tuple(r.seq_fixed), r.true_len) for r in full.collect())
+    got = sorted((r.uId, tuple(r.seq_fixed), r.true_len)
+                 for r in first_events_fixed(coded, length).collect())
+    assert got == want

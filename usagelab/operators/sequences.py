@@ -7,7 +7,7 @@ order in which shuffle blocks arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelab.functions.columns import (UNKNOWN_LIST_MARKER, pad_sequence, parse_id_list,
@@ -43,6 +43,28 @@ def event_sequences(coded: DataFrame, user_col: str = "uId", order_col: str = "u
                     "usage_len"))
 
 
+def first_events_fixed(coded: DataFrame, length: int, user_col: str = "uId",
+                       order_col: str = "use_date") -> DataFrame:
+    """Per user: the first ``length`` event app codes (date, then codes), zero-padded.
+
+    Same result as cutting the full event list, without ever gathering it:
+    a row number per user, filtered to ``length``, lets Spark keep only the
+    first ``length`` rows of every user in each task before the shuffle, so a
+    user who owns a large share of the log sends at most ``length`` rows per
+    task and the collected list never exceeds ``length``.  ``true_len`` is the
+    number of rows kept, which is min(events, length).
+    """
+    w = Window.partitionBy(user_col).orderBy(order_col, "app_code_c", "duration_c", "times_c")
+    first = (coded.select(user_col, order_col, "app_code_c", "duration_c", "times_c")
+             .withColumn("_rn", F.row_number().over(w))
+             .where(F.col("_rn") <= length))
+    lists = first.groupBy(user_col).agg(
+        F.array_sort(F.collect_list(F.struct("_rn", "app_code_c"))).alias("_s"))
+    codes = F.transform("_s", lambda e: e["app_code_c"])
+    return lists.select(user_col, pad_sequence(codes, length).alias("seq_fixed"),
+                        F.size("_s").cast("int").alias("true_len"))
+
+
 def fixed_length(seqs: DataFrame, list_col: str, length: int, user_col: str = "uId") -> DataFrame:
     """Cut or right-pad a list to exactly ``length``; keep the true (capped) length."""
     return seqs.select(user_col, pad_sequence(list_col, length).alias("seq_fixed"),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from usagelab.functions.columns import join_list, parse_number_list, ratio, truncate_to_long
 from usagelab.operators import aggregates as agg
-from usagelab.operators.sequences import (encode_usage_codes, event_sequences, fixed_length,
-                                          with_padding_mask)
+from usagelab.operators.sequences import (encode_usage_codes, event_sequences,
+                                          first_events_fixed, with_padding_mask)
 from usagelab.sources.tables import read_table
 
 RANKED_LIST_LIMIT = 128
@@ -185,8 +185,8 @@ FROM s
 
 def event_sequence_fixed_length(spark: SparkSession, root: str) -> DataFrame:
     """Each user's event app-code sequence cut or zero-padded to exactly 1000."""
-    seqs = user_event_sequences(spark, root)
-    return fixed_length(seqs, "usage_appId_full_list", EVENT_SEQUENCE_LENGTH)
+    coded = encode_usage_codes(read_table(spark, root, "user_app_usage"))
+    return first_events_fixed(coded, EVENT_SEQUENCE_LENGTH)
 
 
 EVENT_PADDING_MASK_SQL = f"""
