@@ -235,3 +235,19 @@ def test_first_events_match_cut_full_lists(spark, odd_root, length):
     got = sorted((r.uId, tuple(r.seq_fixed), r.true_len)
                  for r in first_events_fixed(coded, length).collect())
     assert got == want
+
+
+def test_category_presence_mask_matches_list_path(spark, odd_root, monkeypatch):
+    from usagelab.operators import catalogue as cat
+    from usagelab.sources.tables import read_table
+    act = read_table(spark, odd_root, "user_app_actived")
+    app_info = read_table(spark, odd_root, "app_info")
+    codes = cat.category_codes(app_info)
+    k = codes.agg(F.max("category_code")).collect()[0][0]
+    lists = cat.app_category_lists(app_info, codes)
+    masked = sorted((r.uId, tuple(r.presence))
+                    for r in cat.installed_category_presence(act, lists, k).collect())
+    monkeypatch.setattr(cat, "MAX_MASK_WORDS", 0)
+    listed = sorted((r.uId, tuple(r.presence))
+                    for r in cat.installed_category_presence(act, lists, k).collect())
+    assert masked == listed and all(len(p) == k for _, p in masked)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelab.functions.columns import parse_prefixed_id
+from usagelab.functions.columns import multi_hot, parse_prefixed_id
 from usagelab.operators.encoders import BROADCAST_MAX_ROWS
 from usagelab.operators.ranking import dense_rank_values
 from usagelab.operators.sequences import installed_elements
@@ -69,6 +69,51 @@ def expand_installed_categories(actived: DataFrame, app_lists: DataFrame,
                         F.size(flat).cast("int").alias("all_activedApp_cate_list_len"))
 
 
+MASK_BITS = 62  # category codes per signed 64-bit mask word
+MAX_MASK_WORDS = 16  # up to 16 words (992 codes) are ORed as plain aggregates
+
+
+def installed_category_presence(actived: DataFrame, app_lists: DataFrame, num_codes: int,
+                                user_col: str = "uId") -> DataFrame:
+    """Per user with an installed-apps row: 0/1 presence of category codes 1..num_codes.
+
+    Presence ignores order and repeats, so no ordered list is built.  Every
+    app's categories become a few bit-mask words (code ``c`` is bit
+    ``c mod 62`` of word ``c div 62``) and users OR their apps' words: plain
+    aggregates that Spark combines map-side, so a user with a very long list
+    never becomes one large group.  Code spaces too wide for
+    ``MAX_MASK_WORDS`` words fall back to the flattened category list.
+    Unknown apps and the unknown-list marker add nothing.
+    """
+    words = num_codes // MASK_BITS + 1
+    if words > MAX_MASK_WORDS:
+        lists = expand_installed_categories(actived, app_lists, user_col)
+        return lists.select(user_col, multi_hot("all_activedApp_cate_list", num_codes)
+                            .alias("presence"))
+    one = F.lit(1).cast("long")
+    zero = F.lit(0).cast("long")
+
+    def word_of(cats, w: int):
+        return F.aggregate(cats, zero, lambda acc, c: acc.bitwiseOR(
+            F.when(F.floor(c / MASK_BITS) == w,
+                   F.call_function("shiftleft", one, F.pmod(c, F.lit(MASK_BITS)).cast("int")))
+            .otherwise(zero)))
+
+    per_app = per_app_categories(app_lists).select(
+        "app_code", *[word_of(F.col("_cats"), w).alias(f"_w{w}") for w in range(words)])
+    elements = installed_elements(actived, user_col)
+    masks = (elements.join(bounded_broadcast(per_app), "app_code", "left")
+             .groupBy(user_col)
+             .agg(*[F.coalesce(F.bit_or(f"_w{w}"), zero).alias(f"_w{w}") for w in range(words)]))
+    # one plain expression per code (no per-element lambda), so the whole
+    # vector is built inside generated code
+    bits = F.array(*[(F.shiftright(F.col(f"_w{c // MASK_BITS}"), c % MASK_BITS)
+                      .bitwiseAND(one) == one).cast("float")
+                     for c in range(1, num_codes + 1)]) if num_codes > 0 \
+        else F.array().cast("array<float>")
+    return masks.select(user_col, bits.alias("presence"))
+
+
 def installed_list_features(actived: DataFrame, vocabulary: DataFrame, app_lists: DataFrame,
                             user_col: str = "uId") -> DataFrame:
     """Both installed-list encodings from one pass over the list elements.

@@ -25,7 +25,6 @@ from usagelab.operators.splits import holdout_split, split_and_shard
 from usagelab.plans.profile import CROSS_PAIRS, cross_features, labelled_and_test
 from usagelab.plans.splits import write_split_layout
 from usagelab.plans.usage import GROUP_STAT_MEASURES, RANKED_LIST_LIMIT
-from usagelab.functions.columns import multi_hot
 from usagelab.session import reliable_checkpoint
 from usagelab.sources.state import fresh_dir, save_manifest
 from usagelab.sources.tables import (BEHAVIOUR_COUNTERS, PROFILE_COLUMNS, read_table,
@@ -220,11 +219,10 @@ def prediction_features(spark: SparkSession, root: str) -> DataFrame:
     app_info = read_table(spark, root, "app_info")
     codes = cat.category_codes(app_info)
     k = codes.agg(F.max("category_code")).collect()[0][0] or 0
-    presence = cat.expand_installed_categories(
-        read_table(spark, root, "user_app_actived"), cat.app_category_lists(app_info, codes)) \
-        .select("uId", multi_hot("all_activedApp_cate_list", k).alias("presence"))
-    table = users.join(basic, "uId", "left").join(beh, "uId", "left") \
-        .join(summary, "uId", "left").join(presence, "uId", "left")
+    presence = cat.installed_category_presence(
+        read_table(spark, root, "user_app_actived"), cat.app_category_lists(app_info, codes), k)
+    table = reliable_checkpoint(users.join(basic, "uId", "left").join(beh, "uId", "left")
+                                .join(summary, "uId", "left").join(presence, "uId", "left"))
     numeric = PROFILE_NUMERICS + BEHAVIOUR_COUNTERS + USAGE_NUMERICS
     imputed = enc.mean_impute(table, numeric)
     zeros = F.array_repeat(F.lit(0.0), k) if k else F.array().cast("array<double>")
@@ -236,7 +234,7 @@ def prediction_features(spark: SparkSession, root: str) -> DataFrame:
 
 def age_group_prediction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Learn the age group from all tables and write ``id,label`` for every test user."""
-    feats = reliable_checkpoint(prediction_features(spark, root))
+    feats = prediction_features(spark, root)
     n_features = len(feats.select("features").first()["features"])
     spec = tr.ModelSpec(num_features=n_features, hidden=(16,), max_iter=60)
     labelled = feats.where(F.col("label").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagelab.functions.columns import multi_hot, one_hot
+from usagelab.functions.columns import one_hot
 from usagelab.operators import catalogue as cat
 from usagelab.operators import encoders as enc
 from usagelab.operators.ranking import dense_rank_with_sizes
@@ -488,11 +488,9 @@ def installed_category_multi_hot(spark: SparkSession, root: str) -> DataFrame:
     """Per user: presence of every category code among their installed apps."""
     app_info = read_table(spark, root, "app_info")
     codes = cat.category_codes(app_info)
-    k = codes.agg(F.max("category_code")).scalar()
-    expanded = cat.expand_installed_categories(read_table(spark, root, "user_app_actived"),
-                                               cat.app_category_lists(app_info, codes))
-    return expanded.withColumn("_k", k) \
-        .select("uId", multi_hot("all_activedApp_cate_list", "_k").alias("presence"))
+    k = codes.agg(F.max("category_code")).collect()[0][0] or 0  # one row
+    return cat.installed_category_presence(read_table(spark, root, "user_app_actived"),
+                                           cat.app_category_lists(app_info, codes), k)
 
 
 INSTALLED_MULTI_HOT_SQL = f"""
