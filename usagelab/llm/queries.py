@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelab.llm import bpe, inner_product, language, nearest, packing, repeats, sharding, simhash, toxicity
+from usagelab.llm import bpe, inner_product, language, lines, nearest, packing, repeats, sharding, simhash, toxicity
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,8 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occurred before."""
     cut = repeats.remove_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The text of every document without lines that occurred before, and how many those were."""
+    return lines.remove_repeated_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
