@@ -16,12 +16,15 @@ from usagelab.llm.order import with_order_key
 
 #: A filter of 16 million bits, held as rows of 64 bits; small enough to broadcast.
 FILTER_ROWS = 1 << 18
-#: Shorter lines count as repeated only if they are equal.
+#: Shorter and longer lines count as repeated only if they are equal.
 NEAR_CHARS = 16
+MOST_NEAR_CHARS = 100_000
 
 
 def window_size(chars: str) -> str:
-    return f"CASE WHEN {chars} < 64 THEN 8 WHEN {chars} < 128 THEN 16 WHEN {chars} < 256 THEN 32 ELSE 64 END"
+    """A power of two: a quarter to an eighth of a usual line, less of a long one, so that neither windows nor their characters get many."""
+    power = f"(length(bin({chars})) - 1)"
+    return f"shiftleft(1, greatest(3, least(8, {power} - 2), {power} - 5))"
 
 
 def window_keys() -> Column:
@@ -30,14 +33,11 @@ def window_keys() -> Column:
     A line also gets the windows of a line one character shorter where those
     differ, so that lines of unequal length can meet.
     """
-    cut = F.expr(f"""transform(
-        array_distinct(transform(array(char_length(line), char_length(line) - 1), n -> struct({window_size('n')} AS size, n div {window_size('n')} AS count))),
-        w -> struct(w.size, int(w.count) AS count,
-                    regexp_extract_all(line, concat('(?s).{{', w.size, '}}'), 0) AS ahead,
-                    regexp_extract_all(reverse(line), concat('(?s).{{', w.size, '}}'), 0) AS back))""")
-    return F.flatten(F.transform(cut, lambda w: F.transform(F.sequence(F.lit(0), w["count"] - 1), lambda i: F.struct(
-        F.xxhash64(w["size"], i, F.slice(w["ahead"], F.lit(1), i), F.slice(w["back"], F.lit(1), w["count"] - 1 - i)).alias("key"),
-        (i * w["size"]).alias("before"), ((w["count"] - 1 - i) * w["size"]).alias("after")))))
+    return F.expr(f"""flatten(transform(
+        array_distinct(transform(array(char_length(line), char_length(line) - 1), n -> struct({window_size('n')} AS size, int(n div {window_size('n')}) AS count))),
+        w -> transform(sequence(0, w.count - 1), i -> struct(
+            xxhash64(w.size, i, substring(line, 1, i * w.size), substring(line, char_length(line) - (w.count - 1 - i) * w.size + 1)) AS key,
+            i * w.size AS before, (w.count - 1 - i) * w.size AS after))))""")
 
 
 def bit_rows(keys: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def bit_rows(keys: DataFrame) -> DataFrame:
 
 def near_lines(lines: DataFrame) -> DataFrame:
     """``place``: the first places of lines that are one edit away from an earlier line."""
-    windows = (lines.where(F.char_length("line") >= NEAR_CHARS).select("hash", "place", "line", F.explode(window_keys()).alias("window"))
+    windows = (lines.where(F.char_length("line").between(NEAR_CHARS, MOST_NEAR_CHARS)).select("hash", "place", "line", F.explode(window_keys()).alias("window"))
                .select("hash", "place", "line", "window.*"))
     shared = windows.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
     hits = (windows.withColumn("word", F.pmod(F.shiftright("key", 6), F.lit(FILTER_ROWS))).join(F.broadcast(bit_rows(shared)), "word")
@@ -68,8 +68,8 @@ def near_lines(lines: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` cut to its new lines, and ``n_lines`` and ``n_removed`` added; all rows stay.
 
-    A line goes if an earlier line equals it, or if it has at least
-    NEAR_CHARS characters and an earlier one is a single inserted, deleted or
+    A line goes if an earlier line equals it, or if both have NEAR_CHARS to
+    MOST_NEAR_CHARS characters and the earlier one is a single inserted, deleted or
     replaced character away.  Earlier means in a document of smaller
     ``doc_id``, or before in the same one; it does not matter whether the
     earlier line stays itself.  Blank lines always stay.  A null text stays
