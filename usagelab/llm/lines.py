@@ -3,16 +3,17 @@
 Lines one edit apart become equal when the edited place is cut out of both.
 Cutting out every single character of every line would cost far too much, so
 lines first meet with a whole window cut out: a few keys for each line.  Only
-lines that share such a key with a different line go on to have each character
-of that window cut out in turn.  All of this runs in Spark's own functions.
+lines that share such a key with a different line go on, with smaller windows
+and at last with each single character of the window cut out in turn.  All of this runs in Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelab.llm.order import with_order_key
+from usagelab.session import reliable_checkpoint
 
 #: A filter of 16 million bits, held as rows of 64 bits; small enough to broadcast.
 FILTER_ROWS = 1 << 18
@@ -21,23 +22,34 @@ NEAR_CHARS = 16
 MOST_NEAR_CHARS = 100_000
 
 
-def window_size(chars: str) -> str:
-    """A power of two: a quarter to an eighth of a usual line, less of a long one, so that neither windows nor their characters get many."""
-    power = f"(length(bin({chars})) - 1)"
-    return f"shiftleft(1, greatest(3, least(8, {power} - 2), {power} - 5))"
+def cut_windows(rows: DataFrame) -> DataFrame:
+    """Each row once for every window of its ``text``: ``key`` stands for the old key and the text around the window.
 
+    ``before`` and ``after`` are the characters on either side.  A window has
+    a power of two of characters and a text has four to seven of them.  A text
+    also gets the windows of one a character shorter where those differ, so
+    that texts of unequal length can meet.
+    """
+    power = "greatest(length(bin({0})) - 3, 0)"
+    same = f"{power} = {power.replace('{0}', '{0} - 1')} AND {{0}} % shiftleft(1, {power}) > 0".format("chars")
+    sized = (rows.withColumn("chars", F.char_length("text"))
+             .withColumn("like", F.explode(F.expr(f"CASE WHEN {same} THEN array(chars) ELSE array(chars, chars - 1) END")))
+             .withColumn("size", F.expr(f"shiftleft(1, {power.format('`like`')})")).withColumn("last", F.expr("int(`like` div size) - 1")))
+    windows = F.array(*[F.when(F.col("last") >= i, F.struct(
+        F.expr(f"xxhash64(key, size, {i}, substring(text, 1, {i} * size), substring(text, chars - (last - {i}) * size + 1))").alias("key"),
+        F.expr(f"{i} * size").alias("before"), F.expr(f"(last - {i}) * size").alias("after"))) for i in range(7)])
+    return sized.select("hash", "place", "text", F.explode(windows).alias("window")).where("window IS NOT NULL").select("hash", "place", "text", "window.*")
 
-def window_keys() -> Column:
-    """For each window of ``line``: a key of the text around it, and how many characters that has on either side.
 
-    A line also gets the windows of a line one character shorter where those
-    differ, so that lines of unequal length can meet.
-    """
-    return F.expr(f"""flatten(transform(
-        array_distinct(transform(array(char_length(line), char_length(line) - 1), n -> struct({window_size('n')} AS size, int(n div {window_size('n')}) AS count))),
-        w -> transform(sequence(0, w.count - 1), i -> struct(
-            xxhash64(w.size, i, substring(line, 1, i * w.size), substring(line, char_length(line) - (w.count - 1 - i) * w.size + 1)) AS key,
-            i * w.size AS before, (w.count - 1 - i) * w.size AS after))))""")
+def shared_keys(windows: DataFrame) -> DataFrame:
+    """Keys that different lines have."""
+    return windows.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("key")
+
+
+def inner_texts(windows: DataFrame) -> DataFrame:
+    """The text of each window, once for each line, with the line's first place."""
+    inner = F.expr("substring(text, before + 1, char_length(text) - before - after)")
+    return windows.groupBy("hash", "key").agg(F.min("place").alias("place"), F.first(inner).alias("text"))
 
 
 def bit_rows(keys: DataFrame) -> DataFrame:
@@ -48,21 +60,23 @@ def bit_rows(keys: DataFrame) -> DataFrame:
 
 def near_lines(lines: DataFrame) -> DataFrame:
     """``place``: the first places of lines that are one edit away from an earlier line."""
-    windows = (lines.where(F.char_length("line").between(NEAR_CHARS, MOST_NEAR_CHARS)).select("hash", "place", "line", F.explode(window_keys()).alias("window"))
-               .select("hash", "place", "line", "window.*"))
-    shared = windows.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
-    hits = (windows.withColumn("word", F.pmod(F.shiftright("key", 6), F.lit(FILTER_ROWS))).join(F.broadcast(bit_rows(shared)), "word")
+    usable = lines.where(F.char_length("line").between(NEAR_CHARS, MOST_NEAR_CHARS))
+    windows = cut_windows(usable.select("hash", "place", F.lit(0).alias("key"), F.col("line").alias("text")))
+    # texts are read again rather than shuffled: the filter leaves few of them
+    hits = (windows.withColumn("word", F.pmod(F.shiftright("key", 6), F.lit(FILTER_ROWS))).join(F.broadcast(bit_rows(shared_keys(windows))), "word")
             .where("shiftright(bits, int(key & 63)) & 1 = 1"))
-    inner = F.expr("substring(line, before + 1, char_length(line) - before - after)")
-    once = hits.groupBy("hash", "key").agg(F.min("place").alias("place"), F.first(inner).alias("inner"))
-    # a character cut out, or the place where the other line has one more
+    inner = reliable_checkpoint(inner_texts(hits))
+    for _ in range(2):  # smaller windows within those that lines share; texts at the limit may have a partner on either side
+        windows = cut_windows(inner.where(F.char_length("text") >= NEAR_CHARS))
+        inner = reliable_checkpoint(inner_texts(windows.join(shared_keys(windows), "key")).unionByName(inner.where(F.char_length("text") <= NEAR_CHARS)))
+    # one character cut out, or the place where the other line has one more
     variants = F.expr("""concat(
-        transform(sequence(1, char_length(inner)), i -> xxhash64(key, i, substring(inner, 1, i - 1), substring(inner, i + 1))),
-        transform(sequence(1, char_length(inner) + 1), i -> xxhash64(key, i, substring(inner, 1, i - 1), substring(inner, i))))""")
-    cut = once.where("inner <> ''").select("place", "inner", F.explode(variants).alias("variant"))
-    first = cut.groupBy("variant").agg(F.min(F.struct("place", "inner")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
+        transform(sequence(1, char_length(text)), i -> xxhash64(key, i, substring(text, 1, i - 1), substring(text, i + 1))),
+        transform(sequence(1, char_length(text) + 1), i -> xxhash64(key, i, substring(text, 1, i - 1), substring(text, i))))""")
+    cut = inner.where("text <> ''").select("place", "text", F.explode(variants).alias("variant"))
+    first = cut.groupBy("variant").agg(F.min(F.struct("place", "text")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
     return (cut.join(first, "variant").where("place > first.place")
-            .where(F.levenshtein(F.col("inner"), F.col("first.inner"), 1) >= 0).select("place").distinct())
+            .where(F.levenshtein(F.col("text"), F.col("first.text"), 1) >= 0).select("place").distinct())
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from usagelab.session import reliable_checkpoint
 ANCHOR = 50
 BLOCK = 1 << 18
 PLACE_BITS = np.uint64(19)
-ENTRIES_HELD = 1 << 21
+ENTRIES_HELD = 1 << 20
 FILTER_BITS = 27
 ENTRY = np.dtype([("print", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
 FACTOR = 0x9E3779B97F4A7C15
