@@ -239,13 +239,14 @@ def place_filter(stretches: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document of smaller ``doc_id``, or before in the same
     one; copies are judged on the texts as given.  All rows and columns stay;
     ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``
-    are added.  A null text counts as empty.  Rows that share an id, or have
+    are added.  With ``as_text``, ``kept`` is a string, and a character of
+    which a part was removed goes as a whole.  A null text counts as empty.  Rows that share an id, or have
     none, are ordered by text, so a repeated row loses its text to the first.
     """
     key = "__key"
@@ -257,7 +258,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     joined = keyed.drop(*added).join(grouped, key, "left").drop(key)
     kept = [c for c in joined.columns if c != "__spans"]
-    schema = T.StructType([joined.schema[c] for c in kept] + [T.StructField("kept", T.BinaryType())] + [T.StructField(c, T.LongType()) for c in added[1:]])
+    schema = T.StructType([joined.schema[c] for c in kept] + [T.StructField("kept", T.StringType() if as_text else T.BinaryType())] + [T.StructField(c, T.LongType()) for c in added[1:]])
 
     def cut(text: bytes, spans: pa.Array | None) -> tuple[bytes, int, int, int]:
         if spans is None:
@@ -272,7 +273,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [cut((t.as_py() or "").encode(), s.values if s.is_valid else None) for t, s in zip(batch.column("text"), batch.column("__spans"))]
-            new = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
+            left = pa.array([r[0].decode("utf-8", "ignore") for r in rows], pa.string()) if as_text else pa.array([r[0] for r in rows], pa.binary())
+            new = [left] + [pa.array([r[i] for r in rows], pa.int64()) for i in (1, 2, 3)]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + new, names=schema.names)
 
     return joined.mapInArrow(run, schema)
