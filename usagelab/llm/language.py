@@ -93,14 +93,17 @@ def fit_languages(docs: DataFrame, text: str = "text", label: str = "lang", max_
     rank = np.concatenate([np.arange((of == i).sum()) for i in range(len(languages))])
     chosen = np.argsort(rank, kind="stable")[:landmarks]  # the same number from each language
 
-    x = unit_rows(np.unpackbits(bits, axis=1).astype(np.float64))
-    marks = x[chosen]
-    values, vectors = np.linalg.eigh(marks @ marks.T)
+    def unpacked(some: np.ndarray) -> np.ndarray:
+        return unit_rows(np.unpackbits(some, axis=1).astype(np.float32))
+
+    marks = unpacked(bits[chosen])
+    kernel = np.concatenate([unpacked(bits[i:i + BLOCK]) @ marks.T for i in range(0, len(bits), BLOCK)]).astype(np.float64)
+    values, vectors = np.linalg.eigh(kernel[chosen])
     good = values > 1e-8 * values.max()
     whiten = vectors[:, good] / np.sqrt(values[good])
-    mapped = (x @ marks.T) @ whiten
+    mapped = kernel @ whiten
     target = np.where(of[:, None] == np.arange(len(languages)), 1.0, 0.0)
-    gram = mapped.T @ mapped + ridge * len(x) * np.eye(mapped.shape[1])
+    gram = mapped.T @ mapped + ridge * len(bits) * np.eye(mapped.shape[1])
     weights = whiten @ np.linalg.solve(gram, mapped.T @ target)
     return LanguageModel(languages, bits[chosen], weights.astype(np.float32))
 
