@@ -5,13 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["age_train", "age_test", "user_basic_info", "user_behavior_info",
-          "user_app_actived", "app_info", "user_app_usage"]
-
+from duck_views import duck_for
 
 def data_root(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -48,13 +45,6 @@ def odd_root() -> str:
     return data_root("odd")
 
 
-def duck_for(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck_small(root_small):
     return duck_for(root_small)

@@ -220,7 +220,7 @@ def fit_target_filter(train: DataFrame, column: str, target: str, min_share: flo
     rc = F.when(n == N, F.lit(None)).otherwise((S - r * n) / (N - n))
     sd = F.lit(zscore * 0.5) / F.sqrt(n.cast("double"))
     keep = (n > F.lit(min_share) * N) & (
-        (F.abs(r - F.lit(m)) >= sd) | F.coalesce(F.abs(rc - F.lit(m)) >= sd, F.lit(False)))
+        (F.abs(r - F.lit(m)) >= sd) | F.coalesce(F.abs(rc - F.lit(1 - m)) >= sd, F.lit(False)))
     return stats.withColumn("rc", rc).withColumn("keep", keep)
 
 

@@ -13,7 +13,7 @@ from usagelab.functions.columns import parse_prefixed_id
 from usagelab.operators.catalogue import app_vocabulary, bounded_broadcast
 from usagelab.operators.sequences import installed_lists
 from usagelab.sources.state import fresh_dir, work_dir
-from usagelab.sources.stored import stored_table
+from usagelab.sources.stored import input_mark, stored_table
 from usagelab.sources.tables import SCHEMAS, check_unique_names, read_table
 
 APP_ID_PATTERN = r"^a[0-9]+$"
@@ -77,7 +77,7 @@ def usage_totals(usage: DataFrame) -> DataFrame:
 def usage_summary_checkpoint(spark: SparkSession, root: str, reuse: bool = True,
                              path: str | None = None) -> DataFrame:
     """Per-user usage totals computed once and stored; reruns with ``reuse`` read the store."""
-    path = path or work_dir(spark, "usage_summary")
+    path = path or work_dir(spark, f"usage_summary-{input_mark(root)}")
     return stored_table(spark, path,
                         lambda: usage_totals(read_table(spark, root, "user_app_usage")), reuse)
 

@@ -24,7 +24,7 @@ from usagelab.operators.sequences import encode_usage_codes, event_sequences
 from usagelab.operators.splits import holdout_split, split_and_shard
 from usagelab.plans.profile import CROSS_PAIRS, cross_features, labelled_and_test
 from usagelab.plans.splits import write_split_layout
-from usagelab.plans.usage import GROUP_STAT_MEASURES, RANKED_LIST_LIMIT
+from usagelab.plans.usage import GROUP_STAT_MEASURES
 from usagelab.session import reliable_checkpoint
 from usagelab.sources.state import fresh_dir, save_manifest
 from usagelab.sources.tables import (BEHAVIOUR_COUNTERS, PROFILE_COLUMNS, read_table,
@@ -35,7 +35,7 @@ USAGE_CODE_SOURCES = ["max_duration", "min_duration", "mean_duration", "max_time
                       "min_times_app", "usage_len", "usage_len_full"]
 GROUP_STAT_COLUMNS = [f"uId_{m}_{s}" for m in GROUP_STAT_MEASURES
                       for s in ("mean", "std", "skew", "max", "min")]
-NUMERIC_COPIES = {f"{s}_{m}_numrical": f"{s}_{src}" for s in ("max", "min", "mean")
+NUMERIC_COPIES = {f"{s}_{m}_numerical": f"{s}_{src}" for s in ("max", "min", "mean")
                   for m, src in (("duration", "duration"), ("time", "times"))}
 USAGE_LISTS = ["usage_appId_list", "usage_duration_list", "usage_times_list",
                "usage_appId_duration_list", "usage_appId_times_list", "usage_appId_mean_dura_list",
@@ -62,7 +62,7 @@ def usage_features_from(usage: DataFrame) -> DataFrame:
     for name, col in (("usage_appId_duration_list", "mean_duration"),
                       ("usage_appId_times_list", "mean_times"),
                       ("usage_appId_mean_dura_list", "ratio")):
-        aggs.append(agg.ranked_list_agg("app_code", col, RANKED_LIST_LIMIT).alias(name))
+        aggs.append(agg.ranked_list_agg("app_code", col, None).alias(name))
     summary_cols = ["max_duration", "min_duration", "mean_duration", "max_times", "min_times",
                     "mean_times", "usage_len", "max_duration_app", "min_duration_app",
                     "max_times_app", "min_times_app"]
@@ -75,14 +75,14 @@ def usage_features_from(usage: DataFrame) -> DataFrame:
     events = event_sequences(encode_usage_codes(usage)).withColumnRenamed("usage_len",
                                                                           "usage_len_full")
     joined = per_user.join(events, "uId")
-    rounded = reliable_checkpoint(joined.withColumns({c: F.round(c, FLOAT_DECIMALS) for c in
+    copied = joined.withColumns({k: F.col(v) for k, v in NUMERIC_COPIES.items()})
+    rounded = reliable_checkpoint(copied.withColumns({c: F.round(c, FLOAT_DECIMALS) for c in
                                                       ("max_duration", "min_duration",
                                                        "mean_duration", "max_times", "min_times",
                                                        "mean_times")}))
     state = enc.fit_ordinal(rounded, USAGE_CODE_SOURCES)
     coded = enc.apply_ordinal(rounded, state, USAGE_CODE_SOURCES, suffix="_code")
-    copies = {k: F.col(v) for k, v in NUMERIC_COPIES.items()}
-    return coded.withColumns(copies).select(
+    return coded.select(
         "uId", *USAGE_LISTS, *[f"{c}_code" for c in USAGE_CODE_SOURCES], *GROUP_STAT_COLUMNS,
         *NUMERIC_COPIES)
 

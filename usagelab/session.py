@@ -54,7 +54,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster")
         configured = tempfile.mkdtemp(prefix="usagelab-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

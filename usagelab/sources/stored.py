@@ -9,6 +9,7 @@ take the newest committed version.  Nothing is ever deleted or renamed.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Callable
@@ -37,6 +38,12 @@ def committed_versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a finished Spark job has written to ``path``."""
+    fs, _, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     versions = committed_versions(spark, path)
     return versions[-1] if versions else None
@@ -44,8 +51,7 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 def write_version(df: DataFrame, path: str) -> str:
     """Write ``df`` as a new version and return its folder."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    target = f"{path.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    target = f"{path.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(target)
     return target
 
@@ -62,6 +68,11 @@ def version_number(folder: str) -> int:
     return int(folder.rstrip("/").rsplit("/v=", 1)[1].split("-", 1)[0])
 
 
+def input_mark(root: str) -> str:
+    """A short name for an input folder, so that what is stored for one folder is never read for another."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
 def stored_table(spark: SparkSession, path: str, compute: Callable[[], DataFrame],
                  reuse: bool = True) -> DataFrame:
     """Read the newest committed version when ``reuse`` is on and one exists;
