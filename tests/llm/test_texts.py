@@ -77,6 +77,17 @@ def test_lexicon_finds_exactly_its_words():
     assert lexicon.outputs(places[:1]) == [b"a       "]
 
 
+def test_single_words_get_the_ids_of_the_library():
+    rng, spec = random.Random(5), tokenizer_file("word_bpe_49k.json")
+    signs = "abcdeLTS'" * 4 + "0,.|<>½²ßÉİǅªΣσж語\u0301\u00ad"  # made up to mix what is merged here with what the library encodes
+    words = list({"", "it's", "<|endoftext|>", "a<|endoftext|>", *("".join(rng.choices(signs, k=rng.randint(1, 14))) for _ in range(5000))})
+    encoder = packing.WordEncoder(spec)
+    expected = Tokenizer.from_str(spec).encode_batch(words, add_special_tokens=False)
+    found = encoder.encode(words)
+    assert all(np.frombuffer(found[w], "<u4").tolist() == e.ids for w, e in zip(words, expected))
+    assert encoder.encode([]) == {}
+
+
 @pytest.mark.parametrize("length", [16, 4096])
 def test_packing_holds_every_token_once(spark, length):
     spec = tokenizer_file("word_bpe_49k.json")

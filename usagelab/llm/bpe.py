@@ -77,14 +77,28 @@ class Vocabulary:
             table[i] = text.encode()
         return table
 
+    @cached_property
+    def word_end(self) -> str:
+        """What marks tokens that end a word, if the vocabulary tells them apart."""
+        return self.data["model"].get("end_of_word_suffix") or ""
+
     @cached_property
     def merger(self) -> tuple[tiktoken.Encoding, np.ndarray]:
-        """Merges words by rank, and the id of each rank: the 256 bytes come first, then the merges in order."""
-        symbols, ids = byte_symbols(), self.data["model"]["vocab"]
+        """Merges words by rank, and the id of each rank: the 256 bytes come first, then the merges in order.
+
+        A word end is written as a zero byte, which joins the byte before it
+        ahead of all other merges.  Whole texts must hold words that end so, or line ends.
+        """
+        symbols, ids, end = byte_symbols(), self.data["model"]["vocab"], self.word_end
         pairs = (m if isinstance(m, list) else m.split(" ") for m in self.data["model"]["merges"])
-        tokens = dict.fromkeys([*symbols, *("".join(p) for p in pairs)])
-        ranks = {bytes(symbols[c] for c in token): rank for rank, token in enumerate(tokens)}
-        return tiktoken.Encoding("words", pat_str=".+", mergeable_ranks=ranks, special_tokens={}), np.array([ids[t] for t in tokens], np.int32)
+        tokens = dict.fromkeys([*(s + end for s in symbols), *symbols, *("".join(p) for p in pairs)])
+
+        def spell(token: str) -> bytes:
+            last = bool(end) and token.endswith(end)
+            return bytes(symbols[c] for c in (token[:-len(end)] if last else token)) + b"\0" * last
+
+        ranks = {spell(token): rank for rank, token in enumerate(tokens)}
+        return tiktoken.Encoding("words", pat_str="\n|[^\0]+\0", mergeable_ranks=ranks, special_tokens={}), np.array([ids[t] for t in tokens], np.int32)
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, packed: neighbours of lowest rank are joined until none can be joined."""

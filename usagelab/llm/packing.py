@@ -9,36 +9,68 @@ into global positions, so documents are neither shuffled nor sorted.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from usagelab.llm.bpe import Vocabulary
 from usagelab.session import reliable_checkpoint
 
 WORDS_KEPT = 300_000
 TEXT_STEP = 1 << 21
+#: Words of Latin letters, digits and signs, which normalization only puts in lower case; "|" may begin a special token.
+PLAIN = re.compile("[!-{}~\u00a1-\u024f]+")
+
+
+class WordEncoder:
+    """Token ids of single words, for a tokenizer that lower-cases and drops white space.
+
+    Plain words are split by the tokenizer's own pattern and merged by rank,
+    which takes a fraction of the library's time; the library encodes the rest.
+    """
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_str(tokenizer)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.vocabulary = Vocabulary(tokenizer)
+        self.pattern = regex.compile(self.vocabulary.data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.line_end = self.vocabulary.token_bytes.index(b"\n")
+
+    def encode(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word as little-endian unsigned 32-bit integers."""
+        plain = [w for w in words if PLAIN.fullmatch(w)]
+        merger, ids_of = self.vocabulary.merger
+        marked = self.pattern.sub("\\g<0>\0", "\n".join([*plain, ""]).lower())
+        found = ids_of[merger.encode_to_numpy(marked)]
+        ends = np.flatnonzero(found == self.line_end)
+        packed = found.astype("<u4").tobytes()
+        ids = {w: packed[a:b] for w, a, b in zip(plain, [0, *(4 * ends + 4).tolist()], (4 * ends).tolist())}
+        others = [w for w in words if w not in ids]
+        coded = self.library.encode_batch_fast(others, add_special_tokens=False)
+        return ids | {w: np.array(c.ids, "<u4").tobytes() for w, c in zip(others, coded)}
 
 
 def tokenize_partitions(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Token ids per document and the document's place within its partition.
 
-    ``tokenizer`` is the text of a tokenizer file whose normalizer treats all
-    white space as one separator, so a text can be encoded word by word; each
+    ``tokenizer`` is the text of a tokenizer file that lower-cases texts and
+    takes all white space as one separator, so a text can be encoded word by word; each
     word is encoded once and then looked up.  ``tokens`` holds the ids as
     little-endian unsigned 32-bit integers, ``end_id`` last.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(tokenizer)
-        encoder.no_truncation()
-        encoder.no_padding()
+        encoder = WordEncoder(tokenizer)
         end = np.uint32(end_id).tobytes()
         known: dict[str, bytes] = {}
         part, place = TaskContext.get().partitionId(), 0
@@ -50,9 +82,7 @@ def tokenize_partitions(docs: DataFrame, tokenizer: str, end_id: int) -> DataFra
                 known.clear()
                 new = list(set().union(*words))
             for start in range(0, len(new), 10_000):
-                some = new[start:start + 10_000]
-                for word, found in zip(some, encoder.encode_batch_fast(some, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
+                known.update(encoder.encode(new[start:start + 10_000]))
             return [b"".join(map(known.__getitem__, w)) + end for w in words]
 
         for batch in batches:
