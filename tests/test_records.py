@@ -1,57 +1,37 @@
-"""Framed training records: codec round trip and defaults for missing fields."""
+"""Training records: round trip, defaults for missing fields, and the cast usage log."""
 
 from __future__ import annotations
 
-import os
-import random
-import tempfile
-
+import pytest
 from pyspark.sql import types as T
 
-from usagelab.sources import records as R
-
-
-def test_crc32c_known_value():
-    assert R.crc32c(b"123456789") == 0xE3069283
-
-
-def test_block_crc_matches_bytewise_crc_at_every_length():
-    rng = random.Random(7)
-    for n in [0, 1, 63, 64, 255, 256, 257, 1000, 4096, 10007]:
-        data = bytes(rng.randrange(256) for _ in range(n))
-        assert R.crc32c(data) == R.crc32c_bytewise(data, 0xFFFFFFFF) ^ 0xFFFFFFFF, n
-
-
-def test_packed_varints_match_one_at_a_time_encoding():
-    rng = random.Random(11)
-    values = [0, 1, 127, 128, 300, -1, -2, 2 ** 63 - 1, -2 ** 63, 16383, 16384]
-    values += [rng.randint(-2 ** 63, 2 ** 63 - 1) for _ in range(500)]
-    packed = R._packed_varints(values)
-    assert packed == b"".join(R._varint(v) for v in values)
-    assert R._unpack_varints(packed) == values
-    assert R._packed_varints([]) == b"" and R._unpack_varints(b"") == []
-    for short in (values[:1], values[:11], values[:31]):
-        assert R._unpack_varints(R._packed_varints(short)) == short
-
-
-def test_codec_round_trip():
-    ex = R.encode_example({"a": ("int64", [1, -2, 300]), "b": ("float", 0.5), "c": ("int64", [])})
-    (payload,) = list(R.unframe(R.frame(ex)))
-    got = R.decode_example(payload)
-    assert got == {"a": [1, -2, 300], "b": [0.5], "c": []}
-
-
-def test_write_and_scan_with_defaults(spark):
-    schema = T.StructType([T.StructField("uId", T.LongType()), T.StructField("label", T.FloatType()),
-                           T.StructField("code", T.LongType()), T.StructField("x", T.FloatType()),
-                           T.StructField("seq", T.ArrayType(T.LongType()))])
-    rows = [(1, 3.0, 7, 0.25, [5, 0, 9]), (2, -1.0, None, None, [])]
-    df = spark.createDataFrame(rows, schema)
-    path = os.path.join(tempfile.mkdtemp(prefix="usagelab-records-"), "out")
-    R.register(spark)
-    df.write.format(R.FORMAT).mode("append").save(path)
-    wanted = T.StructType(schema.fields + [T.StructField("extra", T.ArrayType(T.LongType()))])
-    back = {r.uId: r for r in spark.read.format(R.FORMAT).schema(wanted).load(path).collect()}
-    assert back[1].code == 7 and back[1].x == 0.25 and back[1].seq == [5, 0, 9]
-    assert back[1].extra == []
-    assert back[2].code == 0 and abs(back[2].x - 0.1) < 1e-6 and back[2].seq == []
+from usagelab.plans import logs
+from usagelab.sources.records import read_records, write_records
+from usagelab.sources.tables import check_unique_names, read_table
+
+FIELDS = "uId long, label float, code long, x float, seq array<bigint>"
+
+
+def test_records_keep_lists_and_fill_missing_fields(spark, tmp_path):
+    rows = [(1, 3.0, 7, 0.25, [5, None, 7], "train", 0), (2, -1.0, None, None, [], "test", 0), (3, None, 1, 1.0, None, "train", 1)]
+    path = str(tmp_path / "records")
+    write_records(spark.createDataFrame(rows, FIELDS + ", split string, shard int"), path, T.StructType.fromDDL(FIELDS), ["split", "shard"])
+    wanted = T.StructType.fromDDL(FIELDS + ", extra array<bigint>, count long, share float")
+    found = {r["uId"]: r for r in read_records(spark, path, wanted).collect()}
+    assert read_records(spark, path, wanted).columns == wanted.names
+    assert found[1][1:5] == (3.0, 7, 0.25, [5, None, 7])
+    assert found[2]["code"] == 0 and found[2]["x"] == pytest.approx(0.1) and found[2]["seq"] == []
+    assert found[3]["label"] == 1 and found[3]["seq"] == []
+    assert all(r["extra"] == [] and r["count"] == 0 and r["share"] == pytest.approx(0.1) for r in found.values())
+
+
+def test_downcast_log_keeps_its_values(spark, odd_root, tmp_path):
+    choices = {r["column_name"]: r["chosen_type"] for r in logs.numeric_downcast(spark, odd_root, str(tmp_path / "log")).collect()}
+    cast, log = spark.read.parquet(str(tmp_path / "log")), read_table(spark, odd_root, "user_app_usage")
+    assert {c: cast.schema[c].dataType.simpleString() for c in choices} == choices
+    assert cast.exceptAll(log).isEmpty() and log.exceptAll(cast).isEmpty()
+
+
+def test_names_given_twice_are_rejected(spark):
+    with pytest.raises(ValueError, match="duplicate"):
+        check_unique_names(T.StructType.fromDDL("uId long, UID long"))

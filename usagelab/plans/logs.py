@@ -12,9 +12,10 @@ from pyspark.sql import types as T
 from usagelab.functions.columns import parse_prefixed_id
 from usagelab.operators.catalogue import app_vocabulary, bounded_broadcast
 from usagelab.operators.sequences import installed_lists
+from usagelab.session import reliable_checkpoint
 from usagelab.sources.state import fresh_dir, work_dir
 from usagelab.sources.stored import input_mark, stored_table
-from usagelab.sources.tables import SCHEMAS, check_unique_names, read_table
+from usagelab.sources.tables import SCHEMAS, check_unique_names, read_table, table_path
 
 APP_ID_PATTERN = r"^a[0-9]+$"
 
@@ -47,8 +48,7 @@ WHERE regexp_matches(trim(appId), '^a[0-9]+$') AND duration >= 0 AND times >= 0
 def usage_log_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read the raw log with its fixed schema, keep valid rows as a table and
     write the others to a quarantine table; returns the stored valid rows."""
-    schema = SCHEMAS["user_app_usage"]
-    check_unique_names(schema)
+    check_unique_names(spark.read.parquet(table_path(root, "user_app_usage")).schema)  # as found in the files
     raw = read_table(spark, root, "user_app_usage")
     valid, bad = validate_usage(raw)
     out = out or fresh_dir(spark, "usage_ingest")
@@ -106,7 +106,7 @@ def narrowest_integer_types(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def downcast(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Cast each integer column to its narrowest type; returns (cast table, choices)."""
-    choices = narrowest_integer_types(df, columns)
+    choices = reliable_checkpoint(narrowest_integer_types(df, columns))
     picked = {r["column_name"]: r["chosen_type"] for r in choices.collect()}
     return df.withColumns({c: F.col(c).cast(picked[c]) for c in columns}), choices
 
@@ -122,10 +122,12 @@ FROM (SELECT 'duration' AS column_name, min(duration)::BIGINT AS lo, max(duratio
 """
 
 
-def numeric_downcast(spark: SparkSession, root: str) -> DataFrame:
-    """Narrowest integer type for duration and launches of the usage log."""
-    return narrowest_integer_types(read_table(spark, root, "user_app_usage"),
-                                   ["duration", "times"])
+def numeric_downcast(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the usage log with duration and launches in their narrowest integer
+    types to ``out``; returns the chosen types."""
+    cast, choices = downcast(read_table(spark, root, "user_app_usage"), ["duration", "times"])
+    cast.write.mode("errorifexists").parquet(out or fresh_dir(spark, "usage_downcast"))
+    return choices
 
 
 # HyperLogLog sketches with 2^14 buckets: about 0.8 % standard error, exact

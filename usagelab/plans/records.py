@@ -1,15 +1,14 @@
-"""Export the training dataset as framed training records and scan them back."""
+"""Export the training dataset as training records and scan them back."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagelab.plans.pipelines import training_dataset_from
-from usagelab.sources.records import FORMAT, register
+from usagelab.sources.records import read_records, write_records
 
 NOT_EXPORTED = ["split", "shard", "data_flag", "age_group"]
 
@@ -31,31 +30,17 @@ def record_schema(df: DataFrame) -> T.StructType:
 
 
 def export_records(dataset: DataFrame, out: str) -> T.StructType:
-    """Write ``train/shard=k``, ``val`` and ``test`` record folders in one pass.
-
-    Returns the record schema.
-    """
-    register(dataset.sparkSession)
+    """Write the records of all splits and shards in one pass; returns their schema."""
     schema = record_schema(dataset)
-    folder = F.when(F.col("split") == "train",
-                    F.concat(F.lit("train/shard="), F.col("shard").cast("string"))) \
-        .otherwise(F.col("split"))
-    typed = dataset.select(folder.alias("_folder"),
-                           *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    typed.write.format(FORMAT).option("folder_column", "_folder").mode("append").save(out)
+    write_records(dataset, out, schema, ["split", "shard"])
     return schema
 
 
-def scan_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    register(spark)
-    return spark.read.format(FORMAT).schema(schema).load(path)
-
-
 def training_record_export(spark: SparkSession, root: str) -> DataFrame:
     """Build the training dataset, export it as records, and return the records read back."""
     dataset, out = training_dataset_from(spark, root)
     schema = export_records(dataset, os.path.join(out, "records"))
-    return scan_records(spark, os.path.join(out, "records"), schema)
+    return read_records(spark, os.path.join(out, "records"), schema)
 
 
 def training_record_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -63,6 +48,5 @@ def training_record_scan(spark: SparkSession, root: str) -> DataFrame:
     record carries; it comes back with its default (an empty list)."""
     dataset, out = training_dataset_from(spark, root)
     schema = export_records(dataset, os.path.join(out, "records"))
-    wanted = T.StructType(schema.fields + [
-        T.StructField("usage_use_date_list", T.ArrayType(T.LongType()), True)])
-    return scan_records(spark, os.path.join(out, "records"), wanted)
+    wanted = T.StructType(schema.fields + [T.StructField("usage_use_date_list", T.ArrayType(T.LongType()))])
+    return read_records(spark, os.path.join(out, "records"), wanted)

@@ -256,3 +256,24 @@ def age_group_counts(spark: SparkSession, root: str) -> DataFrame:
     """Class balance: users and share per age group."""
     return agg.value_counts(read_table(spark, root, "age_train"), "age_group") \
         .select("age_group", "users", "share")
+
+
+RANKED_BY_DAY_SQL = f"""
+SELECT uId, coalesce(list(app_code ORDER BY days DESC, app_code) FILTER (app_code IS NOT NULL), []) AS usage_appId_days_list,
+       coalesce(list(days ORDER BY days DESC, app_code) FILTER (app_code IS NOT NULL), []) AS usage_days_list
+FROM (SELECT uId, {_APP_CODE_SQL} AS app_code, count(DISTINCT use_date) AS days FROM user_app_usage GROUP BY ALL)
+GROUP BY uId
+"""
+
+
+def user_usage_ranked_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: all apps by the number of days on which they were used, and those numbers.
+
+    Ids that hold no app number are left out of the lists.
+    """
+    days = (agg.with_app_code(read_table(spark, root, "user_app_usage")).groupBy("uId", "app_code")
+            .agg(F.count_distinct("use_date").alias("days")))
+    entry = F.struct((-F.col("days")).alias("order"), "app_code", "days")
+    ranked = days.groupBy("uId").agg(
+        F.array_sort(F.collect_list(F.when(F.col("app_code").isNotNull(), entry))).alias("apps"))
+    return ranked.select("uId", F.col("apps.app_code").alias("usage_appId_days_list"), F.col("apps.days").alias("usage_days_list"))

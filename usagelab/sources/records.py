@@ -1,406 +1,37 @@
-"""Training records: one length-framed binary record per row.
+"""Training records: one typed row per example, stored as Parquet.
 
-Each record is an ``Example``-style protocol buffer (a map from feature name
-to an int64 list, a float list or a bytes list) framed as
-``length, masked crc32c(length), payload, masked crc32c(payload)``.  The
-codec is written here because no protobuf or CRC library is assumed.
-
-Reading and writing are a Spark Python data source: every write task streams
-its rows into its own file through the Arrow file system layer (local disk,
-HDFS or object stores), and every read partition is one file.  Only a round
-trip through this module is tested; compatibility with other readers of the
-framing is not claimed.
+Codes are long, numbers and the label float, sequences lists of long.  A
+reader names the fields it wants; a field that the files lack, or that is
+null, comes back as its default, so older exports stay readable.
 """
 
 from __future__ import annotations
 
-import struct
-import uuid
-from collections.abc import Iterator
-
-import numpy as np
-
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter,
-                                    InputPartition, WriterCommitMessage)
-
-FORMAT = "usagelab_records"
-
-# ----------------------------------------------------------------------------- crc32c
-
-_POLY = 0x82F63B78  # Castagnoli polynomial, reflected
-
-
-def _table() -> list[int]:
-    out = []
-    for i in range(256):
-        c = i
-        for _ in range(8):
-            c = (c >> 1) ^ _POLY if c & 1 else c >> 1
-        out.append(c)
-    return out
-
-
-_CRC_TABLE = _table()
-
-
-def crc32c_bytewise(data: bytes, crc: int = 0) -> int:
-    """Table-driven crc32c update, one byte at a time (no pre or post inversion)."""
-    table = _CRC_TABLE
-    for b in data:
-        crc = table[(crc ^ b) & 0xFF] ^ (crc >> 8)
-    return crc
-
-
-_BLOCK = 64  # bytes per block in the block-parallel crc
-
-
-def _zero_shift_tables() -> list[list[int]]:
-    """``_ZERO[k][v]``: state ``v << 8k`` after ``_BLOCK`` zero bytes.
-
-    Feeding zeros is linear in the state, so the shift of any 32-bit state is
-    the xor of the shifts of its four bytes.
-    """
-    zeros = bytes(_BLOCK)
-    return [[crc32c_bytewise(zeros, v << (8 * k)) for v in range(256)] for k in range(4)]
-
-
-_ZERO = _zero_shift_tables()
-_NP_TABLE = np.array(_CRC_TABLE, dtype=np.uint32)
-
-
-def crc32c(data: bytes) -> int:
-    """crc32c of ``data``.
-
-    Whole 64-byte blocks are processed side by side with NumPy, each from a
-    zero state; the block results are then chained in order (the state after a
-    block is its own crc xor the previous state shifted over 64 zero bytes),
-    and the tail is finished byte by byte.
-    """
-    n_blocks = len(data) // _BLOCK
-    crc = 0xFFFFFFFF
-    if n_blocks >= 4:
-        blocks = np.frombuffer(data, dtype=np.uint8, count=n_blocks * _BLOCK) \
-            .reshape(n_blocks, _BLOCK)
-        states = np.zeros(n_blocks, dtype=np.uint32)
-        for j in range(_BLOCK):
-            states = _NP_TABLE[(states ^ blocks[:, j]) & 0xFF] ^ (states >> 8)
-        z0, z1, z2, z3 = _ZERO
-        for b in states.tolist():
-            crc = (z0[crc & 0xFF] ^ z1[(crc >> 8) & 0xFF] ^ z2[(crc >> 16) & 0xFF]
-                   ^ z3[crc >> 24] ^ b)
-        data = data[n_blocks * _BLOCK:]
-    return crc32c_bytewise(data, crc) ^ 0xFFFFFFFF
-
-
-def masked_crc(data: bytes) -> int:
-    c = crc32c(data)
-    return (((c >> 15) | (c << 17)) + 0xA282EAD8) & 0xFFFFFFFF
-
-
-# ----------------------------------------------------------------------------- protobuf
-
-def _varint(n: int) -> bytes:
-    n &= (1 << 64) - 1
-    out = bytearray()
-    while True:
-        b = n & 0x7F
-        n >>= 7
-        if n:
-            out.append(b | 0x80)
-        else:
-            out.append(b)
-            return bytes(out)
-
-
-def _field(num: int, wire: int) -> bytes:
-    return _varint((num << 3) | wire)
-
-
-def _len_delimited(num: int, payload: bytes) -> bytes:
-    return _field(num, 2) + _varint(len(payload)) + payload
-
-
-_GROUP = np.arange(10, dtype=np.uint64) * np.uint64(7)
-
-
-def _packed_varints(values: list) -> bytes:
-    """Base-128 varints of 64-bit integers (negatives as two's complement), packed."""
-    if len(values) < 32:  # short lists: a plain loop beats NumPy's call overhead
-        return b"".join(_varint(v) for v in values)
-    a = np.asarray(values, dtype=np.int64).view(np.uint64)
-    groups = (a[:, None] >> _GROUP) & np.uint64(0x7F)
-    used = np.maximum(1, 10 - np.argmax(np.flip(groups != 0, axis=1), axis=1))
-    used = np.where((groups != 0).any(axis=1), used, 1)
-    pos = np.arange(10)[None, :]
-    out = groups.astype(np.uint8) | np.where(pos < (used[:, None] - 1), 0x80, 0).astype(np.uint8)
-    return out[pos < used[:, None]].tobytes()
-
-
-def _unpack_varints(payload: bytes) -> list[int]:
-    """Inverse of :func:`_packed_varints`, as signed 64-bit integers."""
-    if len(payload) < 64:
-        out, i = [], 0
-        while i < len(payload):
-            x, i = _read_varint(payload, i)
-            out.append(_signed(x))
-        return out
-    b = np.frombuffer(payload, dtype=np.uint8)
-    ends = np.flatnonzero(b < 0x80)
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    within = np.arange(b.size) - np.repeat(starts, ends - starts + 1)
-    parts = (b & 0x7F).astype(np.uint64) << (within.astype(np.uint64) * np.uint64(7))
-    return np.bitwise_or.reduceat(parts, starts).view(np.int64).tolist()
-
-
-def _feature(value, kind: str) -> bytes:
-    values = [] if value is None else (list(value) if isinstance(value, (list, tuple)) else [value])
-    values = [v for v in values if v is not None]
-    if kind == "int64":
-        packed = _packed_varints([int(v) for v in values])
-        return _len_delimited(3, _len_delimited(1, packed))
-    if kind == "float":
-        packed = struct.pack(f"<{len(values)}f", *[float(v) for v in values])
-        return _len_delimited(2, _len_delimited(1, packed))
-    packed = b"".join(_len_delimited(1, v if isinstance(v, bytes) else str(v).encode()) for v in values)
-    return _len_delimited(1, packed)
 
+LABEL = "label"
 
-def encode_example(features: dict[str, tuple[str, object]]) -> bytes:
-    """``{name: (kind, value)}`` with kind in int64 / float / bytes -> serialized Example."""
-    entries = b"".join(
-        _len_delimited(1, _len_delimited(1, name.encode()) + _len_delimited(2, _feature(v, k)))
-        for name, (k, v) in features.items())
-    return _len_delimited(1, entries)
 
-
-def _read_varint(buf: bytes, i: int) -> tuple[int, int]:
-    shift = result = 0
-    while True:
-        b = buf[i]
-        i += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            return result, i
-        shift += 7
-
-
-def _fields(buf: bytes) -> Iterator[tuple[int, int, object]]:
-    i = 0
-    while i < len(buf):
-        key, i = _read_varint(buf, i)
-        num, wire = key >> 3, key & 7
-        if wire == 2:
-            n, i = _read_varint(buf, i)
-            yield num, wire, buf[i:i + n]
-            i += n
-        elif wire == 0:
-            v, i = _read_varint(buf, i)
-            yield num, wire, v
-        elif wire == 5:
-            yield num, wire, buf[i:i + 4]
-            i += 4
-        else:
-            raise ValueError(f"unsupported wire type {wire}")
-
-
-def _signed(v: int) -> int:
-    return v - (1 << 64) if v >= 1 << 63 else v
-
-
-def decode_example(buf: bytes) -> dict[str, list]:
-    out: dict[str, list] = {}
-    for _, _, features in _fields(buf):
-        for _, _, entry in _fields(features):
-            name, value = None, b""
-            for num, _, v in _fields(entry):
-                if num == 1:
-                    name = v.decode()
-                else:
-                    value = v
-            for kind, _, lst in _fields(value):
-                vals: list = []
-                for _, wire, payload in _fields(lst):
-                    if kind == 3:
-                        if wire == 2:
-                            vals.extend(_unpack_varints(payload))
-                        else:
-                            vals.append(_signed(payload))
-                    elif kind == 2:
-                        vals.extend(struct.unpack(f"<{len(payload) // 4}f", payload))
-                    else:
-                        vals.append(payload)
-                out[name] = vals
-    return out
-
-
-def frame(payload: bytes) -> bytes:
-    header = struct.pack("<Q", len(payload))
-    return header + struct.pack("<I", masked_crc(header)) + payload + \
-        struct.pack("<I", masked_crc(payload))
-
-
-def unframe(data: bytes, verify: bool = True) -> Iterator[bytes]:
-    i = 0
-    while i < len(data):
-        header = data[i:i + 8]
-        (n,) = struct.unpack("<Q", header)
-        (hcrc,) = struct.unpack("<I", data[i + 8:i + 12])
-        payload = data[i + 12:i + 12 + n]
-        (pcrc,) = struct.unpack("<I", data[i + 12 + n:i + 16 + n])
-        if verify and (hcrc != masked_crc(header) or pcrc != masked_crc(payload)):
-            raise ValueError("corrupt record: checksum mismatch")
-        yield payload
-        i += 16 + n
-
-
-# ----------------------------------------------------------------------------- data source
-
-def _kind(dtype: T.DataType) -> str:
-    if isinstance(dtype, T.ArrayType):
-        return _kind(dtype.elementType)
-    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return "float"
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        return "bytes"
-    return "int64"
-
-
-def _default(field: T.StructField, label: str):
+def default_of(field: T.StructField) -> Column:
+    """The value of a missing field: 1 for the label, 0.1 for numbers, 0 for codes, an empty list for sequences."""
     if isinstance(field.dataType, T.ArrayType):
-        return []
-    if field.name == label:
-        return 1.0 if _kind(field.dataType) == "float" else 1
-    return 0.1 if _kind(field.dataType) == "float" else 0
-
-
-def _fs_and_path(path: str):
-    from pyarrow import fs as pafs
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-
-
-class _Commit(WriterCommitMessage):
-    def __init__(self, files: list[str], rows: int):
-        self.files = files
-        self.rows = rows
-
-
-class RecordWriter(DataSourceWriter):
-    """Each task streams its rows into one file per target folder.
-
-    With a folder column, every row goes under ``path/<folder value>``, so a
-    whole split-and-shard layout is written in one pass over the data.
-    """
-
-    def __init__(self, path: str, schema: T.StructType, folder_col: str | None = None):
-        self.path = path.rstrip("/")
-        self.folder_col = folder_col
-        self.kinds = [(f.name, _kind(f.dataType)) for f in schema.fields
-                      if f.name != folder_col]
-
-    def write(self, iterator) -> WriterCommitMessage:
-        from pyspark import TaskContext
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        fs, base = _fs_and_path(self.path)
-        tag = uuid.uuid4().hex[:12]
-        streams: dict[str, tuple] = {}
-        rows = 0
-        try:
-            for row in iterator:
-                sub = str(row[self.folder_col]) if self.folder_col else ""
-                target = streams.get(sub)
-                if target is None:
-                    folder = f"{base}/{sub}" if sub else base
-                    fs.create_dir(folder, recursive=True)
-                    name = f"{folder}/part-{part:05d}-{tag}.records"
-                    target = streams[sub] = (fs.open_output_stream(name), name)
-                feats = {n: (k, row[n]) for n, k in self.kinds}
-                target[0].write(frame(encode_example(feats)))
-                rows += 1
-        finally:
-            for out, _ in streams.values():
-                out.close()
-        return _Commit([name for _, name in streams.values()], rows)
-
-    def commit(self, messages) -> None:
-        fs, base = _fs_and_path(self.path)
-        fs.create_dir(base, recursive=True)
-        with fs.open_output_stream(f"{base}/_SUCCESS") as out:
-            out.write(str(sum(m.rows for m in messages if m)).encode())
-
-    def abort(self, messages) -> None:
-        """Files of failed attempts stay unlisted: readers take only committed folders."""
-
-
-class _File(InputPartition):
-    def __init__(self, file: str):
-        super().__init__(file)
-        self.file = file
-
-
-class RecordReader(DataSourceReader):
-    def __init__(self, path: str, schema: T.StructType, label: str, verify: bool):
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.label = label
-        self.verify = verify
-
-    def partitions(self):
-        from pyarrow import fs as pafs
-        fs, base = _fs_and_path(self.path)
-        sel = pafs.FileSelector(base, recursive=True)
-        files = sorted(i.path for i in fs.get_file_info(sel)
-                       if i.type == pafs.FileType.File and i.path.endswith(".records"))
-        return [_File(f) for f in files]
-
-    def read(self, partition):
-        fs, _ = _fs_and_path(self.path)
-        with fs.open_input_stream(partition.file) as f:
-            data = f.read()
-        fields = self.schema.fields
-        for payload in unframe(data, self.verify):
-            ex = decode_example(payload)
-            row = []
-            for fld in fields:
-                vals = ex.get(fld.name)
-                if vals is None or (not vals and not isinstance(fld.dataType, T.ArrayType)):
-                    row.append(_default(fld, self.label))
-                elif isinstance(fld.dataType, T.ArrayType):
-                    row.append(list(vals))
-                else:
-                    v = vals[0]
-                    row.append(v.decode() if isinstance(v, bytes) and
-                               isinstance(fld.dataType, T.StringType) else v)
-            yield tuple(row)
-
-
-class RecordDataSource(DataSource):
-    """``spark.read.format("usagelab_records").schema(s).load(path)`` and the matching write."""
-
-    @classmethod
-    def name(cls) -> str:
-        return FORMAT
-
-    def schema(self):
-        raise ValueError("training records carry no schema: pass one with .schema(...)")
-
-    def reader(self, schema: T.StructType) -> DataSourceReader:
-        return RecordReader(self.options["path"], schema, self.options.get("label", "label"),
-                            self.options.get("verify", "true").lower() == "true")
-
-    def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceWriter:
-        return RecordWriter(self.options["path"], schema, self.options.get("folder_column"))
+        value = F.array()
+    elif field.name == LABEL:
+        value = F.lit(1)
+    else:
+        value = F.lit(0.1 if isinstance(field.dataType, (T.FloatType, T.DoubleType)) else 0)
+    return value.cast(field.dataType)
 
 
-def register(spark) -> None:
-    """Register the format with ``spark``.
+def write_records(df: DataFrame, path: str, schema: T.StructType, folders: list[str]) -> None:
+    """Write the fields of ``schema``, one folder per value of the ``folders`` columns."""
+    (df.select(*folders, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+     .write.mode("errorifexists").partitionBy(*folders).parquet(path))
 
-    The module is shipped to Python workers by value, so executors need not
-    have the library installed to read or write records.
-    """
-    import sys
 
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(RecordDataSource)
+def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the fields of ``schema``; nulls inside lists stay where they are."""
+    stored = spark.read.schema(schema).parquet(path)
+    return stored.select(*[F.coalesce(f.name, default_of(f)).alias(f.name) for f in schema])
