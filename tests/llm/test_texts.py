@@ -150,7 +150,9 @@ def test_repeated_rows_lose_their_text_to_the_first(spark):
     assert repeats.remove_repeats(odd_docs(spark).limit(0)).count() == 0
 
 
-def test_lines_match_brute_force(spark):
+@pytest.mark.parametrize("common", [1, 1000])
+def test_lines_match_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(lines, "COMMON_LINES", common)
     rng = random.Random(5)
     pool = ["".join(rng.choices("abcdé 😀", k=n)) for n in [1, 15, 16, 17, 31, 63, 64, 65, 127, 128, 129, 257, 640]]
 

@@ -20,6 +20,8 @@ FILTER_ROWS = 1 << 18
 #: Shorter and longer lines count as repeated only if they are equal.
 NEAR_CHARS = 16
 MOST_NEAR_CHARS = 100_000
+#: So many of the most common lines are looked up without a shuffle; any other line has less than a thousandth of all rows.
+COMMON_LINES = 1000
 
 
 def cut_windows(rows: DataFrame) -> DataFrame:
@@ -79,6 +81,19 @@ def near_lines(lines: DataFrame) -> DataFrame:
             .where(F.levenshtein(F.col("text"), F.col("first.text"), 1) >= 0).select("place").distinct())
 
 
+def equal_lines(lines: DataFrame) -> DataFrame:
+    """``place``: the places of lines that an earlier line equals.
+
+    The rows of a very common line would all meet in one task.  Its first
+    place is broadcast instead, and its rows are dealt out evenly.
+    """
+    first = lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    common = first.orderBy(F.desc("lines"), "hash").limit(COMMON_LINES).select("hash", F.col("first").alias("common"))
+    dealt = (lines.select("hash", "place").join(F.broadcast(common), "hash", "left")
+             .select("place", "common", F.when(F.col("common").isNull(), F.col("hash")).otherwise(F.xxhash64("place")).alias("hash")))
+    return dealt.join(first, "hash", "left").where(F.col("place") > F.coalesce("common", "first")).select("place")
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` cut to its new lines, and ``n_lines`` and ``n_removed`` added; all rows stay.
 
@@ -93,9 +108,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = with_order_key(docs, "__key").drop("n_lines", "n_removed")
     lines = (keyed.select("__key", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.trim("line") != "")
              .select(F.struct("__key", "at").alias("place"), "line", F.xxhash64("line").alias("hash")))
-    first = lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("lines")).where("lines > 1")
-    equal = lines.select("hash", "place").join(first, "hash").where("place > first").select("place")
-    gone = equal.union(near_lines(lines)).groupBy("place.__key").agg(F.collect_set("place.at").alias("__gone"))
+    gone = equal_lines(lines).union(near_lines(lines)).groupBy("place.__key").agg(F.collect_set("place.at").alias("__gone"))
     parts = F.split("text", "\n")
     left = F.array_join(F.filter(parts, lambda line, at: ~F.array_contains("__gone", at)), "\n")
     return keyed.join(gone, "__key", "left").select(
