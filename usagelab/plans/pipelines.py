@@ -41,6 +41,7 @@ USAGE_LISTS = ["usage_appId_list", "usage_duration_list", "usage_times_list",
                "usage_appId_duration_list", "usage_appId_times_list", "usage_appId_mean_dura_list",
                "usage_appId_full_list", "usage_duration_full_list", "usage_time_full_list"]
 PROFILE_LISTS = ["appId_list_encoded", "all_activedApp_cate_list"]
+METADATA_FILE = "_metadata.json"
 FLOAT_DECIMALS = 6  # means are rounded before they are encoded as categories
 
 
@@ -151,8 +152,16 @@ def training_dataset_from(spark: SparkSession, root: str, out: str | None = None
     out = out or fresh_dir(spark, "training_dataset")
     counts = write_split_layout(assigned, os.path.join(out, "data"))
     shapes = shape_facts(assigned)
-    save_manifest(spark, {"rows": counts, "shapes": shapes, "seed": seed},
-                  os.path.join(out, "_metadata.json"))
+    roles = (FeatureRoles().add_all(PROFILE_CODE_COLUMNS + LENGTH_COLUMNS + CROSS_NAMES + code_cols, CATEGORICAL)
+             .add_all(numeric, NUMERICAL))
+    saved_roles = {CATEGORICAL: roles.of(CATEGORICAL), NUMERICAL: roles.of(NUMERICAL), "lists": PROFILE_LISTS + USAGE_LISTS}
+    save_manifest(spark, {"rows": counts, "shapes": shapes, "seed": seed, "roles": saved_roles},
+                  os.path.join(out, METADATA_FILE))
+    return read_training_dataset(spark, out), out
+
+
+def read_training_dataset(spark: SparkSession, out: str) -> DataFrame:
+    """The dataset stored in ``out`` with each user's split and shard."""
     stored = spark.read.option("basePath", os.path.join(out, "data", "train")) \
         .parquet(os.path.join(out, "data", "train"))
     rest = [spark.read.parquet(os.path.join(out, "data", s)).withColumn("shard", F.lit(0))
@@ -160,7 +169,7 @@ def training_dataset_from(spark: SparkSession, root: str, out: str | None = None
     full = stored.withColumn("split", F.lit("train"))
     for r in rest:
         full = full.unionByName(r)
-    return full, out
+    return full
 
 
 def shape_facts(df: DataFrame) -> dict[str, int]:
