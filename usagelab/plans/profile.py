@@ -204,6 +204,9 @@ UNION ALL SELECT uId, NULL::INTEGER, 0 FROM age_test
 """
 
 
+USER_TABLES = ["user_basic_info", "user_behavior_info", "user_app_actived"]
+
+
 def labelled_and_test(spark: SparkSession, root: str) -> DataFrame:
     """Labelled users (flag 1) and test users (flag 0, null label) stacked by name."""
     train = read_table(spark, root, "age_train").withColumn("data_flag", F.lit(1))
@@ -246,13 +249,15 @@ LEFT JOIN user_app_actived a USING (uId)
 """
 
 
+def attach_user_tables(users: DataFrame, basic: DataFrame, behaviour: DataFrame, installed: DataFrame) -> DataFrame:
+    """``users`` with profile, counters and installed-app text attached."""
+    return (users.select("uId", "data_flag", "age_group").join(basic, "uId", "left").join(behaviour, "uId", "left")
+            .join(installed.withColumnRenamed("appId", "appId_text"), "uId", "left"))
+
+
 def user_left_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Labelled and test users with profile, counters and installed-app text attached."""
-    users = labelled_and_test(spark, root).select("uId", "data_flag", "age_group")
-    basic = read_table(spark, root, "user_basic_info")
-    beh = read_table(spark, root, "user_behavior_info")
-    act = read_table(spark, root, "user_app_actived").withColumnRenamed("appId", "appId_text")
-    return users.join(basic, "uId", "left").join(beh, "uId", "left").join(act, "uId", "left")
+    return attach_user_tables(labelled_and_test(spark, root), *[read_table(spark, root, t) for t in USER_TABLES])
 
 
 INSTALLED_LIST_INGEST_SQL = """

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from usagelab.session import reliable_checkpoint
+
 LONG, INT, DOUBLE, STRING, DATE = (T.LongType(), T.IntegerType(), T.DoubleType(),
                                    T.StringType(), T.DateType())
 
@@ -68,20 +70,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             header: bool = False, sep: str = ",") -> DataFrame:
+REJECTED = "_rejected_line"
+#: Unquoted empty fields are null and quoted ones are empty text; quotes are doubled and blanks kept.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read delimited text with given column names and types, never inferring.
 
-    Malformed rows keep their nulls (PERMISSIVE) so that validation can
-    quarantine them instead of aborting a large scan.
+    Returns the rows, and apart from them the lines that don't fit the schema.
+    Quoted values may hold line breaks, so a file is read by one task; large
+    tables should come as many files.
     """
     check_unique_names(schema)
-    return (spark.read.schema(schema)
-            .option("header", header).option("sep", sep)
-            .option("mode", "PERMISSIVE").option("nullValue", "")
-            .csv(path))
+    nullable = T.StructType([T.StructField(f.name, f.dataType) for f in schema] + [T.StructField(REJECTED, STRING)])
+    parsed = reliable_checkpoint(
+        spark.read.schema(nullable).options(**CSV_OPTIONS, header=header, multiLine=True, mode="PERMISSIVE",
+                                            nullValue="\0", emptyValue="", columnNameOfCorruptRecord=REJECTED).csv(path))
+    return parsed.where(f"{REJECTED} IS NULL").drop(REJECTED), parsed.where(f"{REJECTED} IS NOT NULL").select(REJECTED)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a table as CSV with a header; array columns must be rendered first."""
-    df.write.mode(mode).option("header", True).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS, header=True).csv(path)
