@@ -150,6 +150,18 @@ def test_repeated_rows_lose_their_text_to_the_first(spark):
     assert repeats.remove_repeats(odd_docs(spark).limit(0)).count() == 0
 
 
+def test_text_around_a_widely_shared_passage_stays(spark):
+    rng, shared = random.Random(7), "".join(random.Random(8).choices("abcdefgh ", k=130))
+    sides = [("".join(rng.choices("ijklmnop", k=60)), "".join(rng.choices("ijklmnop", k=60))) for _ in range(20_000)]
+    seen, wanted = set(), {}
+    for i, (left, right) in enumerate(sides):
+        ends, starts = ([("left", left[60 - n:]) for n in range(1, 21)], [("right", right[:n]) for n in range(1, 21)])
+        wanted[i] = (130 + sum(x in seen for x in ends) + sum(x in seen for x in starts)) if i else 0
+        seen.update(ends, starts)
+    docs = spark.createDataFrame([(i, left + shared + right) for i, (left, right) in enumerate(sides)], SCHEMA)
+    assert {r["doc_id"]: r["n_removed"] for r in repeats.remove_repeats(docs).select("doc_id", "n_removed").collect()} == wanted
+
+
 @pytest.mark.parametrize("common", [1, 1000])
 def test_lines_match_brute_force(spark, monkeypatch, common):
     monkeypatch.setattr(lines, "COMMON_LINES", common)

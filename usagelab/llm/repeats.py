@@ -6,7 +6,7 @@ those places.  Neighbouring passages with one anchor form a stretch, and equal
 stretches are found by a fingerprint of their whole text.
 
 Each task sorts the suffixes of its documents by fingerprint.  These sorted
-batches meet by fingerprint range; every new batch is looked up in the levels
+batches meet by anchor, or by fingerprint in the second pass; every new batch is looked up in the levels
 already there, and levels of like size are merged, so that each entry is moved
 only a logarithmic number of times.  Where stretches have the same anchor but
 differ further out, a second pass indexes each of their passages.
@@ -31,7 +31,8 @@ BLOCK = 1 << 18
 PLACE_BITS = np.uint64(19)
 ENTRIES_HELD = 1 << 20
 FILTER_BITS = 27
-ENTRY = np.dtype([("print", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
+#: ``print`` is the fingerprint of the whole text; ``anchor`` only brings together stretches that may share passages.
+ENTRY = np.dtype([("print", "<u8"), ("anchor", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -87,18 +88,16 @@ class Suffixes:
         row = np.searchsorted(offsets, start + begin, side="right") - 1
         place = start + begin - offsets[row]
         if self.chosen is None:
-            high = mix((least[start] >> PLACE_BITS) * np.uint64(FACTOR)) >> np.uint64(24) << np.uint64(24)
-            found = high | self.prints(sums, start, stop + length - 1) >> np.uint64(40)
-            return self.entries(found, docs[row], place, stop - start)
+            return self.entries(self.prints(sums, start, stop + length - 1), least[start] >> PLACE_BITS, docs[row], place, stop - start)
         bit = filter_place(docs[row], place)
         keep = (self.chosen[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
         count = (stop - start)[keep]
         step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         each = np.repeat(start[keep], count) + step
-        return self.entries(self.prints(sums, each, each + length), np.repeat(docs[row[keep]], count), np.repeat(place[keep], count) + step, np.ones(len(each)))
+        return self.entries(self.prints(sums, each, each + length), 0, np.repeat(docs[row[keep]], count), np.repeat(place[keep], count) + step, 1)
 
     @staticmethod
-    def entries(*columns: np.ndarray) -> np.ndarray:
+    def entries(*columns: np.ndarray | int) -> np.ndarray:
         out = np.empty(len(columns[0]), ENTRY)
         for name, column in zip(ENTRY.names, columns):
             out[name] = column
@@ -146,9 +145,10 @@ class Levels:
             self.merge()
         if not self.levels:
             return np.empty(0, ENTRY)
-        anchor = self.levels[0]["print"] >> np.uint64(24)
+        order = np.argsort(self.levels[0]["anchor"], kind="stable")
+        anchor = self.levels[0]["anchor"][order]
         same = anchor[1:] == anchor[:-1]
-        return self.levels[0][np.append(same, False) | np.append(False, same)]
+        return self.levels[0][order[np.append(same, False) | np.append(False, same)]]
 
 
 def pack(array: np.ndarray) -> bytes:
@@ -183,7 +183,7 @@ def later_copies(docs: DataFrame, key: str, length: int, chosen: np.ndarray | No
 
         def flush(held: list[np.ndarray]) -> pa.RecordBatch:
             first, later = first_of_each(np.concatenate(held))
-            bucket = (first["print"] >> np.uint64(24)) % np.uint64(4 * parts)
+            bucket = first["anchor" if chosen is None else "print"] % np.uint64(4 * parts)
             order = np.argsort(bucket, kind="stable")
             numbers, cuts = np.unique(bucket[order], return_index=True)
             rows = [pack(x) for x in np.split(first[order], cuts[1:])] if len(first) else []
