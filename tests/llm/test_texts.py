@@ -126,6 +126,13 @@ def test_simhash_groups_match_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_copy_stays_whatever_the_ids(spark):
+    rng = random.Random(6)
+    one, two, three = (" ".join(rng.choices("abcdefgh", k=120)) for _ in range(3))
+    docs = spark.createDataFrame([(1, one), (2, one), (2, two), (3, three), (3, three), (None, three)], SCHEMA).repartition(3)
+    assert sorted(r["text"] for r in simhash.keep_one_of_each(docs).collect()) == sorted([one, two, three])
+
+
 @pytest.mark.parametrize("length", [5, 60, 100])
 def test_repeated_passages_match_brute_force(spark, length):
     rng = random.Random(4)

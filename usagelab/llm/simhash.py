@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from usagelab.llm.batches import add_columns
 from usagelab.llm.components import connected_components
+from usagelab.llm.order import with_order_key
 from usagelab.session import reliable_checkpoint
 
 TILE = 1 << 15
@@ -118,6 +119,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` without the documents that repeat one of smaller id; rows without an id stay."""
-    groups = near_duplicates(docs, shingle, distance)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The first row of each group of near copies.
+
+    Rows are ordered by ``doc_id``, those without one first, and by text
+    within one id; each is judged by its own text, whatever its id.
+    """
+    keyed = with_order_key(docs, "__key")
+    groups = near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"), shingle, distance)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__key"))
+    return keyed.join(copies, "__key", "left_anti").select(docs.columns)
