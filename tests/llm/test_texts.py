@@ -213,6 +213,16 @@ def test_shards_keep_within_their_limit(spark):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_shards_hold_the_whole_rows(spark, tmp_path):
+    for name, docs in [("odd", odd_docs(spark)), ("plain", spark.createDataFrame([(i, "x" * i, i / 2) for i in range(200)], SCHEMA + ", depth double"))]:
+        found = sharding.shard_documents(docs, limit=900, path=str(tmp_path / name)).collect()
+        stored = [r for folder in (tmp_path / name).glob("shard=*") for r in spark.read.parquet(str(folder)).select(docs.columns).collect()]
+        assert sorted(map(repr, stored)) == sorted(map(repr, docs.collect()))
+        for shard in {r["shard"] for r in found}:
+            ids = [r["doc_id"] for r in spark.read.parquet(str(tmp_path / name / f"shard={shard}")).collect()]
+            assert sorted(map(str, ids)) == sorted(str(r["doc_id"]) for r in found if r["shard"] == shard)
+
+
 def test_checksums_of_pieces(spark):
     row = spark.range(1).select(F.crc32(F.lit(bytearray(np.array([5, 2], "<u4").tobytes())))).first()
     assert row[0] == zlib.crc32(np.array([5, 2], "<u4").tobytes())

@@ -1,4 +1,4 @@
-"""Shards of bounded size by extendible hashing.
+"""Shards of bounded size by extendible hashing, each written to a folder of its own.
 
 A shard is named by the leading bits of its documents' hashes.  A shard that
 is too large is split by one more bit, and no other shard changes.
@@ -10,30 +10,57 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from usagelab.session import reliable_checkpoint
+from usagelab.sources.state import fresh_dir
 
 BITS = 62
 #: Bits beyond those of the id's hash tell rows apart that share an id.
 ID_BITS = 40
 
 
-def shard_documents(docs: DataFrame, limit: int = 64 << 20, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, shard, depth, n_bytes, shard_bytes``: each row's shard, which holds at most ``limit`` bytes of text.
+def shard_documents(docs: DataFrame, limit: int = 64 << 20, key: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:
+    """Write all rows and columns of ``docs`` into shards of at most ``limit`` bytes of text, and tell where each row is.
+
+    Each shard is a folder ``shard=<name>`` of Parquet files in ``path``, by
+    default a new folder under the work folder.  Returned is what stands
+    there: ``key, shard, depth, n_bytes, shard_bytes``.
 
     ``shard`` is the prefix of ``depth`` bits as a string of 0 and 1, empty if
-    one shard holds all.  A text longer than ``limit`` has a shard of its own.
+    one shard holds all; Spark's default partition name stands for it then.  A text longer than ``limit`` has a shard of its own.
     Rows that share an id, or have none, are told apart by further bits, so
     they can be split too.  A null text has no bytes; no rows give no shards.
     """
-    rows = reliable_checkpoint(docs.select(
-        F.col(key), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-        F.expr(f"shiftleft(shiftrightunsigned(xxhash64({key}), {64 - ID_BITS}), {BITS - ID_BITS}) "
-               f"+ shiftrightunsigned(xxhash64(monotonically_increasing_id()), {64 - BITS + ID_BITS})").alias("hash")))
+    if "shard" in map(str.lower, docs.columns):
+        raise ValueError("the documents have a column named shard, which names the folders")
+    spark, path = docs.sparkSession, path or fresh_dir(docs.sparkSession, "shards")
+    rows, ids = docs.agg(F.count("*"), F.count_distinct(key)).first()
+    whole, number = F.struct(*docs.columns).alias("row"), F.col(key)
+    if rows != ids:  # numbered once, so that every later reader sees the same numbers
+        docs, number = reliable_checkpoint(docs.select(whole, F.monotonically_increasing_id().alias("number"))), F.col("number")
+        whole, key_of, text_of = F.col("row"), F.col("row")[key], F.col("row")[text]
+    else:
+        key_of, text_of = F.col(key), F.col(text)
+    hashed = docs.select(whole, F.coalesce(F.octet_length(text_of), F.lit(0)).cast("long").alias("n_bytes"), (
+        F.shiftleft(F.shiftrightunsigned(F.xxhash64(key_of), 64 - ID_BITS), BITS - ID_BITS)
+        + F.shiftrightunsigned(F.xxhash64(number, F.lit(1)), 64 - BITS + ID_BITS)).alias("hash"))
+    placed = _assign(hashed, _directory(reliable_checkpoint(hashed.select("hash", "n_bytes")), limit))
+    # a shard's rows come together, and large ones are dealt to several tasks
+    placed.select("row.*", "shard").hint("rebalance", F.col("shard")).write.partitionBy("shard").parquet(path)
+    schema = T.StructType([*placed.schema["row"].dataType, T.StructField("shard", T.StringType())])
+    written = spark.read.schema(schema).parquet(path).select(
+        key, F.coalesce("shard", F.lit("")).alias("shard"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
+    sizes = written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return written.join(F.broadcast(sizes), "shard").select(key, "shard", F.length("shard").alias("depth"), "n_bytes", "shard_bytes")
+
+
+def _directory(rows: DataFrame, limit: int) -> DataFrame:
+    """``prefix, depth`` of every shard, for rows of ``hash, n_bytes``."""
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     depth = max(0, int(math.log2(max(1, total / limit))))  # a shallower directory could not hold all
     # sums of the smallest cells that may be needed; only rare cells are split beyond them
-    left, settled = rows.select("hash", "n_bytes"), None
+    left, settled = rows, None
     while True:
         prefix = F.shiftright("hash", BITS - depth)
         sizes = left.groupBy(prefix.alias("prefix")).agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("rows"))
@@ -46,13 +73,14 @@ def shard_documents(docs: DataFrame, limit: int = 64 << 20, key: str = "doc_id",
             break
         left = left.join(large.select("prefix"), prefix == F.col("prefix")).select("hash", "n_bytes")
         depth += 1
-    return _assign(rows, settled, key)
+    return settled.select("prefix", "depth")
 
 
-def _assign(rows: DataFrame, settled: DataFrame, key: str) -> DataFrame:
-    """Look up each row's shard in the directory, once for each depth that occurs."""
-    depths = sorted(r[0] for r in settled.select("depth").distinct().collect())
+def _assign(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """``row, shard``: each row's shard, looked up once for each depth that occurs."""
+    depths = sorted(r[0] for r in directory.select("depth").distinct().collect())
     tried = rows.withColumn("depth", F.explode(F.array(*[F.lit(d) for d in depths]))) if depths else rows.withColumn("depth", F.lit(0))
     tried = tried.withColumn("prefix", F.expr(f"shiftright(hash, {BITS} - depth)"))
     name = F.when(F.col("depth") > 0, F.expr("lpad(bin(prefix), depth, '0')")).otherwise("")
-    return tried.join(settled, ["depth", "prefix"]).select(key, name.alias("shard"), "depth", "n_bytes", "shard_bytes")
+    # one small row for each shard, so the texts need not be shuffled to find theirs
+    return tried.join(F.broadcast(directory), ["depth", "prefix"]).select("row", name.alias("shard"))
