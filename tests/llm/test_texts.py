@@ -203,6 +203,14 @@ def test_lines_match_brute_force(spark, monkeypatch, common):
     assert len(odd) == len(ODD) and sum(r["text"] == "same text" for r in odd) == 1
 
 
+def test_very_long_lines_are_compared_too(spark):
+    line = "".join(random.Random(9).choices("abcdé 😀", k=150_000))
+    near = [line[:70_000] + "x" + line[70_001:], line[:149_999], "x" + line]
+    other = "xy" + line[2:]
+    docs = spark.createDataFrame(list(enumerate([line, *near, other[:90_000] + "zz" + other[90_002:]])), SCHEMA)
+    assert [r["n_removed"] for r in lines.remove_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 1, 1, 1, 0]
+
+
 def test_shards_keep_within_their_limit(spark):
     docs = spark.createDataFrame([(1 if i % 3 == 0 else i, "x" * (i % 50)) for i in range(900)] + [(5000, "y" * 900), (None, None)], SCHEMA)
     rows = sharding.shard_documents(docs, limit=500).toPandas()

@@ -3,8 +3,9 @@
 Lines one edit apart become equal when the edited place is cut out of both.
 Cutting out every single character of every line would cost far too much, so
 lines first meet with a whole window cut out: a few keys for each line.  Only
-lines that share such a key with a different line go on, with smaller windows
-and at last with each single character of the window cut out in turn.  All of this runs in Spark's own functions.
+lines that share such a key with a different line go on, with ever smaller
+windows until all are short, and at last with each single character of the
+window cut out in turn.  All of this runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ from usagelab.session import reliable_checkpoint
 
 #: A filter of 16 million bits, held as rows of 64 bits; small enough to broadcast.
 FILTER_ROWS = 1 << 18
-#: Shorter and longer lines count as repeated only if they are equal.
+#: Shorter lines count as repeated only if they are equal.
 NEAR_CHARS = 16
-MOST_NEAR_CHARS = 100_000
 #: So many of the most common lines are looked up without a shuffle; any other line has less than a thousandth of all rows.
 COMMON_LINES = 1000
 
@@ -62,20 +62,23 @@ def bit_rows(keys: DataFrame) -> DataFrame:
 
 def near_lines(lines: DataFrame) -> DataFrame:
     """``place``: the first places of lines that are one edit away from an earlier line."""
-    usable = lines.where(F.char_length("line").between(NEAR_CHARS, MOST_NEAR_CHARS))
+    usable = lines.where(F.char_length("line") >= NEAR_CHARS)
     windows = cut_windows(usable.select("hash", "place", F.lit(0).alias("key"), F.col("line").alias("text")))
     # texts are read again rather than shuffled: the filter leaves few of them
     hits = (windows.withColumn("word", F.pmod(F.shiftright("key", 6), F.lit(FILTER_ROWS))).join(F.broadcast(bit_rows(shared_keys(windows))), "word")
             .where("shiftright(bits, int(key & 63)) & 1 = 1"))
     inner = reliable_checkpoint(inner_texts(hits))
-    for _ in range(2):  # smaller windows within those that lines share; texts at the limit may have a partner on either side
+    short = inner.where(F.char_length("text") <= NEAR_CHARS)
+    while not inner.where(F.char_length("text") > NEAR_CHARS).isEmpty():  # each round at least halves the longest
+        # smaller windows within those that lines share; texts at the limit may have a partner on either side
         windows = cut_windows(inner.where(F.char_length("text") >= NEAR_CHARS))
-        inner = reliable_checkpoint(inner_texts(windows.join(shared_keys(windows), "key")).unionByName(inner.where(F.char_length("text") <= NEAR_CHARS)))
+        inner = reliable_checkpoint(inner_texts(windows.join(shared_keys(windows), "key")))
+        short = short.unionByName(inner.where(F.char_length("text") <= NEAR_CHARS))
     # one character cut out, or the place where the other line has one more
     variants = F.expr("""concat(
         transform(sequence(1, char_length(text)), i -> xxhash64(key, i, substring(text, 1, i - 1), substring(text, i + 1))),
         transform(sequence(1, char_length(text) + 1), i -> xxhash64(key, i, substring(text, 1, i - 1), substring(text, i))))""")
-    cut = inner.where("text <> ''").select("place", "text", F.explode(variants).alias("variant"))
+    cut = short.where("text <> ''").select("place", "text", F.explode(variants).alias("variant"))
     first = cut.groupBy("variant").agg(F.min(F.struct("place", "text")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
     return (cut.join(first, "variant").where("place > first.place")
             .where(F.levenshtein(F.col("text"), F.col("first.text"), 1) >= 0).select("place").distinct())
@@ -97,8 +100,8 @@ def equal_lines(lines: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` cut to its new lines, and ``n_lines`` and ``n_removed`` added; all rows stay.
 
-    A line goes if an earlier line equals it, or if both have NEAR_CHARS to
-    MOST_NEAR_CHARS characters and the earlier one is a single inserted, deleted or
+    A line goes if an earlier line equals it, or if both have at least
+    NEAR_CHARS characters and the earlier one is a single inserted, deleted or
     replaced character away.  Earlier means in a document of smaller
     ``doc_id``, or before in the same one; it does not matter whether the
     earlier line stays itself.  Blank lines always stay.  A null text stays
