@@ -39,6 +39,17 @@ def test_search_matches_brute_force(spark, search):
     assert search(vectors.limit(0), vectors, 5).count() == 0
 
 
+@pytest.mark.parametrize("search", [nearest_by_cosine, largest_inner_products])
+def test_a_row_repeated_over_partitions_counts_once(spark, search):
+    rows = [(i, [1.0, i / 10], "") for i in range(8)]
+    vectors = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    for _ in range(6):
+        vectors = vectors.union(spark.createDataFrame([rows[1], rows[7]], SCHEMA).coalesce(1))
+    found = search(vectors.where("vec_id = 0").limit(1), vectors, 5)
+    wanted = search(spark.createDataFrame(rows[:1], SCHEMA), spark.createDataFrame(rows, SCHEMA).coalesce(1), 5)
+    assert found.count() == 5 and sorted(found.collect()) == sorted(wanted.collect())
+
+
 def test_few_candidates_are_all_returned(spark):
     vectors = spark.createDataFrame([(1, [1.0, 0.0], ""), (2, [0.0, 1.0], ""), (3, [1e200, 1e200], "")], SCHEMA)
     assert nearest_by_cosine(vectors, vectors, 5).count() == 6

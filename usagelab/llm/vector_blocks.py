@@ -67,7 +67,7 @@ def pack_blocks(df: DataFrame, vec_id: str, vector: str, prepare: Callable[[np.n
 
 
 class Best:
-    """The k best (score, id) of one query; equal scores prefer the smaller id."""
+    """The k best (score, id) of one query; equal scores prefer the smaller id, and a repeated pair counts once."""
 
     def __init__(self, k: int):
         self.k, self.heap = k, []
@@ -80,8 +80,9 @@ class Best:
     def add(self, scores: list, ids: list[int]) -> None:
         for item in zip(scores, (-i for i in ids)):
             if len(self.heap) < self.k:
-                heappush(self.heap, item)
-            elif item > self.heap[0]:
+                if item not in self.heap:
+                    heappush(self.heap, item)
+            elif item > self.heap[0] and item not in self.heap:
                 heappushpop(self.heap, item)
 
 
