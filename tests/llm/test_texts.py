@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import zlib
 
 import numpy as np
 import pytest
+import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from usagelab.llm import bpe, language, lines, packing, repeats, sharding, simhash, toxicity
+from usagelab.llm import bpe, language, lines, packing, repeats, sharding, simhash, toxicity, word_matrix
 from usagelab.llm.queries import tokenizer_file
 
 SCHEMA = "doc_id long, text string"
@@ -69,6 +71,23 @@ def test_bpe_matches_the_library_and_decodes(spark):
         assert row["decoded"] == (row["text"] or "")
 
 
+def test_rank_bpe_matches_the_library_and_decodes(spark):
+    spec, rng = tokenizer_file("byte_bpe_50k.tiktoken"), random.Random(11)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, spec.splitlines())}
+    library = tiktoken.Encoding("words", pat_str=bpe.PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    texts = ["".join(rng.choices("etaoin's  \t\n.1é語", k=rng.randint(1, 300))) for _ in range(300)]
+    texts += ["".join(rng.choices("etaoinshr", k=n)) for n in (127, 128, 129, 4000)] + [" " * 300 + "x", " the", "\u00a0 \u00a0x", "\0\0 a\0"]
+    docs = odd_docs(spark).union(spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], odd_docs(spark).schema))
+    rows = word_matrix.decode_by_rank(word_matrix.encode_by_rank(docs, spec), spec).collect()
+    assert len(rows) == len(ODD) + len(texts)
+    for row in rows:
+        assert row["ids"] == library.encode_ordinary(row["text"] or "")
+        assert bytes(row["decoded"]) == (row["text"] or "").encode()
+    assert word_matrix.encode_by_rank(docs.limit(0), spec).count() == 0
+    lists = spark.createDataFrame([([64, None, -1, 10**9, 65],), (None,), ([],)], "ids array<int>")
+    assert [bytes(r["decoded"]) for r in word_matrix.decode_by_rank(lists, spec).collect()] == [b"ab", b"", b""]
+
+
 def test_lexicon_finds_exactly_its_words():
     words = {w.encode(): w.encode() for w in {"a", "ab", "abs", "tabs", "tab", "stab", "é", "stabs"}}
     lexicon = bpe.Lexicon(bpe.Lexicon.compile({w: np.frombuffer(w.ljust(8), np.int32).tobytes() for w in words}))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelab.llm import bpe, inner_product, language, lines, nearest, packing, repeats, sharding, simhash, toxicity
+from usagelab.llm import bpe, filter_audit, inner_product, language, lines, nearest, packing, repeats, sharding, simhash, toxicity, word_matrix
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -56,6 +56,24 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_rank_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document by a rank file, decode the ids again, and return digests of both."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = word_matrix.encode_by_rank(table(spark, sf_dir, "documents").select("doc_id", "text"), ranks)
+    coded = word_matrix.decode_by_rank(encoded.drop("text"), ranks)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters remove from each language in every order, and how many good and toxic documents go."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", F.col("lang").alias("part"), "text")
+    labels = table(spark, sf_dir, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    return filter_audit.audit_filters(filter_audit.failed_filters(docs).join(labels, "doc_id", "left"), ["good", "toxic"])
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document cut into pieces of sequences of 4096 tokens, with a checksum of each piece."""
     pieces = packing.pack_documents(table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
