@@ -25,13 +25,14 @@ def with_app_code(usage: DataFrame, app_col: str = "appId", out_col: str = "app_
 
 def pair_means(usage: DataFrame, user_col: str = "uId", item_col: str = "app_code",
                duration_col: str = "duration", times_col: str = "times") -> DataFrame:
-    """Per (user, item): mean duration, mean launches and the ratio of the two means.
+    """Per (user, item): mean duration, mean launches, the ratio of the two means, and the number of rows.
 
     Nulls are ignored by the means; repeated rows count every time.
     """
     return (usage.groupBy(user_col, item_col)
             .agg(F.avg(duration_col).alias("mean_duration"),
-                 F.avg(times_col).alias("mean_times"))
+                 F.avg(times_col).alias("mean_times"),
+                 F.count(F.lit(1)).alias("rows"))
             .withColumn("ratio", ratio("mean_duration", "mean_times")))
 
 

@@ -142,8 +142,13 @@ def save_ordinal(state: OrdinalState, path: str) -> None:
 
 def load_ordinal(spark: SparkSession, path: str) -> OrdinalState:
     meta = load_manifest(spark, os.path.join(path, "manifest"))
-    return OrdinalState(load_table(spark, os.path.join(path, "dictionary")),
-                        {k: int(v) for k, v in meta["sizes"].items()}, meta["slots"])
+    return stored_ordinal(load_table(spark, os.path.join(path, "dictionary")), meta["sizes"], meta["slots"])
+
+
+def stored_ordinal(dictionary: DataFrame, sizes: dict[str, int], slots: dict[str, str]) -> OrdinalState:
+    """Dictionaries that were fitted earlier; small ones are kept on the driver, as after fitting."""
+    local = dictionary.toArrow() if sum(sizes.values()) <= LOCAL_DICTIONARY_MAX_ROWS else None
+    return OrdinalState(dictionary, sizes, slots, local)
 
 
 # --------------------------------------------------------------------------- frequency

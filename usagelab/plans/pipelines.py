@@ -19,15 +19,16 @@ from usagelab.operators import aggregates as agg
 from usagelab.operators import catalogue as cat
 from usagelab.operators import encoders as enc
 from usagelab.operators import training as tr
+from usagelab.operators.feature_set import FeatureSet
 from usagelab.operators.roles import CATEGORICAL, NUMERICAL, FeatureRoles
-from usagelab.operators.sequences import encode_usage_codes, event_sequences
+from usagelab.operators.sequences import EVENT_CODE_COLUMNS, event_sequences
 from usagelab.operators.splits import holdout_split, split_and_shard
-from usagelab.plans.profile import CROSS_PAIRS, cross_features, labelled_and_test
-from usagelab.plans.splits import write_split_layout
+from usagelab.plans.profile import CROSS_PAIRS, apply_crosses, fit_crosses, labelled_and_test
 from usagelab.plans.usage import GROUP_STAT_MEASURES
 from usagelab.session import reliable_checkpoint
-from usagelab.sources.state import fresh_dir, save_manifest
-from usagelab.sources.tables import (BEHAVIOUR_COUNTERS, PROFILE_COLUMNS, read_table,
+from usagelab.sources.state import fresh_dir, load_manifest, save_manifest, work_dir
+from usagelab.sources.stored import bundle_record, input_files, input_mark, latest_version, write_bundle
+from usagelab.sources.tables import (BEHAVIOUR_COUNTERS, PROFILE_COLUMNS, read_table, table_path,
                                      write_csv)
 
 USAGE_CODE_SOURCES = ["max_duration", "min_duration", "mean_duration", "max_times", "min_times",
@@ -40,17 +41,25 @@ NUMERIC_COPIES = {f"{s}_{m}_numerical": f"{s}_{src}" for s in ("max", "min", "me
 USAGE_LISTS = ["usage_appId_list", "usage_duration_list", "usage_times_list",
                "usage_appId_duration_list", "usage_appId_times_list", "usage_appId_mean_dura_list",
                "usage_appId_full_list", "usage_duration_full_list", "usage_time_full_list"]
+RANKED_LISTS = {"usage_appId_duration_list": "mean_duration", "usage_appId_times_list": "mean_times",
+                "usage_appId_mean_dura_list": "ratio"}
 PROFILE_LISTS = ["appId_list_encoded", "all_activedApp_cate_list"]
 METADATA_FILE = "_metadata.json"
-FLOAT_DECIMALS = 6  # means are rounded before they are encoded as categories
+FEATURE_SET = "feature_set"
+NUMERIC_FEATURES = GROUP_STAT_COLUMNS + list(NUMERIC_COPIES)
+#: Means are rounded before they are encoded as categories.
+FLOAT_DECIMALS, ROUNDED = 6, USAGE_CODE_SOURCES[:6]
 
 
 # --------------------------------------------------------------------------- usage
 
-def usage_features_from(usage: DataFrame) -> DataFrame:
-    """Usage log -> one row per user: 9 lists, 12 codes, 15 statistics, 6 numeric copies."""
+def usage_parts(usage: DataFrame, state: FeatureSet) -> tuple[DataFrame, DataFrame]:
+    """Per user of the usage log: codes and numbers, and apart from them the long lists.
+
+    Only the small columns are stored and encoded; nothing moves the lists before they are wanted.
+    """
     coded_usage = agg.with_app_code(usage)
-    pairs = agg.pair_means(coded_usage)
+    pairs = reliable_checkpoint(agg.pair_means(coded_usage))
     aggs = agg.summary_aggs({"duration": "mean_duration", "times": "mean_times"},
                             count_alias="usage_len")
     finals = []
@@ -59,33 +68,29 @@ def usage_features_from(usage: DataFrame) -> DataFrame:
         aggs += a
         finals += f
     aggs += agg.arg_extrema_aggs("app_code", {"duration": "mean_duration", "times": "mean_times"})
-    aggs.append(agg.aligned_lists_agg("app_code", ["mean_duration", "mean_times"]).alias("_al"))
-    for name, col in (("usage_appId_duration_list", "mean_duration"),
-                      ("usage_appId_times_list", "mean_times"),
-                      ("usage_appId_mean_dura_list", "ratio")):
-        aggs.append(agg.ranked_list_agg("app_code", col, None).alias(name))
-    summary_cols = ["max_duration", "min_duration", "mean_duration", "max_times", "min_times",
-                    "mean_times", "usage_len", "max_duration_app", "min_duration_app",
-                    "max_times_app", "min_times_app"]
-    per_user = pairs.groupBy("uId").agg(*aggs).select(
-        "uId", *summary_cols, *finals,
-        F.transform("_al", lambda s: s["app_code"]).alias("usage_appId_list"),
+    aggs.append(F.sum("rows").alias("usage_len_full"))
+    copies = [F.col(source).alias(name) for name, source in NUMERIC_COPIES.items()]
+    summary = [F.round(c, FLOAT_DECIMALS).alias(c) if c in ROUNDED else F.col(c) for c in USAGE_CODE_SOURCES]
+    numbers = reliable_checkpoint(pairs.groupBy("uId").agg(*aggs).select("uId", *summary, *finals, *copies))
+    codes = state.part("usage_codes", lambda: enc.fit_ordinal(numbers, USAGE_CODE_SOURCES))
+    coded = enc.apply_ordinal(numbers, codes, USAGE_CODE_SOURCES, suffix="_code").select(
+        "uId", *[f"{c}_code" for c in USAGE_CODE_SOURCES], *GROUP_STAT_COLUMNS, *NUMERIC_COPIES)
+
+    ranked = [agg.ranked_list_agg("app_code", col, None).alias(name) for name, col in RANKED_LISTS.items()]
+    lists = pairs.groupBy("uId").agg(agg.aligned_lists_agg("app_code", ["mean_duration", "mean_times"]).alias("_al"), *ranked)
+    lists = lists.select(
+        "uId", F.transform("_al", lambda s: s["app_code"]).alias("usage_appId_list"),
         F.transform("_al", lambda s: s["mean_duration"].cast("long")).alias("usage_duration_list"),
-        F.transform("_al", lambda s: s["mean_times"].cast("long")).alias("usage_times_list"),
-        "usage_appId_duration_list", "usage_appId_times_list", "usage_appId_mean_dura_list")
-    events = event_sequences(encode_usage_codes(usage)).withColumnRenamed("usage_len",
-                                                                          "usage_len_full")
-    joined = per_user.join(events, "uId")
-    copied = joined.withColumns({k: F.col(v) for k, v in NUMERIC_COPIES.items()})
-    rounded = reliable_checkpoint(copied.withColumns({c: F.round(c, FLOAT_DECIMALS) for c in
-                                                      ("max_duration", "min_duration",
-                                                       "mean_duration", "max_times", "min_times",
-                                                       "mean_times")}))
-    state = enc.fit_ordinal(rounded, USAGE_CODE_SOURCES)
-    coded = enc.apply_ordinal(rounded, state, USAGE_CODE_SOURCES, suffix="_code")
-    return coded.select(
-        "uId", *USAGE_LISTS, *[f"{c}_code" for c in USAGE_CODE_SOURCES], *GROUP_STAT_COLUMNS,
-        *NUMERIC_COPIES)
+        F.transform("_al", lambda s: s["mean_times"].cast("long")).alias("usage_times_list"), *RANKED_LISTS)
+    event_codes = state.part("event_codes", lambda: enc.fit_ordinal(coded_usage, EVENT_CODE_COLUMNS))
+    events = event_sequences(enc.apply_ordinal(coded_usage, event_codes, EVENT_CODE_COLUMNS, suffix="_c"))
+    return coded, lists.join(events, "uId").select("uId", *USAGE_LISTS)
+
+
+def usage_features_from(usage: DataFrame, state: FeatureSet | None = None) -> DataFrame:
+    """Usage log -> one row per user: 9 lists, 12 codes, 15 statistics, 6 numeric copies."""
+    coded, lists = usage_parts(usage, state or FeatureSet())
+    return coded.join(lists, "uId").select("uId", *USAGE_LISTS, *coded.columns[1:])
 
 
 def usage_features(spark: SparkSession, root: str) -> DataFrame:
@@ -98,78 +103,97 @@ def usage_features(spark: SparkSession, root: str) -> DataFrame:
 PROFILE_CODE_COLUMNS = PROFILE_COLUMNS + BEHAVIOUR_COUNTERS
 CROSS_NAMES = [n for n, _, _ in CROSS_PAIRS]
 LENGTH_COLUMNS = ["appId_list_len", "all_activedApp_cate_list_len"]
+FEATURE_TABLES = ["user_basic_info", "user_behavior_info", "user_app_actived", "user_app_usage", "app_info"]
+
+
+def with_lists(df: DataFrame, lists: DataFrame) -> DataFrame:
+    """``df`` with the list columns of ``lists``; a user without one gets ``[0]``."""
+    names = [c for c in lists.columns if c != "uId"]
+    return df.join(lists, "uId", "left").withColumns({c: F.coalesce(c, F.array(F.lit(0).cast("long"))) for c in names})
+
+
+def profile_parts(users: DataFrame, tables: dict[str, DataFrame], state: FeatureSet) -> tuple[DataFrame, DataFrame]:
+    """Per user of ``users``: codes of profile, counters and crosses, and apart from them the app lists."""
+    installed, catalogue = tables["user_app_actived"], tables["app_info"]
+    apps = state.part("apps", lambda: reliable_checkpoint(cat.app_vocabulary(installed, catalogue)))
+    categories = state.part("app_categories", lambda: reliable_checkpoint(cat.app_category_lists(catalogue)))
+    lists = reliable_checkpoint(cat.installed_list_features(installed, apps, categories))
+    enriched = users.join(tables["user_basic_info"], "uId", "left").join(tables["user_behavior_info"], "uId", "left")
+    crossed = apply_crosses(enriched, state.part("crosses", lambda: fit_crosses(enriched)))
+    counted = crossed.join(lists.select("uId", *LENGTH_COLUMNS), "uId", "left").fillna(1, LENGTH_COLUMNS)
+    counted = reliable_checkpoint(counted)
+    to_code = PROFILE_CODE_COLUMNS + LENGTH_COLUMNS
+    codes = state.part("profile_codes", lambda: enc.fit_ordinal(counted, to_code))
+    coded = enc.apply_ordinal(counted, codes, to_code, replace=True)
+    return coded.select("uId", "data_flag", "age_group", *to_code, *CROSS_NAMES), lists.select("uId", *PROFILE_LISTS)
+
+
+def feature_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, name) for name in FEATURE_TABLES}
 
 
 def profile_features(spark: SparkSession, root: str) -> DataFrame:
     """Labelled and test users with encoded profile, counters, crosses and app lists."""
-    users = labelled_and_test(spark, root)
-    basic = read_table(spark, root, "user_basic_info")
-    beh = read_table(spark, root, "user_behavior_info")
-    act = read_table(spark, root, "user_app_actived")
-    app_info = read_table(spark, root, "app_info")
-    enriched = users.join(basic, "uId", "left").join(beh, "uId", "left")
-    crossed = cross_features(enriched)
-    vocab = cat.app_vocabulary(act, app_info)
-    lists = cat.installed_list_features(act, vocab, cat.app_category_lists(app_info))
-    with_lists = crossed.join(lists, "uId", "left")
-    filled = with_lists.withColumns({
-        "appId_list_encoded": F.coalesce("appId_list_encoded", F.array(F.lit(0).cast("long"))),
-        "all_activedApp_cate_list": F.coalesce("all_activedApp_cate_list",
-                                               F.array(F.lit(0).cast("long"))),
-        "appId_list_len": F.coalesce("appId_list_len", F.lit(1)),
-        "all_activedApp_cate_list_len": F.coalesce("all_activedApp_cate_list_len", F.lit(1))})
-    to_code = PROFILE_CODE_COLUMNS + LENGTH_COLUMNS
-    filled = reliable_checkpoint(filled)
-    state = enc.fit_ordinal(filled, to_code)
-    coded = enc.apply_ordinal(filled, state, to_code, replace=True)
-    return coded.select("uId", "data_flag", "age_group", *to_code, *CROSS_NAMES, *PROFILE_LISTS)
+    return with_lists(*profile_parts(labelled_and_test(spark, root), feature_tables(spark, root), FeatureSet()))
 
 
 # --------------------------------------------------------------------------- dataset
 
+def encoded_users(users: DataFrame, tables: dict[str, DataFrame], state: FeatureSet) -> DataFrame:
+    """One filled and scaled feature row per user of ``users`` (``uId, data_flag, age_group``).
+
+    What ``state`` lacks is learned from ``tables``; what it holds is applied as it is.
+    """
+    profile, installed = profile_parts(users, tables, state)
+    usage, lists = usage_parts(tables["user_app_usage"], state)
+    joined = profile.join(usage, "uId", "left").fillna(0, [f"{c}_code" for c in USAGE_CODE_SOURCES])
+    scales = state.part("scales", lambda: reliable_checkpoint(enc.fit_scaler(joined, NUMERIC_FEATURES)))
+    scaled = enc.apply_standardize(joined, scales, NUMERIC_FEATURES).withColumns({
+        **{c: F.col(c).cast("float") for c in NUMERIC_FEATURES},
+        "label": F.coalesce(F.col("age_group"), F.lit(-1)).cast("float")})
+    return with_lists(with_lists(scaled, installed), lists)
+
+
 def training_dataset_from(spark: SparkSession, root: str, out: str | None = None,
                           seed: int = 0) -> tuple[DataFrame, str]:
     """Profile joined to usage features, filled, scaled, split and exported.
 
-    Returns the exported dataset (read back) and its folder.
+    Returns the exported dataset (read back) and its folder, which also holds
+    the fitted feature set and the columns' roles.
     """
-    prof = profile_features(spark, root)
-    usage = usage_features(spark, root)
-    joined = prof.join(usage, "uId", "left")
-    code_cols = [f"{c}_code" for c in USAGE_CODE_SOURCES]
-    numeric = GROUP_STAT_COLUMNS + list(NUMERIC_COPIES)
-    filled = joined.withColumns({
-        **{c: F.coalesce(F.col(c), F.array(F.lit(0).cast("long"))) for c in USAGE_LISTS},
-        **{c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in code_cols},
-        "label": F.coalesce(F.col("age_group"), F.lit(-1)).cast("float")})
-    filled = reliable_checkpoint(filled)
-    scaler = enc.fit_scaler(filled, numeric)
-    scaled = enc.apply_standardize(filled, scaler, numeric) \
-        .withColumns({c: F.col(c).cast("float") for c in numeric})
-    assigned = split_and_shard(
-        scaled.where(F.col("data_flag") == 1), scaled.where(F.col("data_flag") == 0),
-        "uId", seed)
-    out = out or fresh_dir(spark, "training_dataset")
-    counts = write_split_layout(assigned, os.path.join(out, "data"))
-    shapes = shape_facts(assigned)
-    roles = (FeatureRoles().add_all(PROFILE_CODE_COLUMNS + LENGTH_COLUMNS + CROSS_NAMES + code_cols, CATEGORICAL)
-             .add_all(numeric, NUMERICAL))
+    state, out = FeatureSet(), out or fresh_dir(spark, "training_dataset")
+    features = encoded_users(labelled_and_test(spark, root), feature_tables(spark, root), state)
+    # only ids are ranked and dealt out; the feature rows are written once
+    places = split_and_shard(read_table(spark, root, "age_train").select("uId"), read_table(spark, root, "age_test"), "uId", seed)
+    features.join(places, "uId").write.partitionBy("split", "shard").parquet(os.path.join(out, "data"))
+    state.save(spark, os.path.join(out, FEATURE_SET))
+    written = read_training_dataset(spark, out)
+    roles = (FeatureRoles().add_all(PROFILE_CODE_COLUMNS + LENGTH_COLUMNS + CROSS_NAMES + [f"{c}_code" for c in USAGE_CODE_SOURCES], CATEGORICAL)
+             .add_all(NUMERIC_FEATURES, NUMERICAL))
     saved_roles = {CATEGORICAL: roles.of(CATEGORICAL), NUMERICAL: roles.of(NUMERICAL), "lists": PROFILE_LISTS + USAGE_LISTS}
-    save_manifest(spark, {"rows": counts, "shapes": shapes, "seed": seed, "roles": saved_roles},
+    counts = {r["split"]: r["count"] for r in places.groupBy("split").count().collect()}
+    save_manifest(spark, {"rows": counts, "shapes": shape_facts(written), "seed": seed, "roles": saved_roles},
                   os.path.join(out, METADATA_FILE))
-    return read_training_dataset(spark, out), out
+    return written, out
 
 
 def read_training_dataset(spark: SparkSession, out: str) -> DataFrame:
     """The dataset stored in ``out`` with each user's split and shard."""
-    stored = spark.read.option("basePath", os.path.join(out, "data", "train")) \
-        .parquet(os.path.join(out, "data", "train"))
-    rest = [spark.read.parquet(os.path.join(out, "data", s)).withColumn("shard", F.lit(0))
-            .withColumn("split", F.lit(s)) for s in ("val", "test")]
-    full = stored.withColumn("split", F.lit("train"))
-    for r in rest:
-        full = full.unionByName(r)
-    return full
+    return spark.read.parquet(os.path.join(out, "data"))
+
+
+def stored_training_dataset(spark: SparkSession, root: str) -> str:
+    """The folder of the training dataset of ``root``: the one stored for the very same files, or else a new one."""
+    path = work_dir(spark, f"datasets-{input_mark(root)}")
+    files = input_files(spark, *[table_path(root, t) for t in ["age_train", "age_test", *FEATURE_TABLES]])
+    version = latest_version(spark, path)
+    if version:
+        known = spark.read.parquet(f"{version}/files")
+        if known.subtract(files).isEmpty() and files.subtract(known).isEmpty():
+            return bundle_record(spark, version)["folder"]
+    folder = training_dataset_from(spark, root)[1]
+    write_bundle(spark, {"files": files}, {"folder": folder}, path)
+    return folder
 
 
 def shape_facts(df: DataFrame) -> dict[str, int]:
@@ -187,26 +211,36 @@ def training_dataset(spark: SparkSession, root: str) -> DataFrame:
     return training_dataset_from(spark, root)[0]
 
 
-def feature_role_select(spark: SparkSession, root: str) -> DataFrame:
-    """Profile codes, scaled counters and usage summaries tagged by role, categoricals first."""
-    basic = read_table(spark, root, "user_basic_info")
-    beh = read_table(spark, root, "user_behavior_info")
-    summary = agg.entity_summary(agg.pair_means(agg.with_app_code(
-        read_table(spark, root, "user_app_usage"))))
-    cats = ["gender", "city", "prodName", "color", "ct", "carrier", "os"]
-    state = enc.fit_ordinal(basic, cats)
-    coded = enc.apply_ordinal(basic, state, cats, replace=True)
-    scaled = enc.standardize(beh, BEHAVIOUR_COUNTERS)
-    table = coded.join(scaled, "uId", "full_outer").join(summary, "uId", "left")
-    roles = (FeatureRoles().add_all(cats, CATEGORICAL)
-             .add_all(["ramCapacity", "ramLeftRation", "romCapacity", "romLeftRation", "fontSize"],
-                      NUMERICAL)
-             .add_all(BEHAVIOUR_COUNTERS, NUMERICAL)
-             .add_all(["max_duration", "min_duration", "mean_duration", "max_times", "min_times",
-                       "mean_times", "app_count"], NUMERICAL)
-             .add("city", CATEGORICAL)
-             .remove("romLeftRation"))
-    return roles.select(table, keep=["uId"])
+def encode_users(spark: SparkSession, users: DataFrame, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Feature rows of ``users`` as in the training dataset in ``folder``, encoded with what that one has learned.
+
+    ``tables`` may hold any users.  Only the rows of ``users`` are read on, and nothing is fitted: a value the
+    dataset has never seen gets the code of unknown values, and numbers keep the dataset's scale.
+    """
+    wanted = users.select("uId").distinct()
+    own = {n: t.join(wanted, "uId", "left_semi") if "uId" in t.columns else t for n, t in tables.items()}
+    rows = wanted.select("uId", F.lit(None).cast("int").alias("data_flag"), F.lit(None).cast("int").alias("age_group"))
+    return encoded_users(rows, own, FeatureSet.load(spark, os.path.join(folder, FEATURE_SET))).drop("data_flag", "age_group", "label")
+
+
+def new_user_features(spark: SparkSession, root: str) -> DataFrame:
+    """Users who are neither labelled nor test users, encoded with the stored feature set of the training dataset."""
+    tables, known = feature_tables(spark, root), labelled_and_test(spark, root)
+    seen = tables["user_basic_info"].select("uId")
+    for name in ("user_behavior_info", "user_app_actived", "user_app_usage"):
+        seen = seen.union(tables[name].select("uId"))
+    return encode_users(spark, seen.join(known, "uId", "left_anti"), tables, stored_training_dataset(spark, root))
+
+
+def feature_role_select(spark: SparkSession, root: str, excluded: tuple[str, ...] = ("romLeftRation",)) -> DataFrame:
+    """The stored training dataset's columns tagged by their saved roles, categoricals first, without ``excluded`` ones."""
+    folder = stored_training_dataset(spark, root)
+    saved, roles = load_manifest(spark, os.path.join(folder, METADATA_FILE))["roles"], FeatureRoles()
+    for role in (CATEGORICAL, NUMERICAL):
+        roles.add_all(saved[role], role)
+    for column in excluded:
+        roles.remove(column)
+    return roles.select(read_training_dataset(spark, folder), keep=["uId"])
 
 
 # --------------------------------------------------------------------------- end to end

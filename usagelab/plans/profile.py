@@ -398,33 +398,40 @@ def _cross_sql() -> str:
 PROFILE_CROSS_SQL = _cross_sql()
 
 
-def cross_features(df: DataFrame, pairs=CROSS_PAIRS) -> DataFrame:
-    """Code each pair of columns as one category: dense rank of (first, second) as text,
-    nulls first; a null part is a value of its own, so different pairs never merge."""
+def fit_crosses(df: DataFrame, pairs=CROSS_PAIRS) -> enc.OrdinalState:
+    """Dense rank of each pair (first, second) as text, nulls first; a null part is a value
+    of its own, so different pairs never merge."""
     cells = [F.struct(F.lit(n).alias("column"), F.col(a).cast("string").alias("x"),
                       F.col(b).cast("string").alias("y")) for n, a, b in pairs]
     long = df.select(F.inline(F.array(*cells)))
-    ranked, sizes = dense_rank_with_sizes(long, ["x", "y"], ["column"], out_col="code")
-    local = None
-    if sum(sizes.values()) <= enc.LOCAL_DICTIONARY_MAX_ROWS:
-        local = ranked.select("column", "x", "y", F.col("code").cast("long")).toArrow()
+    ranked, totals = dense_rank_with_sizes(long, ["x", "y"], ["column"], out_col="code")
+    sizes = {name: totals.get((name,), 0) for name, _, _ in pairs}
+    return enc.stored_ordinal(ranked.select("column", "x", "y", F.col("code").cast("long")), sizes, {})
+
+
+def apply_crosses(df: DataFrame, state: enc.OrdinalState, pairs=CROSS_PAIRS) -> DataFrame:
+    """Add the code of each pair; pairs unseen in fitting share the code after the last."""
     out = df
     for n, a, b in pairs:
-        if local is not None:
-            part = local.filter(pc.equal(local["column"], n))
+        if state.local is not None:
+            part = state.local.filter(pc.equal(state.local["column"], n))
             lookup = F.broadcast(df.sparkSession.createDataFrame(
-                pa.table({"_x": part["x"], "_y": part["y"], n: part["code"]})))
+                pa.table({"_x": part["x"], "_y": part["y"], "_code": part["code"]})))
         else:
-            lookup = ranked.where(F.col("column") == n).select(
-                F.col("x").alias("_x"), F.col("y").alias("_y"), F.col("code").alias(n))
-            if sizes.get((n,), 0) <= enc.BROADCAST_MAX_ROWS:
-                lookup = F.broadcast(lookup)
+            lookup = state.dictionary.where(F.col("column") == n).select(
+                F.col("x").alias("_x"), F.col("y").alias("_y"), F.col("code").alias("_code"))
         cond = (F.col(a).cast("string").eqNullSafe(F.col("_x"))
                 & F.col(b).cast("string").eqNullSafe(F.col("_y")))
-        out = out.join(lookup, cond, "left").drop("_x", "_y")
+        code = F.coalesce("_code", F.lit(state.sizes[n] + 1).cast("long"))
+        out = out.join(lookup, cond, "left").withColumn(n, code).drop("_x", "_y", "_code")
     return out
 
 
+def cross_features(df: DataFrame, pairs=CROSS_PAIRS) -> DataFrame:
+    """Code each pair of columns as one category."""
+    return apply_crosses(df, fit_crosses(df, pairs), pairs)
+
+
 def profile_cross_features(spark: SparkSession, root: str) -> DataFrame:
     """Four crossed profile categories with unambiguous, null-keeping codes."""
     basic = read_table(spark, root, "user_basic_info")

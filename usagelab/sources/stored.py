@@ -15,6 +15,9 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from usagelab.sources.state import load_manifest, save_manifest
 
 
 def _fs(spark: SparkSession, path: str):
@@ -82,3 +85,26 @@ def stored_table(spark: SparkSession, path: str, compute: Callable[[], DataFrame
         if current is not None:
             return spark.read.parquet(current)
     return spark.read.parquet(write_version(compute(), path))
+
+
+def write_bundle(spark: SparkSession, tables: dict[str, DataFrame], record: dict, path: str) -> str:
+    """Write several tables and a small record as one new version and return its folder.
+
+    The record is its commit marker and is written last, so a version is
+    either whole or invisible.
+    """
+    target = f"{path.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{target}/{name}")
+    save_manifest(spark, record, f"{target}/_SUCCESS")
+    return target
+
+
+def bundle_record(spark: SparkSession, version: str) -> dict:
+    return load_manifest(spark, f"{version}/_SUCCESS")
+
+
+def input_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``path, length, modified`` of every data file under ``paths``; no file is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return found.select("path", "length", F.col("modificationTime").alias("modified"))
