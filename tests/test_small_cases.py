@@ -15,6 +15,7 @@ from usagelab.operators import metrics as M
 from usagelab.operators import vectors as V
 from usagelab.operators.ranking import dense_rank_values, positions, running_sums
 from usagelab.operators.sequences import encode_usage_codes, event_sequences
+from usagelab.plans.logs import validate_usage
 from usagelab.plans.usage import item_aligned_lists, ranked_lists
 
 USAGE_ROWS = [  # (order day, user, app, duration, times)
@@ -251,3 +252,42 @@ def test_category_presence_mask_matches_list_path(spark, odd_root, monkeypatch):
     listed = sorted((r.uId, tuple(r.presence))
                     for r in cat.installed_category_presence(act, lists, k).collect())
     assert masked == listed and all(len(p) == k for _, p in masked)
+
+
+def test_numbers_are_joined_in_decimal(spark):
+    df = spark.createDataFrame([([2.5e7, 1.25e-5, -3e10, 0.0, 12.5, None, 1e300],)], "x array<double>")
+    text, back = df.select(C.join_list("x"), C.parse_number_list(C.join_list(F.slice("x", 1, 5)))).first()
+    assert text.split("#")[:6] == ["25000000.0", "0.0000125", "-30000000000.0", "0.0", "12.5", ""] and "E" not in text
+    assert back == [25_000_000, 0, -30_000_000_000, 0, 12]
+
+
+def test_app_ids_end_after_their_digits(spark):
+    day = dt.date(2019, 3, 1)
+    rows = [(1, a, 1, 1, day) for a in ("a12", " a12 ", "a12\nb", "a", "b12", None)]
+    valid, bad = validate_usage(spark.createDataFrame(rows, "uId long, appId string, duration int, times int, use_date date"))
+    assert [r["app_code"] for r in valid.collect()] == [12, 12] and bad.count() == 4
+
+
+def test_classes_without_rows_have_a_line(spark):
+    rows = M.class_confusion(spark.createDataFrame([], "y int, p int"), "y", "p", 3).collect()
+    assert sorted(r["class"] for r in rows) == [1, 2, 3] and all(r["tp"] == r["fp"] == r["fn"] == r["tn"] == 0 for r in rows)
+
+
+def test_padding_is_masked(spark):
+    assert spark.createDataFrame([([5, 0, 7, 0],)], "s array<long>").select(C.padding_mask("s")).first()[0] == [0, 1, 0, 1]
+
+
+def test_vectors_differ_by_field_and_partner(spark):
+    rows = spark.createDataFrame([(1, 4, 4, 6), (2, 4, 9, 6)], "uId long, a int, b int, c int")
+    table = [(0, 4, [[0.0, 0.0], [1.0, 2.0], [3.0, 4.0]]), (1, 4, [[5.0, 6.0], [0.0, 0.0], [7.0, 8.0]]), (2, 6, [[1.0, 1.0], [2.0, 0.0], [0.0, 0.0]])]
+    vectors = spark.createDataFrame(table, "field int, code long, vecs array<array<double>>")
+    found = {r["uId"]: r["interaction"] for r in V.field_interaction(rows, ["a", "b", "c"], vectors).collect()}
+    assert found == {1: (5 + 12) + (3 + 4) + 14, 2: 3 + 4}  # user 2's code in b has no vectors
+
+
+def test_attention_with_a_large_query(spark):
+    looked = spark.createDataFrame([(1, [1.0]), (1, [-1.0])], "uId long, vec array<double>")
+    for weight in (1.0, 1000.0):
+        shares = [math.exp(weight * math.tanh(x) - weight) for x in (1, -1)]
+        wanted = math.tanh((shares[0] - shares[1]) / sum(shares))
+        assert V.attention_pool(looked, [weight]).first()["pooled"] == pytest.approx([wanted])

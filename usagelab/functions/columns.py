@@ -12,6 +12,8 @@ ColumnOrName = Column | str
 
 # Marker used in the installed-apps text for "unknown list": a backslash and N.
 UNKNOWN_LIST_MARKER = "\\N"
+#: At least one digit on both sides of the point, and as many behind it as a double can need.
+DECIMAL = "0.0" + "#" * 330
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -47,13 +49,14 @@ def parse_number_list(c: ColumnOrName, sep: str = "#") -> Column:
 
 
 def join_list(c: ColumnOrName, sep: str = "#") -> Column:
-    """Render a list as text joined by ``sep``; null elements become empty pieces."""
-    return F.array_join(F.transform(_col(c), lambda x: x.cast("string")), sep, "")
+    """Render a list as text joined by ``sep``; null elements become empty pieces.
 
-
-def list_length(c: ColumnOrName) -> Column:
-    """Number of elements; null for a null list."""
-    return F.size(_col(c))
+    Numbers are written out in decimal, never with an exponent.
+    """
+    def text(x: Column) -> Column:
+        plain = x.cast("string")
+        return F.when(plain.rlike(r"^-?[0-9.]+E-?[0-9]+$"), F.call_function("format_number", x.cast("double"), F.lit(DECIMAL))).otherwise(plain)
+    return F.array_join(F.transform(_col(c), text), sep, "")
 
 
 def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
@@ -68,11 +71,6 @@ def truncate_to_long(c: ColumnOrName) -> Column:
         .otherwise(x).cast("long")
 
 
-def nan_to_null(c: ColumnOrName) -> Column:
-    x = _col(c)
-    return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
-
-
 def haversine_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName,
                  lon2: ColumnOrName, radius_km: float = 6371.0) -> Column:
     """Great-circle distance between two points given in degrees."""
@@ -104,11 +102,6 @@ def pad_sequence(c: ColumnOrName, length: int, pad: int = 0) -> Column:
                                          F.greatest(F.lit(length) - F.size(head), F.lit(0))))
 
 
-def truncate_sequence(c: ColumnOrName, length: int) -> Column:
-    """Keep the first ``length`` elements."""
-    return F.slice(_col(c), 1, length)
-
-
 def padding_mask(c: ColumnOrName, pad: int = 0) -> Column:
     """1.0 where the element is padding, else 0.0 (as float)."""
     return F.transform(_col(c), lambda x: F.when(x == pad, F.lit(1.0)).otherwise(F.lit(0.0))
@@ -138,12 +131,6 @@ def argmax_position(c: ColumnOrName) -> Column:
     return F.array_position(a, F.array_max(a)).cast("int")
 
 
-def argmin_position(c: ColumnOrName) -> Column:
-    """1-based position of the first smallest element."""
-    a = _col(c)
-    return F.array_position(a, F.array_min(a)).cast("int")
-
-
 def softmax(c: ColumnOrName) -> Column:
     """Probabilities from scores, shifted by the maximum so large scores never overflow."""
     a = _col(c).cast("array<double>")

@@ -10,13 +10,19 @@ shuffled and adaptive execution splits hot apps.
 
 from __future__ import annotations
 
+import os
+import uuid
+
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from usagelab.functions.columns import multi_hot, parse_prefixed_id
 from usagelab.operators.encoders import BROADCAST_MAX_ROWS
 from usagelab.operators.ranking import dense_rank_values
 from usagelab.operators.sequences import installed_elements
+from usagelab.session import ensure_checkpoint_dir
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -33,7 +39,7 @@ def category_codes(app_info: DataFrame) -> DataFrame:
 def app_category_lists(app_info: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Per app: its category codes ascending (repeated rows repeat the code) and their count."""
     codes = codes if codes is not None else category_codes(app_info)
-    joined = app_info.join(F.broadcast(codes), "category", "left")
+    joined = app_info.join(codes, "category", "left")
     return (joined.groupBy("appId")
             .agg(F.array_sort(F.collect_list("category_code")).alias("category_codes"))
             .withColumn("category_count", F.size("category_codes").cast("int")))
@@ -139,6 +145,35 @@ def installed_list_features(actived: DataFrame, vocabulary: DataFrame, app_lists
         F.size(cat_list).cast("int").alias("all_activedApp_cate_list_len"))
 
 
+def installed_counts(actived: DataFrame, vocabulary: DataFrame, user_col: str = "uId") -> DataFrame:
+    """Per user: the codes of installed apps, ascending, and how often each is listed.
+
+    ``vector_size, indices, counts`` are the parts of a sparse vector over the
+    whole vocabulary.  Apps are counted per user and code first, so a long list
+    is spread over tasks.  Unknown apps and the unknown-list marker leave no
+    entry, but their user stays.
+    """
+    size = vocabulary.agg((F.coalesce(F.max("vocab_code"), F.lit(0)) + 1).cast("int").alias("size")).first()["size"]
+    counted = (installed_elements(actived, user_col).join(vocabulary, "app_code", "left")
+               .groupBy(user_col, "vocab_code").agg(F.count(F.lit(1)).cast("double").alias("n")))
+    entry = F.when(F.col("vocab_code").isNotNull(), F.struct(F.col("vocab_code").cast("int").alias("i"), "n"))  # null ones are not collected
+    return counted.groupBy(user_col).agg(F.array_sort(F.collect_list(entry)).alias("_e")).select(
+        user_col, F.lit(size).alias("vector_size"), F.col("_e.i").alias("indices"), F.col("_e.n").alias("counts"))
+
+
+def sparse_vectors(parts: DataFrame, out_col: str = "features") -> DataFrame:
+    """``vector_size, indices, counts`` as MLlib sparse vectors.
+
+    The parts are stored under the fields of a vector and read back as one, so
+    no row passes through Python and no dense array is made.
+    """
+    spark, others = parts.sparkSession, [c for c in parts.columns if c not in ("vector_size", "indices", "counts")]
+    fields = F.struct(F.lit(0).cast("tinyint").alias("type"), F.col("vector_size").alias("size"), "indices", F.col("counts").alias("values"))
+    path = os.path.join(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    parts.select(*others, fields.alias(out_col)).write.parquet(path)
+    return spark.read.schema(T.StructType([parts.schema[c] for c in others] + [T.StructField(out_col, VectorUDT())])).parquet(path)
+
+
 def app_vocabulary(actived: DataFrame, app_info: DataFrame) -> DataFrame:
     """Every app number of the catalogue or of any installed list, coded from 1."""
     from_lists = installed_elements(actived).select("app_code")

@@ -105,15 +105,6 @@ def dense_rank_values(df: DataFrame, value_cols: list[str], group_cols: list[str
     return dense_rank_with_sizes(df, value_cols, group_cols, out_col, num_partitions)[0]
 
 
-def group_sizes(ranked: DataFrame, group_cols: list[str], code_col: str = "code") -> dict:
-    """Largest code per group, collected: one row per group, so bounded by the group count."""
-    if not group_cols:
-        row = ranked.agg(F.max(code_col).alias("k")).collect()[0]
-        return {(): int(row["k"] or 0)}
-    rows = ranked.groupBy(*group_cols).agg(F.max(code_col).alias("k")).collect()
-    return {tuple(r[g] for g in group_cols): int(r["k"] or 0) for r in rows}
-
-
 def running_sums(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
                  num_partitions: int | None = None) -> DataFrame:
     """Inclusive running sum of ``value_col`` in ``order_cols`` order over all rows.

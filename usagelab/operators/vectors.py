@@ -9,7 +9,9 @@ only one value per dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelab.operators.catalogue import bounded_broadcast
@@ -22,11 +24,9 @@ def list_elements(lists: DataFrame, list_col: str, user_col: str = "uId",
         .withColumn("pos", F.col("pos").cast("int"))
 
 
-def lookup_vectors(elements: DataFrame, table: DataFrame, code_col: str = "vocab_code",
-                   id_col: str = "id", vec_col: str = "vec") -> DataFrame:
-    """Attach each element's vector; elements without a vector (padding, unknown) drop out."""
-    vecs = table.select(F.col(id_col).alias(code_col), F.col(vec_col).alias("vec"))
-    return elements.join(bounded_broadcast(vecs), code_col, "inner")
+def lookup_vectors(elements: DataFrame, table: DataFrame, on: str = "vocab_code") -> DataFrame:
+    """Attach each element's ``vec``; elements without a vector (padding, unknown) drop out."""
+    return elements.join(bounded_broadcast(table), on, "inner")
 
 
 def _by_dimension(looked_up: DataFrame, user_col: str) -> DataFrame:
@@ -53,11 +53,10 @@ def mean_pool(looked_up: DataFrame, user_col: str = "uId") -> DataFrame:
     return out.select(user_col, "mean_vec", F.element_at("n_vec", 1).alias("n_vec"))
 
 
-def position_weighted_pool(looked_up: DataFrame, weights: DataFrame, bias: float,
+def position_weighted_pool(looked_up: DataFrame, weight: Column, bias: float,
                            user_col: str = "uId") -> DataFrame:
-    """``relu(sum_t w_t * x_t + b)`` per dimension; ``weights`` is ``(pos, w)``."""
-    w = looked_up.join(bounded_broadcast(weights), "pos", "inner")
-    per_dim = w.select(user_col, "w", F.posexplode("vec").alias("j", "x")) \
+    """``relu(sum_t w_t * x_t + b)`` per dimension; ``weight`` is an expression over ``pos``."""
+    per_dim = looked_up.select(user_col, weight.alias("w"), F.posexplode("vec").alias("j", "x")) \
         .groupBy(user_col, "j").agg(F.sum(F.col("w") * F.col("x").cast("double")).alias("s")) \
         .withColumn("pooled", F.greatest(F.lit(0.0), F.col("s") + F.lit(bias)))
     return _collect_dims(per_dim, user_col, ["pooled"])
@@ -72,13 +71,14 @@ def _dot_tanh(vec: Column, query: list[float]) -> Column:
 def attention_pool(looked_up: DataFrame, query: list[float], user_col: str = "uId") -> DataFrame:
     """``tanh(sum_t alpha_t x_t)`` with ``alpha = softmax_t(sum_j tanh(x_t[j]) q[j])``.
 
-    The softmax is shifted by each user's largest score, taken by a grouped
-    max and joined back, so no exponent overflows.
+    No score exceeds the sum of all ``|q[j]|``, so the softmax is shifted by
+    that and each element is scored once.  Where that sum could push all
+    exponents of a user to zero, the user's own largest score takes its place.
     """
+    bound = sum(map(abs, query))
     scored = looked_up.withColumn("s", _dot_tanh(F.col("vec"), query))
-    top = scored.groupBy(user_col).agg(F.max("s").alias("m"))
-    weighted = scored.join(top, user_col).withColumn("e", F.exp(F.col("s") - F.col("m")))
-    per_dim = weighted.select(user_col, "e", F.posexplode("vec").alias("j", "x")) \
+    top = F.lit(bound) if bound < 300 else F.max("s").over(Window.partitionBy(user_col))
+    per_dim = scored.withColumn("e", F.exp(F.col("s") - top)).select(user_col, "e", F.posexplode("vec").alias("j", "x")) \
         .groupBy(user_col, "j").agg(F.sum(F.col("e") * F.col("x").cast("double")).alias("num"),
                                     F.sum("e").alias("den")) \
         .withColumn("pooled", F.tanh(F.col("num") / F.col("den")))
@@ -94,6 +94,26 @@ def pairwise_interaction(looked_up: DataFrame, user_col: str = "uId") -> DataFra
     return _collect_dims(per_dim, user_col, ["bi", "fm"])
 
 
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def field_interaction(rows: DataFrame, fields: list[str], vectors: DataFrame, user_col: str = "uId") -> DataFrame:
+    """Per row: the sum over all pairs of ``fields`` of the dot product of their vectors for each other.
+
+    ``vectors`` is ``(field, code, vecs)``: for a code in the field at that
+    place, one vector for every field.  So a code has different vectors in
+    different fields and for different partners.  All fields are looked up in
+    one join; a code without vectors adds nothing.  ``user_col`` names a row.
+    """
+    cells = rows.select(user_col, F.posexplode(F.array(*[F.col(f).cast("long") for f in fields])).alias("field", "code"))
+    found = cells.join(vectors, ["field", "code"], "left").groupBy(user_col).agg(
+        F.array_sort(F.collect_list(F.struct("field", "vecs"))).alias("_f"))  # one element for each field
+    pairs = [_dot(F.col("_f")[a]["vecs"][b], F.col("_f")[b]["vecs"][a]) for a, b in combinations(range(len(fields)), 2)]
+    total = F.aggregate(F.array(*pairs), F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0)))
+    return found.select(user_col, total.alias("interaction"))
+
+
 def soft_bin_mix(x: Column, centres: list[float], vectors: list[list[float]],
                  eps: float = 0.00001) -> Column:
     """Mix of bin vectors weighted by ``softmax_i(1 / (|x - c_i| + eps))``; null x gives null.

@@ -17,7 +17,7 @@ from usagelab.sources.state import fresh_dir, work_dir
 from usagelab.sources.stored import input_mark, stored_table
 from usagelab.sources.tables import SCHEMAS, check_unique_names, read_table, table_path
 
-APP_ID_PATTERN = r"^a[0-9]+$"
+APP_ID_PATTERN = r"^a[0-9]+\z"
 
 
 def validate_usage(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -194,10 +194,9 @@ SELECT appId, age_group, users, users / sum(users) OVER (PARTITION BY appId) AS
 
 def app_age_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per app and age group: distinct labelled users and their share of the app's users."""
-    usage = read_table(spark, root, "user_app_usage").select("uId", "appId")
+    usage = read_table(spark, root, "user_app_usage").select("uId", "appId").distinct()
     labels = read_table(spark, root, "age_train")
-    pairs = usage.join(labels, "uId").select("appId", "age_group", "uId").distinct()
-    counts = pairs.groupBy("appId", "age_group").agg(F.count(F.lit(1)).alias("users"))
+    counts = usage.join(labels, "uId").groupBy("appId", "age_group").agg(F.count(F.lit(1)).alias("users"))
     return counts.withColumn("share", F.col("users") / F.sum("users").over(
         Window.partitionBy("appId")))
 
@@ -211,11 +210,12 @@ FROM user_app_usage u LEFT JOIN c USING (appId) GROUP BY 1, 2
 
 def user_category_usage(spark: SparkSession, root: str) -> DataFrame:
     """Per user and catalogue category: usage rows and total duration (unknown apps -> null)."""
-    usage = read_table(spark, root, "user_app_usage").select("uId", "appId", "duration")
+    usage = read_table(spark, root, "user_app_usage").groupBy("uId", "appId").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("duration").alias("duration"))
     cats = read_table(spark, root, "app_info").select("appId", "category").distinct()
     joined = usage.join(bounded_broadcast(cats), "appId", "left")
     return joined.groupBy("uId", "category").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("duration").cast("long").alias("total_duration"))
+        F.sum("rows").alias("rows"), F.sum("duration").cast("long").alias("total_duration"))
 
 
 USAGE_FILL_DEFAULTS_SQL = """

@@ -8,9 +8,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelab.functions.columns import argmax_position
 from usagelab.operators import aggregates as agg
 from usagelab.operators import training as tr
 from usagelab.operators.metrics import ensemble_mean
+from usagelab.operators.networks import score_with_network
 from usagelab.operators.splits import holdout_split, kfold_assign
 from usagelab.plans.profile import labelled_and_test, standardized_behaviour
 from usagelab.session import reliable_checkpoint
@@ -83,15 +85,23 @@ def early_stop_selection(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(os.path.join(out, "history"))
 
 
-def batch_score(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Load the saved model (fitting it first if none is saved) and score test users."""
+def batch_score(spark: SparkSession, root: str, model_path: str | None = None, out: str | None = None) -> DataFrame:
+    """Load the saved model (fitting it first if none is saved), score test users and write the predictions to ``out``."""
     path = model_path or model_dir(spark, root, "age_model")
     if not is_committed(spark, os.path.join(path, "metadata")):
         age_classifier_train(spark, root, path).count()
     model = PipelineModel.load(path)
     feats = feature_vectors(spark, root).where(F.col("label").isNull())
-    return tr.score(model, feats).select("uId", "probability",
-                                         F.col("predicted").alias("label"))
+    out = out or fresh_dir(spark, "age_scores")
+    tr.score(model, feats).select("uId", "probability", F.col("predicted").alias("label")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def own_model_score(spark: SparkSession, root: str, network: str) -> DataFrame:
+    """Score every test user with the network stored in the file ``network``; inputs are squashed to -1..1."""
+    test = feature_vectors(spark, root).where(F.col("label").isNull()).drop("label")
+    squashed = test.withColumn("features", F.transform("features", lambda f: f / (1 + F.abs(f))))
+    return score_with_network(squashed, network).withColumn("label", argmax_position("probability")).drop("features")
 
 
 def _fit_folds(spark: SparkSession, root: str) -> DataFrame:

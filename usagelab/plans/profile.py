@@ -378,6 +378,23 @@ def installed_list_encode(spark: SparkSession, root: str) -> DataFrame:
     return cat.encode_installed_lists(act, vocab)
 
 
+def installed_app_sparse_vector(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: installed apps as a sparse count vector over the shared vocabulary."""
+    act = read_table(spark, root, "user_app_actived")
+    return cat.installed_counts(act, cat.app_vocabulary(act, read_table(spark, root, "app_info")))
+
+
+INSTALLED_APP_SPARSE_SQL = f"""
+WITH lists AS ({INSTALLED_LIST_ENCODE_SQL}),
+counted AS (SELECT uId, code, count(*)::DOUBLE AS n FROM (SELECT uId, unnest(appId_list_encoded) AS code FROM lists) GROUP BY ALL),
+sizes AS (SELECT max(vocab_code) + 1 AS size FROM ({APP_VOCABULARY_SQL}))
+SELECT uId, (SELECT size FROM sizes)::INTEGER AS vector_size,
+       coalesce(list(code::INTEGER ORDER BY code) FILTER (WHERE code > 0), []) AS indices,
+       coalesce(list(n ORDER BY code) FILTER (WHERE code > 0), []) AS counts
+FROM counted GROUP BY uId
+"""
+
+
 CROSS_PAIRS = [("gender_city", "gender", "city"), ("color_prodName", "color", "prodName"),
                ("carrier_ct", "carrier", "ct"), ("os_prodName", "os", "prodName")]
 

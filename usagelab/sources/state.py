@@ -41,16 +41,20 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def save_manifest(spark: SparkSession, meta: dict, path: str) -> None:
-    """Write a small JSON document through the Hadoop file system (no Spark job)."""
+def write_file(spark: SparkSession, data: bytes, path: str) -> None:
     fs, p = _hadoop_path(spark, path)
     out = fs.create(p, True)
     try:
-        out.write(bytearray(json.dumps(meta, sort_keys=True).encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
 
 
+def save_manifest(spark: SparkSession, meta: dict, path: str) -> None:
+    """Write a small JSON document through the Hadoop file system (no Spark job)."""
+    write_file(spark, json.dumps(meta, sort_keys=True).encode("utf-8"), path)
+
+
 def load_manifest(spark: SparkSession, path: str) -> dict:
     fs, p = _hadoop_path(spark, path)
     jvm = spark.sparkContext._jvm

@@ -75,17 +75,21 @@ REJECTED = "_rejected_line"
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> tuple[DataFrame, DataFrame]:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False,
+             multi_line: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """Read delimited text with given column names and types, never inferring.
 
     Returns the rows, and apart from them the lines that don't fit the schema.
-    Quoted values may hold line breaks, so a file is read by one task; large
-    tables should come as many files.
+    With ``multi_line``, quoted values may hold line breaks and a file is read by
+    one task; without, Spark splits large files.  By default it is on if
+    there is a text column.
     """
+    if multi_line is None:
+        multi_line = any(isinstance(f.dataType, T.StringType) for f in schema)
     check_unique_names(schema)
     nullable = T.StructType([T.StructField(f.name, f.dataType) for f in schema] + [T.StructField(REJECTED, STRING)])
     parsed = reliable_checkpoint(
-        spark.read.schema(nullable).options(**CSV_OPTIONS, header=header, multiLine=True, mode="PERMISSIVE",
+        spark.read.schema(nullable).options(**CSV_OPTIONS, header=header, multiLine=multi_line, mode="PERMISSIVE",
                                             nullValue="\0", emptyValue="", columnNameOfCorruptRecord=REJECTED).csv(path))
     return parsed.where(f"{REJECTED} IS NULL").drop(REJECTED), parsed.where(f"{REJECTED} IS NOT NULL").select(REJECTED)
 
