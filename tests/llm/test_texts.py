@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 import random
 import zlib
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -61,6 +63,48 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert len(odd) == len(ODD) and all(0 <= r["score"] <= 1 for r in odd)
 
 
+def test_length_makes_no_text_toxic(spark):
+    model = toxicity.ToxicityModel({"dolt": 6.0, "river": 0.5, "gree*": -1.0}, -5.0)  # invented weights
+    calm = "The river is green. \n Early clouds! "
+    docs = spark.createDataFrame([(1, calm * 5), (2, calm * 50_000), (3, calm * 50_000 + "You dolt. A dolt by the river"), (4, None), (5, " . \n")], SCHEMA)
+    found = {r["doc_id"]: r for r in toxicity.score_toxicity(docs, model).collect()}
+    odds = [math.exp(1.0), math.exp(1.5)]  # of the two rude sentences: -5 + 6 and -5 + 6 + 0.5
+    assert found[3]["score"] == pytest.approx(1 - 1 / (1 + odds[0]) / (1 + odds[1])) and len(found[3]["offending"]) == 2
+    assert [found[i]["score"] for i in (1, 2, 4, 5)] == [0, 0, 0, 0]
+
+
+def test_nothing_to_learn_from(spark):
+    docs = odd_docs(spark)
+    for model in (toxicity.fit_toxicity(docs, docs.limit(0).select("doc_id", F.lit(1).alias("toxic"))),
+                  toxicity.fit_toxicity(docs, docs.select("doc_id", F.lit(None).cast("int").alias("toxic")))):
+        assert {r["score"] for r in toxicity.score_toxicity(docs, model).collect()} == {0}
+    assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_samples_do_not_depend_on_partitions(spark):
+    rng = random.Random(12)
+    rows = [(i, " ".join(rng.choices(WORDS[lang], k=9)) + f" {i}", lang, i % 2) for i, lang in enumerate(["en", "de"] * 300)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", lang string, toxic int")
+    samples, models = [], []
+    for parts in (1, 7):
+        dealt = docs.repartition(parts)
+        samples.append(sorted(map(tuple, toxicity.sample_labelled(dealt, dealt.select("doc_id", "toxic"), "toxic", 100).collect())))
+        models.append(language.fit_languages(dealt, max_rows=100, landmarks=10))
+    assert samples[0] == samples[1] and len(samples[0]) == 100
+    assert models[0].languages == models[1].languages and (models[0].weights == models[1].weights).all()
+
+
+def test_long_repeated_words_need_little_memory(spark):
+    spec = tokenizer_file("byte_bpe_50k.json")
+    vocabulary, word = bpe.Vocabulary(spec), "".join(random.Random(13).choices("abcdef", k=30_000))
+    docs = spark.createDataFrame([(i, word + " and " * i) for i in range(3)], SCHEMA)
+    lexicon = bpe.publish_lexicon(docs, vocabulary)
+    assert bpe.Lexicon(np.load(SparkFiles.get(lexicon))).longest <= bpe.LONGEST_WORD
+    wanted = Tokenizer.from_str(spec).encode(word, add_special_tokens=False).ids
+    assert bpe.encode_texts(docs, vocabulary, lexicon).where("doc_id = 0").first()["ids"] == wanted
+    assert bpe.encode_texts(docs.limit(0), vocabulary, lexicon).count() == 0
+
+
 def test_bpe_matches_the_library_and_decodes(spark):
     spec = tokenizer_file("byte_bpe_50k.json")
     vocabulary, library = bpe.Vocabulary(spec), Tokenizer.from_str(spec)
@@ -250,6 +294,19 @@ def test_shards_hold_the_whole_rows(spark, tmp_path):
             assert sorted(map(str, ids)) == sorted(str(r["doc_id"]) for r in found if r["shard"] == shard)
 
 
+def test_only_oversized_buckets_are_split(spark, tmp_path):
+    rng = random.Random(14)
+    for rows, limit in [([70_000] + [50] * 100, 10_000), ([rng.randint(0, 90) for _ in range(700)], 2000), ([5, 5], 100)]:
+        docs = spark.createDataFrame([(i, "x" * n, "own") for i, n in enumerate(rows)], SCHEMA + ", shard string")
+        path = str(tmp_path / str(limit))
+        found = sharding.shard_documents(docs, limit, path=path).toPandas()
+        assert len(found) == len(rows) and {r["shard"] for r in spark.read.parquet(path).select("shard").collect()} == {"own"}
+        for shard in set(found.shard):
+            own, before = found[found.shard == shard], found[found.shard.str.startswith(shard[:-1])]
+            assert own.n_bytes.sum() <= limit or len(own) == 1
+            assert shard == "" or before.n_bytes.sum() > limit and len(before) > 1  # else the last bit was not needed
+
+
 def test_checksums_of_pieces(spark):
     row = spark.range(1).select(F.crc32(F.lit(bytearray(np.array([5, 2], "<u4").tobytes())))).first()
     assert row[0] == zlib.crc32(np.array([5, 2], "<u4").tobytes())

@@ -40,6 +40,8 @@ PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 LOOSE_SPACE = regex.compile(r" (?:\s|$)")
 TEXT_STEP = 1 << 21
 CHUNKS_KEPT = 250_000
+#: In bytes. Looking words up takes memory by the longest word, so longer ones are merged as they come.
+LONGEST_WORD = 64
 
 
 def byte_symbols() -> dict[str, int]:
@@ -241,7 +243,7 @@ def _add_words(total: Counter, first: Counter, later: Counter) -> None:
 
 def publish_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> str:
     """Compile the frequent words of ``docs`` and send the file to all executors; returns its name."""
-    words = [w.encode() for w in frequent_words(docs, vocabulary, text)]
+    words = [w for w in map(str.encode, frequent_words(docs, vocabulary, text)) if len(w) <= LONGEST_WORD]
     folder = os.path.realpath(tempfile.mkdtemp(prefix="lexicon-"))
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     name = f"lexicon-{uuid.uuid4().hex}.npy"

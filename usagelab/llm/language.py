@@ -72,20 +72,24 @@ def fit_languages(docs: DataFrame, text: str = "text", label: str = "lang", max_
                   landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
     """Fit on a sample of at most ``max_rows`` labelled texts, even over languages.
 
-    The sample is chosen by a hash of the row, so it is the same in every run.
+    The sample is chosen by a hash of the text, copies of which count once, so
+    it is the same in every run and on any partitioning.
     Only 1 KB of presence bits per sampled text reaches the driver.  Rows
     without a label or without any letter are left out; with no usable row the
     model knows no language and every text is undetermined.
     """
     usable = docs.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(label).alias("label"), F.col(text).alias("text"),
-        F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 30)).alias("draw"))
+        F.xxhash64(text).alias("hash"))
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, BUCKETS // 8), np.uint8), np.zeros((0, 0), np.float32))
     share = max_rows / len(counts)
-    bound = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, int(min(1.0, share / n) * (1 << 30)))])
-    sample = usable.where(F.col("draw") < bound[F.col("label")]).select("label", "text").limit(max_rows)
+    share += 8 * share ** 0.5  # a few more than needed, so that the cut is by hash alone
+    bound = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, share / n))])
+    draw = F.pmod("hash", F.lit(1 << 30)) / (1 << 30) / bound[F.col("label")]  # 0 to 1 in each language's part of the sample
+    sample = usable.withColumn("draw", draw).where("draw < 1").dropDuplicates(["label", "hash"])
+    sample = sample.orderBy("draw", "label", "hash").limit(max_rows).select("label", "text")
     rows = sorted((r["label"], bytes(r["presence"])) for r in _presence_bits(sample, "text").drop("text").collect())
     languages = sorted({r[0] for r in rows})
     bits = np.frombuffer(b"".join(r[1] for r in rows), np.uint8).reshape(len(rows), -1)
