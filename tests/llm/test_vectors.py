@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from usagelab.llm import vector_blocks
 from usagelab.llm.components import connected_components
 from usagelab.llm.inner_product import largest_inner_products
 from usagelab.llm.nearest import nearest_by_cosine
@@ -50,6 +51,18 @@ def test_a_row_repeated_over_partitions_counts_once(spark, search):
     assert found.count() == 5 and sorted(found.collect()) == sorted(wanted.collect())
 
 
+@pytest.mark.parametrize("search", [nearest_by_cosine, largest_inner_products])
+def test_results_do_not_depend_on_partitions_or_the_grid(spark, search, monkeypatch):
+    rows, odd = made_up_vectors()
+    vectors = spark.createDataFrame([(*r, "x") for r in rows + odd], SCHEMA)
+    wanted = sorted(search(vectors.where("vec_id % 3 = 0"), vectors, 5).collect())
+    monkeypatch.setattr(vector_blocks, "ROWS", 20)  # a grid of several rows and columns
+    for parts in (2, 5):
+        dealt = vectors.repartition(parts, "embedding")
+        found = sorted(search(dealt.where("vec_id % 3 = 0"), dealt, 5).collect())
+        assert [r[:3] for r in found] == [r[:3] for r in wanted]
+
+
 def test_few_candidates_are_all_returned(spark):
     vectors = spark.createDataFrame([(1, [1.0, 0.0], ""), (2, [0.0, 1.0], ""), (3, [1e200, 1e200], "")], SCHEMA)
     assert nearest_by_cosine(vectors, vectors, 5).count() == 6

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROWS = 2048
-BLOCK = T.StructType([T.StructField("width", T.IntegerType()), T.StructField("ids", T.BinaryType()), T.StructField("vectors", T.BinaryType())])
+BLOCK = T.StructType([T.StructField("place", T.LongType()), T.StructField("width", T.IntegerType()), T.StructField("ids", T.BinaryType()), T.StructField("vectors", T.BinaryType())])
 
 
-def usable_rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors of a batch, for each vector width; what can't be compared is left out.
+def usable_rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places, ids and vectors of a batch, for each vector width; what can't be compared is left out.
 
     That is a null id or vector, or a null, infinite or NaN component.
     """
-    ids, lists = batch.columns
+    places, ids, lists = batch.columns
     keep = np.asarray(ids.is_valid()) & np.asarray(lists.is_valid())
     widths = np.where(keep, lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), 0)
     values = lists.values.to_numpy(zero_copy_only=False)  # a null component becomes NaN
@@ -29,7 +29,7 @@ def usable_rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
         rows = np.flatnonzero(widths == width)
         vectors = values[starts[rows][:, None] + np.arange(width)].astype(np.float64)
         good = np.isfinite(vectors).all(axis=1)
-        yield ids.to_numpy(zero_copy_only=False)[rows[good]].astype(np.int64), vectors[good]
+        yield *(c.to_numpy(zero_copy_only=False)[rows[good]].astype(np.int64) for c in (places, ids)), vectors[good]
 
 
 def first_of_equal(ids: np.ndarray, vectors: np.ndarray, keep: int) -> np.ndarray:
@@ -47,23 +47,30 @@ def first_of_equal(ids: np.ndarray, vectors: np.ndarray, keep: int) -> np.ndarra
     return np.sort(order[place < keep])
 
 
-def pack_blocks(df: DataFrame, vec_id: str, vector: str, prepare: Callable[[np.ndarray], np.ndarray], copies: int | None = None) -> DataFrame:
-    """Blocks of at most ROWS vectors; ``prepare`` maps the vectors of a batch, a NaN row is left out."""
+def pack_blocks(df: DataFrame, places: int, vec_id: str, vector: str, prepare: Callable[[np.ndarray], np.ndarray], copies: int | None = None) -> DataFrame:
+    """Blocks of at most ROWS vectors; ``prepare`` maps the vectors of a batch, a NaN row is left out.
+
+    A row's ``place``, below ``places``, follows from the row alone, so a task that runs again after a loss
+    may cut other blocks, but sends every vector where it was.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, vectors in usable_rows(batch):
+            for place, ids, vectors in usable_rows(batch):
                 vectors = prepare(vectors) + 0.0  # no negative zeros
                 good = ~np.isnan(vectors).any(axis=1)
-                ids, vectors = ids[good], vectors[good]
+                place, ids, vectors = place[good], ids[good], vectors[good]
                 if copies and len(ids):
                     kept = first_of_equal(ids, vectors, copies)
-                    ids, vectors = ids[kept], vectors[kept]
-                for start in range(0, len(ids), ROWS):
-                    part = slice(start, start + ROWS)
-                    yield pa.RecordBatch.from_pylist([{"width": vectors.shape[1], "ids": ids[part].tobytes(), "vectors": vectors[part].tobytes()}],
-                                                     pa.schema([("width", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary())]))
+                    place, ids, vectors = place[kept], ids[kept], vectors[kept]
+                for one in np.unique(place):
+                    rows = np.flatnonzero(place == one)
+                    for start in range(0, len(rows), ROWS):
+                        part = rows[start:start + ROWS]
+                        yield pa.RecordBatch.from_arrays([pa.array([one]), pa.array([vectors.shape[1]], pa.int32()), pa.array([ids[part].tobytes()]), pa.array([vectors[part].tobytes()])],
+                                                         names=BLOCK.names)
 
-    return df.select(F.col(vec_id).cast("long"), F.col(vector).cast("array<double>")).mapInArrow(run, BLOCK)
+    placed = df.select(F.pmod(F.xxhash64(vec_id, vector), F.lit(places)).alias("place"), F.col(vec_id).cast("long"), F.col(vector).cast("array<double>"))
+    return (placed.repartition(places, "place") if places > 1 else placed).mapInArrow(run, BLOCK)
 
 
 class Best:
@@ -98,10 +105,10 @@ def search_blocks(queries: DataFrame, candidates: DataFrame, k: int, score_type:
     are ranked in the end.
     """
     rows, columns = (max(1, -(-df.count() // (4 * ROWS))) for df in (queries, candidates))
-    left = (pack_blocks(queries.repartition(rows), vec_id, vector, prepare)
-            .withColumn("row", F.pmod(F.xxhash64("ids"), F.lit(rows))).withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(columns - 1)))))
-    right = (pack_blocks(candidates, vec_id, vector, prepare, k + 1)
-             .withColumn("column", F.pmod(F.xxhash64("ids"), F.lit(columns)).cast("int")).withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(rows - 1).cast("long")))))
+    left = (pack_blocks(queries, rows, vec_id, vector, prepare)
+            .withColumnRenamed("place", "row").withColumn("column", F.explode(F.expr(f"sequence(0L, {columns - 1}L)"))))
+    right = (pack_blocks(candidates, columns, vec_id, vector, prepare, k + 1)
+             .withColumnRenamed("place", "column").withColumn("row", F.explode(F.expr(f"sequence(0L, {rows - 1}L)"))))
     met = left.alias("q").join(right.alias("c"), ["row", "column", "width"]).select("width", "q.ids", "q.vectors", F.col("c.ids").alias("c_ids"), F.col("c.vectors").alias("c_vectors"))
     kind = pa.int64() if isinstance(score_type, T.LongType) else pa.float64()
 
