@@ -1,20 +1,23 @@
-"""Remove passages that occurred before, found with a family of sorted suffix indexes.
+"""Remove passages that occurred before, found with a family of suffix arrays.
 
 A passage of ``length`` bytes that occurs twice has the same smallest hash
-among its substrings of ANCHOR bytes, so it is enough to index the suffixes at
-those places.  Neighbouring passages with one anchor form a stretch, and equal
-stretches are found by a fingerprint of their whole text.
-
-Each task sorts the suffixes of its documents by fingerprint.  These sorted
-batches meet by anchor, or by fingerprint in the second pass; every new batch is looked up in the levels
-already there, and levels of like size are merged, so that each entry is moved
-only a logarithmic number of times.  Where stretches have the same anchor but
-differ further out, a second pass indexes each of their passages.
+among its substrings of ANCHOR bytes, at the same place.  So it is enough to
+index the suffixes that start at those places, its anchors.  Neighbouring
+passages with one anchor form a stretch.
+
+Each task sorts the suffixes of a batch of documents by their text, followed by
+the text before the anchor.  The suffix arrays are cut up by anchor and meet in
+the tasks that hold the index: a new array is scanned against the levels already
+there, and levels of like size are merged, so that each suffix is moved only a
+logarithmic number of times.  A stretch found again is a later copy as a whole.
+Different stretches with the same anchor may still share some passages, which
+are compared in the end.  Hashes only choose places; texts are compared by their bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagelab.llm.order import with_order_key
-from usagelab.session import reliable_checkpoint
 
 ANCHOR = 50
 BLOCK = 1 << 18
 PLACE_BITS = np.uint64(19)
-ENTRIES_HELD = 1 << 20
-FILTER_BITS = 27
-#: ``print`` is the fingerprint of the whole text; ``anchor`` only brings together stretches that may share passages.
-ENTRY = np.dtype([("print", "<u8"), ("anchor", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
+#: Suffixes that a task sorts at once, and bytes of text for each task that holds a part of the index.
+SUFFIXES_HELD, INDEX_BYTES = 1 << 18, 1 << 24
+PLACE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -41,29 +42,39 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def filter_place(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    return mix(doc.astype(np.uint64) * np.uint64(FACTOR) + start.astype(np.uint64)) >> np.uint64(64 - FILTER_BITS)
+class Suffixes(NamedTuple):
+    """Suffixes with their stretches: first the text from the anchor on, then the text before it.
 
+    Bytes are stored one higher, which UTF-8 leaves room for, so that zero can fill up the rest.
+    """
+
+    text: np.ndarray
+    place: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Suffixes:
+        return Suffixes(self.text[rows], self.place[rows])
+
+    @staticmethod
+    def join(parts: list[Suffixes]) -> Suffixes:
+        return Suffixes(*map(np.concatenate, zip(*parts)))
 
-class Suffixes:
-    """Entries of the stretches, or of single passages, in the texts of a batch."""
 
-    def __init__(self, length: int, chosen: np.ndarray | None):
-        self.length, self.anchor, self.chosen = length, min(ANCHOR, length), chosen
+class Sampler:
+    """Chooses the anchors of all passages in a batch of texts."""
+
+    def __init__(self, length: int):
+        self.length, self.anchor = length, min(ANCHOR, length)
         size = BLOCK + length + 1
         self.up, self.down = (np.multiply.accumulate(np.append(np.uint64(1), np.full(size, f, np.uint64))) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
 
-    def prints(self, sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """Fingerprints of the bytes from ``start`` to ``stop``, wherever in the block they stand."""
-        return mix((sums[stop] - sums[start]) * self.down[start] + (stop - start).astype(np.uint64))
-
-    def of_batch(self, docs: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
+    def of_batch(self, docs: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, Suffixes]]:
+        """Hashes of the anchors, and the suffixes there."""
         offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         for begin in range(int(offsets[0]), int(offsets[-1]) - self.length + 1, BLOCK):
             yield self.of_block(docs, offsets, begin, data[begin:min(begin + BLOCK + self.length - 1, int(offsets[-1]))])
 
-    def of_block(self, docs: np.ndarray, offsets: np.ndarray, begin: int, data: np.ndarray) -> np.ndarray:
+    def of_block(self, docs: np.ndarray, offsets: np.ndarray, begin: int, data: np.ndarray) -> tuple[np.ndarray, Suffixes]:
         length, size = self.length, len(data)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum((data + np.uint64(1)) * self.up[:size], out=sums[1:])
@@ -86,69 +97,76 @@ class Suffixes:
         start, stop = cuts[:-1], cuts[1:]
         start, stop = start[inside[start]], stop[inside[start]]
         row = np.searchsorted(offsets, start + begin, side="right") - 1
-        place = start + begin - offsets[row]
-        if self.chosen is None:
-            return self.entries(self.prints(sums, start, stop + length - 1), least[start] >> PLACE_BITS, docs[row], place, stop - start)
-        bit = filter_place(docs[row], place)
-        keep = (self.chosen[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        count = (stop - start)[keep]
-        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        each = np.repeat(start[keep], count) + step
-        return self.entries(self.prints(sums, each, each + length), 0, np.repeat(docs[row[keep]], count), np.repeat(place[keep], count) + step, 1)
+        place = np.empty(len(start), PLACE)
+        place["doc"], place["start"], place["count"] = docs[row], start + begin - offsets[row], stop - start
+        at = (least[start] & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
+        return least[start] >> PLACE_BITS, Suffixes(self.texts(data, start, at, stop + length - 1), place)
 
-    @staticmethod
-    def entries(*columns: np.ndarray | int) -> np.ndarray:
-        out = np.empty(len(columns[0]), ENTRY)
-        for name, column in zip(ENTRY.names, columns):
-            out[name] = column
-        return out
+    def texts(self, data: np.ndarray, start: np.ndarray, at: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The bytes of each stretch from its anchor to ``stop``, then those from ``start`` to the anchor."""
+        length, before = self.length, self.length - self.anchor
+        padded = np.concatenate([np.zeros(before, np.uint8), data + np.uint8(1), np.zeros(length, np.uint8)])
+        windows = np.lib.stride_tricks.sliding_window_view(padded, length + before)[at]
+        steps = np.arange(length + before) - before
+        windows *= (steps >= (start - at)[:, None]) & (steps < (stop - at)[:, None])
+        return np.concatenate([windows[:, before:], windows[:, :before]], axis=1).view(f"S{length + before}").ravel()
 
 
-def first_of_each(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Entries sorted by fingerprint: the first place of each, and all later ones."""
-    entries = entries[np.lexsort((entries["start"], entries["doc"], entries["print"]))]
-    first = np.append(True, entries["print"][1:] != entries["print"][:-1])[:len(entries)]
-    return entries[first], entries[~first]
+def first_of_each(suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
+    """Rows in the order of their text: the first place of each text, and all later ones."""
+    order = np.lexsort((suffixes.place["start"], suffixes.place["doc"], suffixes.text))
+    text = suffixes.text[order]
+    first = np.append(True, text[1:] != text[:-1])[:len(text)]
+    return order[first], order[~first]
 
 
 class Levels:
-    """Sorted entries in levels of growing size; each fingerprint is in one level, with its first place."""
+    """Suffix arrays of growing size; each text is in one of them, with its first place."""
 
-    def __init__(self):
-        self.levels: list[np.ndarray] = []
+    def __init__(self, length: int):
+        self.length, self.anchor, self.levels = length, min(ANCHOR, length), []
 
-    def add(self, batch: np.ndarray) -> list[np.ndarray]:
-        """Take in a sorted batch; returns the entries that turn out to have an earlier copy."""
-        later = []
+    def add(self, batch: Suffixes) -> Iterator[np.ndarray]:
+        """Take in a suffix array; gives the places that turn out to have an earlier copy."""
         for level in self.levels:
-            at = np.minimum(np.searchsorted(level["print"], batch["print"]), len(level) - 1)
-            same = level["print"][at] == batch["print"]
+            at = np.minimum(np.searchsorted(level.text, batch.text), len(level.text) - 1)
+            same = level.text[at] == batch.text
             if same.any():
-                at, new, old = at[same], batch[same], level[at[same]]
+                at, new = at[same], batch.place[same]
+                old = level.place[at]
                 sooner = (new["doc"] < old["doc"]) | ((new["doc"] == old["doc"]) & (new["start"] < old["start"]))
-                later.append(np.where(sooner, old, new))
-                level[at[sooner]] = new[sooner]
-                batch = batch[~same]
-        if len(batch):
+                yield np.where(sooner, old, new)
+                level.place[at[sooner]] = new[sooner]
+                batch = batch.take(~same)
+        if len(batch.text):
             self.levels.append(batch)
-        while len(self.levels) > 1 and len(self.levels[-2]) < 2 * len(self.levels[-1]):
+        while len(self.levels) > 1 and len(self.levels[-2].text) < 2 * len(self.levels[-1].text):
             self.merge()
-        return later
 
     def merge(self) -> None:
-        both = np.concatenate([self.levels.pop(), self.levels.pop()])
-        self.levels.append(both[np.argsort(both["print"], kind="stable")])
+        both = Suffixes.join([self.levels.pop(), self.levels.pop()])
+        self.levels.append(both.take(np.argsort(both.text, kind="stable")))
 
-    def undecided(self) -> np.ndarray:
-        """First places of stretches with an anchor that other stretches have too."""
+    def shared_passages(self) -> Iterator[np.ndarray]:
+        """Places of passages that an earlier stretch with other text around them has too."""
         while len(self.levels) > 1:
             self.merge()
         if not self.levels:
-            return np.empty(0, ENTRY)
-        order = np.argsort(self.levels[0]["anchor"], kind="stable")
-        anchor = self.levels[0]["anchor"][order]
-        same = anchor[1:] == anchor[:-1]
-        return self.levels[0][order[np.append(same, False) | np.append(False, same)]]
+            return
+        (text, place), length = self.levels.pop(), self.length
+        text = text.view(np.uint8).reshape(len(text), -1)
+        near = (text[1:, :self.anchor] == text[:-1, :self.anchor]).all(axis=1)
+        some = np.append(near, False) | np.append(False, near)
+        text, place = text[some], place[some]
+        left = np.count_nonzero(text[:, length:], axis=1)
+        # equal passages start equally far before their anchors
+        for before in range(length - self.anchor + 1):
+            rows = np.flatnonzero((left >= before) & (left - before < place["count"]))
+            passages = np.concatenate([text[rows, :length - before], text[rows, text.shape[1] - before:]], axis=1).view(f"S{length}").ravel()
+            starts = place[rows]
+            starts["start"] += (left[rows] - before).astype(np.int32)
+            starts["count"] = 1
+            yield starts[first_of_each(Suffixes(passages, starts))[1]]
 
 
 def pack(array: np.ndarray) -> bytes:
@@ -172,71 +190,57 @@ def join_spans(entries: np.ndarray) -> np.ndarray:
     return joined
 
 
-def later_copies(docs: DataFrame, key: str, length: int, chosen: np.ndarray | None) -> DataFrame:
-    """``doc, start, count, again``: passages with an earlier copy, and stretches to look at again."""
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = None if chosen is None else spark.sparkContext.broadcast(chosen)
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        suffixes = Suffixes(length, None if shared is None else shared.value)
-
-        def flush(held: list[np.ndarray]) -> pa.RecordBatch:
-            first, later = first_of_each(np.concatenate(held))
-            bucket = first["anchor" if chosen is None else "print"] % np.uint64(4 * parts)
-            order = np.argsort(bucket, kind="stable")
-            numbers, cuts = np.unique(bucket[order], return_index=True)
-            rows = [pack(x) for x in np.split(first[order], cuts[1:])] if len(first) else []
-            copies = [pack(join_spans(later))] + [None] * (len(rows) - 1) if rows else []
-            return pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int32)), pa.array(rows, pa.binary()), pa.array(copies, pa.binary())], names=["bucket", "entries", "copies"])
-
-        held, size = [], 0
+def later_copies(docs: DataFrame, key: str, length: int) -> DataFrame:
+    """``doc, start, count``: runs of passages that have an earlier copy."""
+    docs = docs.select(key, F.coalesce("text", F.lit("")).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // INDEX_BYTES)
+    kind = np.dtype(f"S{2 * length - min(ANCHOR, length)}")
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler = Sampler(length)
+
+        def flush(held: list[tuple[np.ndarray, Suffixes]]) -> pa.RecordBatch:
+            anchors, suffixes = np.concatenate([h[0] for h in held]), Suffixes.join([h[1] for h in held])
+            first, later = first_of_each(suffixes)
+            part = anchors[first] % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            numbers, cuts = np.unique(part[order], return_index=True)
+            arrays = [suffixes.take(rows) for rows in np.split(first[order], cuts[1:])]
+            copies = [pack(join_spans(suffixes.place[later]))] + [None] * (len(arrays) - 1)
+            return pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int64)), pa.array([zstandard.compress(a.text.tobytes(), 1) for a in arrays], pa.binary()),
+                                               pa.array([pack(a.place) for a in arrays], pa.binary()), pa.array(copies, pa.binary())], names=["part", "texts", "places", "copies"])
+
+        held, count = [], 0
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            for entries in suffixes.of_batch(batch.column(0).to_numpy(), batch.column(1)):
-                held.append(entries)
-                size += len(entries)
-                if size > ENTRIES_HELD:
+            for found in sampler.of_batch(batch.column(0).to_numpy(), batch.column(1)) if batch.num_rows else ():
+                if len(found[0]):
+                    held.append(found)
+                    count += len(found[0])
+                if count > SUFFIXES_HELD:
                     yield flush(held)
-                    held, size = [], 0
-        if size:
+                    held, count = [], 0
+        if held:
             yield flush(held)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = Levels()
+        levels = Levels(length)
 
-        def out(entries: np.ndarray, again: bool) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(entries[n])) for n in ("doc", "start", "count")] + [pa.array(np.full(len(entries), again))],
-                                              names=["doc", "start", "count", "again"])
+        def out(places: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(places[n])) for n in PLACE.names], names=PLACE.names)
 
         for batch in batches:
-            for entries, copies in zip(batch.column(1), batch.column(2)):
+            for texts, places, copies in zip(*batch.columns[1:]):
                 if copies.is_valid:
-                    yield out(unpack(copies.as_py(), ENTRY), False)
-                for later in levels.add(unpack(entries.as_py(), ENTRY)):
-                    yield out(later, False)
-        if chosen is None:
-            yield out(levels.undecided(), True)
-
-    indexed = docs.select(key, F.coalesce("text", F.lit("")).alias("text")).mapInArrow(index, "bucket int, entries binary, copies binary")
-    return indexed.repartition(parts, "bucket").mapInArrow(meet, "doc long, start int, count int, again boolean")
-
-
-def place_filter(stretches: DataFrame) -> np.ndarray:
-    """A bit map of fixed size, 16 MB, in which the place of every given stretch is set.
-
-    Other places may be set by chance; they are only looked at in vain.
-    """
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bit = filter_place(batch.column(0).to_numpy(), batch.column(1).to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array((bit >> np.uint64(6)).astype(np.int64)), pa.array(np.left_shift(np.uint64(1), bit & np.uint64(63)).view(np.int64))], names=["word", "bits"])
+                    yield out(unpack(copies.as_py(), PLACE))
+                array = Suffixes(np.frombuffer(zstandard.decompress(texts.as_py()), kind), unpack(places.as_py(), PLACE))
+                yield from map(out, levels.add(array))
+        shared = list(levels.shared_passages())
+        if shared:
+            yield out(join_spans(np.concatenate(shared)))
 
-    words = stretches.select("doc", "start").mapInArrow(places, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    return bits.view(np.uint8)
+    sorted_batches = docs.mapInArrow(sort, "part long, texts binary, places binary, copies binary")
+    return sorted_batches.repartition(parts, "part").mapInArrow(meet, "doc long, start int, count int")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) -> DataFrame:
@@ -251,9 +255,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) ->
     """
     key = "__key"
     keyed = with_order_key(docs, key)
-    found = reliable_checkpoint(later_copies(keyed, key, length, None))
-    again = later_copies(keyed, key, length, place_filter(found.where("again")))
-    spans = found.where("not again").union(again).select("doc", F.struct("start", (F.col("start") + F.col("count") + (length - 1)).alias("stop")).alias("span"))
+    spans = later_copies(keyed, key, length).select("doc", F.struct("start", (F.col("start") + F.col("count") + (length - 1)).alias("stop")).alias("span"))
     grouped = spans.groupBy(F.col("doc").alias(key)).agg(F.collect_list("span").alias("__spans"))
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     joined = keyed.drop(*added).join(grouped, key, "left").drop(key)
