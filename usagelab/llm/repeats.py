@@ -3,15 +3,16 @@
 A passage of ``length`` bytes that occurs twice has the same smallest hash
 among its substrings of ANCHOR bytes, at the same place.  So it is enough to
 index the suffixes that start at those places, its anchors.  Neighbouring
-passages with one anchor form a stretch.
+passages with one anchor form a stretch.  Stretches whose anchor occurs only
+once, as the hashes tell, are left alone.
 
-Each task sorts the suffixes of a batch of documents by their text, followed by
+Of all others, each task sorts the suffixes of a batch of documents by their text, followed by
 the text before the anchor.  The suffix arrays are cut up by anchor and meet in
 the tasks that hold the index: a new array is scanned against the levels already
 there, and levels of like size are merged, so that each suffix is moved only a
 logarithmic number of times.  A stretch found again is a later copy as a whole.
 Different stretches with the same anchor may still share some passages, which
-are compared in the end.  Hashes only choose places; texts are compared by their bytes.
+are compared in the end.  Hashes only choose what to compare; texts are compared by their bytes.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ from usagelab.llm.order import with_order_key
 ANCHOR = 50
 BLOCK = 1 << 18
 PLACE_BITS = np.uint64(19)
-#: Suffixes that a task sorts at once, and bytes of text for each task that holds a part of the index.
-SUFFIXES_HELD, INDEX_BYTES = 1 << 18, 1 << 24
+#: Anchors and suffixes that a task sorts at once, and bytes of text for each task that holds a part of the index.
+ANCHORS_HELD, SUFFIXES_HELD, INDEX_BYTES = 1 << 20, 1 << 18, 1 << 24
+#: ``stretch`` holds its start in the document, its number of passages, and its bytes before the anchor.
+ANCHORED = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("stretch", "<i8")])
 PLACE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -67,14 +70,12 @@ class Sampler:
         size = BLOCK + length + 1
         self.up, self.down = (np.multiply.accumulate(np.append(np.uint64(1), np.full(size, f, np.uint64))) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
 
-    def of_batch(self, docs: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, Suffixes]]:
-        """Hashes of the anchors, and the suffixes there."""
-        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    def of_batch(self, docs: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
+        offsets, data = text_bytes(texts)
         for begin in range(int(offsets[0]), int(offsets[-1]) - self.length + 1, BLOCK):
             yield self.of_block(docs, offsets, begin, data[begin:min(begin + BLOCK + self.length - 1, int(offsets[-1]))])
 
-    def of_block(self, docs: np.ndarray, offsets: np.ndarray, begin: int, data: np.ndarray) -> tuple[np.ndarray, Suffixes]:
+    def of_block(self, docs: np.ndarray, offsets: np.ndarray, begin: int, data: np.ndarray) -> np.ndarray:
         length, size = self.length, len(data)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum((data + np.uint64(1)) * self.up[:size], out=sums[1:])
@@ -97,19 +98,34 @@ class Sampler:
         start, stop = cuts[:-1], cuts[1:]
         start, stop = start[inside[start]], stop[inside[start]]
         row = np.searchsorted(offsets, start + begin, side="right") - 1
-        place = np.empty(len(start), PLACE)
-        place["doc"], place["start"], place["count"] = docs[row], start + begin - offsets[row], stop - start
         at = (least[start] & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
-        return least[start] >> PLACE_BITS, Suffixes(self.texts(data, start, at, stop + length - 1), place)
-
-    def texts(self, data: np.ndarray, start: np.ndarray, at: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """The bytes of each stretch from its anchor to ``stop``, then those from ``start`` to the anchor."""
-        length, before = self.length, self.length - self.anchor
-        padded = np.concatenate([np.zeros(before, np.uint8), data + np.uint8(1), np.zeros(length, np.uint8)])
-        windows = np.lib.stride_tricks.sliding_window_view(padded, length + before)[at]
-        steps = np.arange(length + before) - before
-        windows *= (steps >= (start - at)[:, None]) & (steps < (stop - at)[:, None])
-        return np.concatenate([windows[:, before:], windows[:, :before]], axis=1).view(f"S{length + before}").ravel()
+        found = np.empty(len(start), ANCHORED)
+        found["anchor"], found["doc"] = least[start] >> PLACE_BITS, docs[row]
+        found["stretch"] = (start + begin - offsets[row]) << 32 | (stop - start) << 16 | (at - start)
+        return found
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    return offsets, np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+
+
+def suffixes_of_batch(docs: np.ndarray, texts: pa.Array, stretches: pa.Array, length: int) -> Iterator[Suffixes]:
+    """The suffixes at the anchors of the given stretches of each text."""
+    before = length - min(ANCHOR, length)
+    offsets, data = text_bytes(texts)
+    padded = np.concatenate([np.zeros(before, np.uint8), data[offsets[0]:offsets[-1]] + np.uint8(1), np.zeros(length, np.uint8)])
+    windows = np.lib.stride_tricks.sliding_window_view(padded, length + before)
+    steps = np.arange(length + before) - before
+    rows, values = np.repeat(np.arange(len(docs)), stretches.value_lengths().fill_null(0)), stretches.flatten().to_numpy()
+    for some in range(0, len(values), SUFFIXES_HELD):
+        row, value = rows[some:some + SUFFIXES_HELD], values[some:some + SUFFIXES_HELD]
+        place = np.empty(len(row), PLACE)
+        place["doc"], place["start"], place["count"] = docs[row], value >> 32, value >> 16 & 0xFFFF
+        left = value & 0xFFFF
+        text = windows[offsets[row] - offsets[0] + place["start"] + left]
+        text *= (steps >= -left[:, None]) & (steps < (place["count"] + length - 1 - left)[:, None])
+        yield Suffixes(np.concatenate([text[:, before:], text[:, :before]], axis=1).view(f"S{length + before}").ravel(), place)
 
 
 def first_of_each(suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
@@ -190,38 +206,80 @@ def join_spans(entries: np.ndarray) -> np.ndarray:
     return joined
 
 
+def in_portions(arrays: Iterator, size: int, length=len) -> Iterator[list]:
+    """Lists of arrays with about ``size`` rows together."""
+    held, count = [], 0
+    for array in arrays:
+        if length(array):
+            held.append(array)
+            count += length(array)
+        if count > size:
+            yield held
+            held, count = [], 0
+    if held:
+        yield held
+
+
+def dealt(numbers: np.ndarray, columns: list, copies: np.ndarray) -> pa.RecordBatch:
+    """A row for each part of the index, made by the functions ``columns`` from its rows; ``copies`` go with the first."""
+    order = np.argsort(numbers, kind="stable")
+    parts, cuts = np.unique(numbers[order], return_index=True)
+    rows = np.split(order, cuts[1:])
+    return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int64)), pa.array([pack(copies)] + [None] * (len(rows) - 1), pa.binary())] + [pa.array([c(r) for r in rows], pa.binary()) for c in columns],
+                                      names=["part", "copies", "places", "texts"][:2 + len(columns)])
+
+
+def shared_anchors(docs: DataFrame, key: str, length: int, parts: int) -> DataFrame:
+    """``doc, stretches``: the stretches of each document whose anchor occurs elsewhere too."""
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler = Sampler(length)
+        arrays = (found for batch in batches if batch.num_rows for found in sampler.of_batch(batch.column(0).to_numpy(), batch.column(1)))
+        for held in in_portions(arrays, ANCHORS_HELD):
+            found = np.concatenate(held)
+            found = found[np.argsort(found["anchor"], kind="stable")]
+            # two of each tell that there are several
+            third = np.append([False, False], found["anchor"][2:] == found["anchor"][:-2])[:len(found)]
+            sent = found[~third]
+            yield dealt(sent["anchor"] % np.uint64(parts), [lambda rows: pack(sent[rows])], found[third])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out(found: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(found[n])) for n in ("doc", "stretch")], names=["doc", "stretch"])
+
+        held = []
+        for batch in batches:
+            for copies, places in zip(*batch.columns[1:]):
+                if copies.is_valid:
+                    yield out(unpack(copies.as_py(), ANCHORED))
+                held.append(unpack(places.as_py(), ANCHORED))
+        if held:
+            found = np.concatenate(held)
+            found = found[np.argsort(found["anchor"], kind="stable")]
+            same = found["anchor"][1:] == found["anchor"][:-1]
+            yield out(found[np.append(same, False) | np.append(False, same)])
+
+    sampled = docs.select(key, F.coalesce("text", F.lit("")).alias("text")).mapInArrow(sample, "part long, copies binary, places binary")
+    return sampled.repartition(parts, "part").mapInArrow(count, "doc long, stretch long").groupBy("doc").agg(F.collect_list("stretch").alias("__stretches"))
+
+
 def later_copies(docs: DataFrame, key: str, length: int) -> DataFrame:
     """``doc, start, count``: runs of passages that have an earlier copy."""
-    docs = docs.select(key, F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // INDEX_BYTES)
     kind = np.dtype(f"S{2 * length - min(ANCHOR, length)}")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(length)
-
-        def flush(held: list[tuple[np.ndarray, Suffixes]]) -> pa.RecordBatch:
-            anchors, suffixes = np.concatenate([h[0] for h in held]), Suffixes.join([h[1] for h in held])
+        arrays = (found for batch in batches if batch.num_rows
+                  for found in suffixes_of_batch(batch.column(key).to_numpy(), batch.column("text").fill_null(""), batch.column("__stretches"), length))
+        for held in in_portions(arrays, SUFFIXES_HELD, lambda s: len(s.text)):
+            suffixes = Suffixes.join(held)
             first, later = first_of_each(suffixes)
-            part = anchors[first] % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            numbers, cuts = np.unique(part[order], return_index=True)
-            arrays = [suffixes.take(rows) for rows in np.split(first[order], cuts[1:])]
-            copies = [pack(join_spans(suffixes.place[later]))] + [None] * (len(arrays) - 1)
-            return pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int64)), pa.array([zstandard.compress(a.text.tobytes(), 1) for a in arrays], pa.binary()),
-                                               pa.array([pack(a.place) for a in arrays], pa.binary()), pa.array(copies, pa.binary())], names=["part", "texts", "places", "copies"])
-
-        held, count = [], 0
-        for batch in batches:
-            for found in sampler.of_batch(batch.column(0).to_numpy(), batch.column(1)) if batch.num_rows else ():
-                if len(found[0]):
-                    held.append(found)
-                    count += len(found[0])
-                if count > SUFFIXES_HELD:
-                    yield flush(held)
-                    held, count = [], 0
-        if held:
-            yield flush(held)
+            sent = suffixes.take(first)
+            anchors = np.zeros(len(first), np.uint64)
+            for column in sent.text.view(np.uint8).reshape(len(first), -1).T[:min(ANCHOR, length)]:
+                anchors = (anchors + column) * np.uint64(FACTOR)
+            yield dealt(mix(anchors) % np.uint64(parts), [lambda rows: pack(sent.place[rows]), lambda rows: zstandard.compress(sent.text[rows].tobytes(), 1)],
+                        join_spans(suffixes.place[later]))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = Levels(length)
@@ -230,7 +288,7 @@ def later_copies(docs: DataFrame, key: str, length: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(places[n])) for n in PLACE.names], names=PLACE.names)
 
         for batch in batches:
-            for texts, places, copies in zip(*batch.columns[1:]):
+            for copies, places, texts in zip(*batch.columns[1:]):
                 if copies.is_valid:
                     yield out(unpack(copies.as_py(), PLACE))
                 array = Suffixes(np.frombuffer(zstandard.decompress(texts.as_py()), kind), unpack(places.as_py(), PLACE))
@@ -239,7 +297,9 @@ def later_copies(docs: DataFrame, key: str, length: int) -> DataFrame:
         if shared:
             yield out(join_spans(np.concatenate(shared)))
 
-    sorted_batches = docs.mapInArrow(sort, "part long, texts binary, places binary, copies binary")
+    # the same rows and columns as in the last join, so that both use one shuffle of the texts
+    joined = docs.join(shared_anchors(docs, key, length, parts).withColumnRenamed("doc", key), key, "left")
+    sorted_batches = joined.mapInArrow(sort, "part long, copies binary, places binary, texts binary")
     return sorted_batches.repartition(parts, "part").mapInArrow(meet, "doc long, start int, count int")
 
 
@@ -254,11 +314,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) ->
     none, are ordered by text, so a repeated row loses its text to the first.
     """
     key = "__key"
-    keyed = with_order_key(docs, key)
+    added = ["kept", "n_bytes", "n_removed", "n_spans"]
+    keyed = with_order_key(docs, key).drop(*added)
     spans = later_copies(keyed, key, length).select("doc", F.struct("start", (F.col("start") + F.col("count") + (length - 1)).alias("stop")).alias("span"))
     grouped = spans.groupBy(F.col("doc").alias(key)).agg(F.collect_list("span").alias("__spans"))
-    added = ["kept", "n_bytes", "n_removed", "n_spans"]
-    joined = keyed.drop(*added).join(grouped, key, "left").drop(key)
+    joined = keyed.join(grouped, key, "left").drop(key)
     kept = [c for c in joined.columns if c != "__spans"]
     schema = T.StructType([joined.schema[c] for c in kept] + [T.StructField("kept", T.StringType() if as_text else T.BinaryType())] + [T.StructField(c, T.LongType()) for c in added[1:]])
 
