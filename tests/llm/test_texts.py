@@ -196,8 +196,8 @@ def test_one_copy_stays_whatever_the_ids(spark):
     assert sorted(r["text"] for r in simhash.keep_one_of_each(docs).collect()) == sorted([one, two, three])
 
 
-@pytest.mark.parametrize("length", [5, 60, 100])
-def test_repeated_passages_match_brute_force(spark, length):
+@pytest.mark.parametrize("length, frequent", [(5, 1 << 17), (60, 1 << 17), (100, 1 << 17), (60, 20), (100, 0)])
+def test_repeated_passages_match_brute_force(spark, length, frequent):
     rng = random.Random(4)
     rows = [(i, "".join(rng.choices(["ab", "abc", "é ", "xyz" * 3, "a" * 8, "\n"], k=rng.randint(0, 60)))) for i in range(50)]
     rows += [(90, None), (91, ""), (92, "a" * 400)]
@@ -210,7 +210,7 @@ def test_repeated_passages_match_brute_force(spark, length):
                 gone[at:at + length] = b"\1" * length
             seen.add(data[at:at + length])
         wanted[i] = (bytes(b for b, g in zip(data, gone) if not g), len([x for x in bytes(gone).split(b"\0") if x]))
-    found = repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(4), length).collect()
+    found = repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(4), length, frequent=frequent).collect()
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_spans"]) for r in found} == wanted
 
 
@@ -220,7 +220,8 @@ def test_repeated_rows_lose_their_text_to_the_first(spark):
     assert repeats.remove_repeats(odd_docs(spark).limit(0)).count() == 0
 
 
-def test_text_around_a_widely_shared_passage_stays(spark):
+@pytest.mark.parametrize("frequent", [1 << 17, 1000])
+def test_text_around_a_widely_shared_passage_stays(spark, frequent):
     rng, shared = random.Random(7), "".join(random.Random(8).choices("abcdefgh ", k=130))
     sides = [("".join(rng.choices("ijklmnop", k=60)), "".join(rng.choices("ijklmnop", k=60))) for _ in range(20_000)]
     seen, wanted = set(), {}
@@ -229,7 +230,7 @@ def test_text_around_a_widely_shared_passage_stays(spark):
         wanted[i] = (130 + sum(x in seen for x in ends) + sum(x in seen for x in starts)) if i else 0
         seen.update(ends, starts)
     docs = spark.createDataFrame([(i, left + shared + right) for i, (left, right) in enumerate(sides)], SCHEMA)
-    assert {r["doc_id"]: r["n_removed"] for r in repeats.remove_repeats(docs).select("doc_id", "n_removed").collect()} == wanted
+    assert {r["doc_id"]: r["n_removed"] for r in repeats.remove_repeats(docs, frequent=frequent).select("doc_id", "n_removed").collect()} == wanted
 
 
 @pytest.mark.parametrize("common", [1, 1000])

@@ -12,7 +12,10 @@ the tasks that hold the index: a new array is scanned against the levels already
 there, and levels of like size are merged, so that each suffix is moved only a
 logarithmic number of times.  A stretch found again is a later copy as a whole.
 Different stretches with the same anchor may still share some passages, which
-are compared in the end.  Hashes only choose what to compare; texts are compared by their bytes.
+are compared in the end.  Where an anchor is so frequent that its stretches would
+fill a task, as with a footer on every page, each of their passages is sent by
+itself instead: they spread over all tasks, and equal ones are joined before they
+are sent.  Hashes only choose what to compare; texts are compared by their bytes.
 """
 
 from __future__ import annotations
@@ -28,14 +31,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagelab.llm.order import with_order_key
+from usagelab.session import reliable_checkpoint
 
 ANCHOR = 50
 BLOCK = 1 << 18
 PLACE_BITS = np.uint64(19)
 #: Anchors and suffixes that a task sorts at once, and bytes of text for each task that holds a part of the index.
 ANCHORS_HELD, SUFFIXES_HELD, INDEX_BYTES = 1 << 20, 1 << 18, 1 << 24
-#: ``stretch`` holds its start in the document, its number of passages, and its bytes before the anchor.
-ANCHORED = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("stretch", "<i8")])
+#: Anchors that occur more often than this are frequent; of all frequent ones, so many are sent to every task.
+FREQUENT, FREQUENT_HELD = 1 << 17, 1 << 20
+#: ``stretch`` holds its start in the document, its number of passages, and its bytes before the anchor;
+#: ``more`` counts further places of the anchor that are not sent along.
+ANCHORED = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("stretch", "<i8"), ("more", "<i4")])
 PLACE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -45,6 +52,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def text_hashes(text: np.ndarray) -> np.ndarray:
+    """A hash of each row of bytes; for anchors the one by which they were chosen."""
+    hashes = np.zeros(len(text), np.uint64)
+    for column in text.T[::-1]:
+        hashes = hashes * np.uint64(FACTOR) + column
+    return mix(hashes) >> PLACE_BITS
+
+
 class Suffixes(NamedTuple):
     """Suffixes with their stretches: first the text from the anchor on, then the text before it.
 
@@ -54,6 +69,9 @@ class Suffixes(NamedTuple):
     text: np.ndarray
     place: np.ndarray
 
+    def as_bytes(self) -> np.ndarray:
+        return self.text.view(np.uint8).reshape(len(self.text), self.text.dtype.itemsize)
+
     def take(self, rows: np.ndarray) -> Suffixes:
         return Suffixes(self.text[rows], self.place[rows])
 
@@ -99,7 +117,7 @@ class Sampler:
         start, stop = start[inside[start]], stop[inside[start]]
         row = np.searchsorted(offsets, start + begin, side="right") - 1
         at = (least[start] & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
-        found = np.empty(len(start), ANCHORED)
+        found = np.zeros(len(start), ANCHORED)
         found["anchor"], found["doc"] = least[start] >> PLACE_BITS, docs[row]
         found["stretch"] = (start + begin - offsets[row]) << 32 | (stop - start) << 16 | (at - start)
         return found
@@ -136,6 +154,19 @@ def first_of_each(suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
     return order[first], order[~first]
 
 
+def single_passages(suffixes: Suffixes, length: int) -> Iterator[Suffixes]:
+    """All passages of the stretches.  Equal ones come together, since they start equally far before their anchors."""
+    text, place = suffixes.as_bytes(), suffixes.place
+    left, end = np.count_nonzero(text[:, length:], axis=1), text.shape[1]
+    for before in range(end - length + 1):
+        rows = np.flatnonzero((left >= before) & (left - before < place["count"]))
+        if len(rows):
+            starts = place[rows]
+            starts["start"] += (left[rows] - before).astype(np.int32)
+            starts["count"] = 1
+            yield Suffixes(np.concatenate([text[rows, end - before:], text[rows, :length - before]], axis=1).view(f"S{length}").ravel(), starts)
+
+
 class Levels:
     """Suffix arrays of growing size; each text is in one of them, with its first place."""
 
@@ -169,20 +200,11 @@ class Levels:
             self.merge()
         if not self.levels:
             return
-        (text, place), length = self.levels.pop(), self.length
-        text = text.view(np.uint8).reshape(len(text), -1)
-        near = (text[1:, :self.anchor] == text[:-1, :self.anchor]).all(axis=1)
-        some = np.append(near, False) | np.append(False, near)
-        text, place = text[some], place[some]
-        left = np.count_nonzero(text[:, length:], axis=1)
-        # equal passages start equally far before their anchors
-        for before in range(length - self.anchor + 1):
-            rows = np.flatnonzero((left >= before) & (left - before < place["count"]))
-            passages = np.concatenate([text[rows, :length - before], text[rows, text.shape[1] - before:]], axis=1).view(f"S{length}").ravel()
-            starts = place[rows]
-            starts["start"] += (left[rows] - before).astype(np.int32)
-            starts["count"] = 1
-            yield starts[first_of_each(Suffixes(passages, starts))[1]]
+        suffixes = self.levels.pop()
+        anchors = suffixes.as_bytes()[:, :self.anchor]
+        near = (anchors[1:] == anchors[:-1]).all(axis=1)
+        for passages in single_passages(suffixes.take(np.append(near, False) | np.append(False, near)), self.length):
+            yield passages.place[first_of_each(passages)[1]]
 
 
 def pack(array: np.ndarray) -> bytes:
@@ -220,17 +242,19 @@ def in_portions(arrays: Iterator, size: int, length=len) -> Iterator[list]:
         yield held
 
 
-def dealt(numbers: np.ndarray, columns: list, copies: np.ndarray) -> pa.RecordBatch:
-    """A row for each part of the index, made by the functions ``columns`` from its rows; ``copies`` go with the first."""
+def dealt(parts: int, numbers: np.ndarray, columns: list, copies: np.ndarray) -> pa.RecordBatch:
+    """A row for each part of the index, made by the functions ``columns`` from its rows, and one for ``copies``, which any part can pass on."""
     order = np.argsort(numbers, kind="stable")
-    parts, cuts = np.unique(numbers[order], return_index=True)
-    rows = np.split(order, cuts[1:])
-    return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int64)), pa.array([pack(copies)] + [None] * (len(rows) - 1), pa.binary())] + [pa.array([c(r) for r in rows], pa.binary()) for c in columns],
-                                      names=["part", "copies", "places", "texts"][:2 + len(columns)])
+    found, cuts = np.unique(numbers[order], return_index=True)
+    rows = np.split(order, cuts[1:])[:len(found)]
+    aside = [int(copies["doc"][0]) % parts] if len(copies) else []
+    return pa.RecordBatch.from_arrays(
+        [pa.array(aside + found.tolist(), pa.int64()), pa.array([pack(copies) for _ in aside] + [None] * len(rows), pa.binary())]
+        + [pa.array([None for _ in aside] + [c(r) for r in rows], pa.binary()) for c in columns], names=["part", "copies", "places", "texts"][:2 + len(columns)])
 
 
-def shared_anchors(docs: DataFrame, key: str, length: int, parts: int) -> DataFrame:
-    """``doc, stretches``: the stretches of each document whose anchor occurs elsewhere too."""
+def shared_anchors(docs: DataFrame, key: str, length: int, parts: int, frequent: int) -> tuple[DataFrame, np.ndarray]:
+    """``doc, stretches``: the stretches of each document whose anchor occurs elsewhere too; and the hashes of frequent anchors."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(length)
         arrays = (found for batch in batches if batch.num_rows for found in sampler.of_batch(batch.column(0).to_numpy(), batch.column(1)))
@@ -239,34 +263,52 @@ def shared_anchors(docs: DataFrame, key: str, length: int, parts: int) -> DataFr
             found = found[np.argsort(found["anchor"], kind="stable")]
             # two of each tell that there are several
             third = np.append([False, False], found["anchor"][2:] == found["anchor"][:-2])[:len(found)]
+            first = np.flatnonzero(np.append(True, found["anchor"][1:] != found["anchor"][:-1]))
+            found["more"][first] = np.add.reduceat(third, first, dtype=np.int32)
             sent = found[~third]
-            yield dealt(sent["anchor"] % np.uint64(parts), [lambda rows: pack(sent[rows])], found[third])
+            yield dealt(parts, sent["anchor"] % np.uint64(parts), [lambda rows: pack(sent[rows])], found[third])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(found: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(found[n])) for n in ("doc", "stretch")], names=["doc", "stretch"])
+        def out(*columns: np.ndarray | None) -> pa.RecordBatch:
+            size = next(len(c) for c in columns if c is not None)
+            return pa.RecordBatch.from_arrays([pa.nulls(size, pa.int64()) if c is None else pa.array(c.astype(np.int64)) for c in columns],
+                                              names=["doc", "stretch", "anchor", "places"])
 
         held = []
         for batch in batches:
             for copies, places in zip(*batch.columns[1:]):
                 if copies.is_valid:
-                    yield out(unpack(copies.as_py(), ANCHORED))
-                held.append(unpack(places.as_py(), ANCHORED))
+                    found = unpack(copies.as_py(), ANCHORED)
+                    yield out(found["doc"], found["stretch"], None, None)
+                else:
+                    held.append(unpack(places.as_py(), ANCHORED))
         if held:
             found = np.concatenate(held)
             found = found[np.argsort(found["anchor"], kind="stable")]
             same = found["anchor"][1:] == found["anchor"][:-1]
-            yield out(found[np.append(same, False) | np.append(False, same)])
+            several = found[np.append(same, False) | np.append(False, same)]
+            yield out(several["doc"], several["stretch"], None, None)
+            first = np.flatnonzero(np.append(True, ~same))
+            places = np.add.reduceat(found["more"].astype(np.int64) + 1, first)
+            often = places > frequent
+            yield out(None, None, found["anchor"][first[often]], places[often])
 
     sampled = docs.select(key, F.coalesce("text", F.lit("")).alias("text")).mapInArrow(sample, "part long, copies binary, places binary")
-    return sampled.repartition(parts, "part").mapInArrow(count, "doc long, stretch long").groupBy("doc").agg(F.collect_list("stretch").alias("__stretches"))
+    found = reliable_checkpoint(sampled.repartition(parts, "part").mapInArrow(count, "doc long, stretch long, anchor long, places long"))
+    often = found.where("anchor is not null").orderBy(F.desc("places")).limit(FREQUENT_HELD).select("anchor").toArrow()
+    stretches = found.where("anchor is null").groupBy("doc").agg(F.collect_list("stretch").alias("__stretches"))
+    return stretches, np.sort(often.column(0).to_numpy().astype(np.uint64))
 
 
-def later_copies(docs: DataFrame, key: str, length: int) -> DataFrame:
+def later_copies(docs: DataFrame, key: str, length: int, frequent: int) -> DataFrame:
     """``doc, start, count``: runs of passages that have an earlier copy."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // INDEX_BYTES)
-    kind = np.dtype(f"S{2 * length - min(ANCHOR, length)}")
+    anchor = min(ANCHOR, length)
+    shared, often = shared_anchors(docs, key, length, parts, frequent)
+
+    def send(numbers: np.ndarray, sent: Suffixes, copies: np.ndarray) -> pa.RecordBatch:
+        return dealt(parts, numbers, [lambda rows: pack(sent.place[rows]), lambda rows: zstandard.compress(sent.text[rows].tobytes(), 1)], join_spans(copies))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = (found for batch in batches if batch.num_rows
@@ -275,35 +317,40 @@ def later_copies(docs: DataFrame, key: str, length: int) -> DataFrame:
             suffixes = Suffixes.join(held)
             first, later = first_of_each(suffixes)
             sent = suffixes.take(first)
-            anchors = np.zeros(len(first), np.uint64)
-            for column in sent.text.view(np.uint8).reshape(len(first), -1).T[:min(ANCHOR, length)]:
-                anchors = (anchors + column) * np.uint64(FACTOR)
-            yield dealt(mix(anchors) % np.uint64(parts), [lambda rows: pack(sent.place[rows]), lambda rows: zstandard.compress(sent.text[rows].tobytes(), 1)],
-                        join_spans(suffixes.place[later]))
+            anchors = text_hashes(sent.as_bytes()[:, :anchor])
+            apart = np.isin(anchors, often)
+            yield send(anchors[~apart] % np.uint64(parts), sent.take(~apart), suffixes.place[later])
+            for passages in single_passages(sent.take(apart), length):
+                first, later = first_of_each(passages)
+                single = passages.take(first)
+                # numbers from ``parts`` on tell single passages from stretches
+                yield send(text_hashes(single.as_bytes()) % np.uint64(parts) + np.uint64(parts), single, passages.place[later])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = Levels(length)
+        stretches, single = Levels(length), Levels(length)
 
         def out(places: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(places[n])) for n in PLACE.names], names=PLACE.names)
 
         for batch in batches:
-            for copies, places, texts in zip(*batch.columns[1:]):
+            for part, copies, places, texts in zip(*batch.columns):
                 if copies.is_valid:
                     yield out(unpack(copies.as_py(), PLACE))
-                array = Suffixes(np.frombuffer(zstandard.decompress(texts.as_py()), kind), unpack(places.as_py(), PLACE))
+                    continue
+                levels, width = (stretches, 2 * length - anchor) if part.as_py() < parts else (single, length)
+                array = Suffixes(np.frombuffer(zstandard.decompress(texts.as_py()), f"S{width}"), unpack(places.as_py(), PLACE))
                 yield from map(out, levels.add(array))
-        shared = list(levels.shared_passages())
+        shared = list(stretches.shared_passages())
         if shared:
             yield out(join_spans(np.concatenate(shared)))
 
     # the same rows and columns as in the last join, so that both use one shuffle of the texts
-    joined = docs.join(shared_anchors(docs, key, length, parts).withColumnRenamed("doc", key), key, "left")
+    joined = docs.join(shared.withColumnRenamed("doc", key), key, "left")
     sorted_batches = joined.mapInArrow(sort, "part long, copies binary, places binary, texts binary")
     return sorted_batches.repartition(parts, "part").mapInArrow(meet, "doc long, start int, count int")
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False, frequent: int = FREQUENT) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document of smaller ``doc_id``, or before in the same
@@ -312,11 +359,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) ->
     are added.  With ``as_text``, ``kept`` is a string, and a character of
     which a part was removed goes as a whole.  A null text counts as empty.  Rows that share an id, or have
     none, are ordered by text, so a repeated row loses its text to the first.
+    ``frequent`` only decides how work is spread: around places that occur more
+    often, passages are sent one by one.
     """
     key = "__key"
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     keyed = with_order_key(docs, key).drop(*added)
-    spans = later_copies(keyed, key, length).select("doc", F.struct("start", (F.col("start") + F.col("count") + (length - 1)).alias("stop")).alias("span"))
+    spans = later_copies(keyed, key, length, frequent).select("doc", F.struct("start", (F.col("start") + F.col("count") + (length - 1)).alias("stop")).alias("span"))
     grouped = spans.groupBy(F.col("doc").alias(key)).agg(F.collect_list("span").alias("__spans"))
     joined = keyed.join(grouped, key, "left").drop(key)
     kept = [c for c in joined.columns if c != "__spans"]
