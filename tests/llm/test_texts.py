@@ -169,7 +169,9 @@ def test_packing_holds_every_token_once(spark, length):
     assert packing.pack_documents(docs.limit(0), spec).count() == 0
 
 
-def test_simhash_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("tile", [1 << 15, 4])
+def test_simhash_groups_match_all_pairs(spark, monkeypatch, tile):
+    monkeypatch.setattr(simhash, "TILE", tile)
     rng = random.Random(3)
     base = [" ".join(rng.choices("abcdefgh", k=120)) for _ in range(6)]
     texts = [t for b in base for t in (b, b.upper(), b + " end")] + ODD[:4]

@@ -86,11 +86,12 @@ def close_links(distinct: DataFrame, distance: int) -> DataFrame:
     count = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])
     tiles = (weighed.withColumn("part", F.pmod(F.xxhash64("bits"), count[F.col("ones")]))
              .groupBy("ones", "part").agg(F.collect_list("bits").alias("bits")))  # about TILE values in each
-    partners = F.create_map(*[F.lit(x) if isinstance(x, int) else x for ones in parts for x in (ones, F.array(*[
-        F.struct(F.lit(o).alias("ones"), F.lit(p).cast("long").alias("part")) for o in range(ones, ones + distance + 1) for p in range(parts.get(o, 0))]))])
-    left = tiles.select("ones", "part", F.col("bits").alias("left"), F.explode(partners[F.col("ones")]).alias("to")).where("to.ones > ones or to.part >= part")
+    # each tile goes to all tiles of the same or up to ``distance`` more bits, but not to those before it
+    near = tiles.withColumn("to_ones", F.explode(F.sequence("ones", F.col("ones") + distance))).where(count[F.col("to_ones")].isNotNull())
+    left = (near.withColumn("to_part", F.explode(F.sequence(F.lit(0).cast("long"), count[F.col("to_ones")].cast("long") - 1)))
+            .where("to_ones > ones or to_part >= part").select(F.col("bits").alias("left"), "to_ones", "to_part"))
     right = tiles.select(F.col("ones").alias("o"), F.col("part").alias("p"), F.col("bits").alias("right"))
-    pairs = left.join(right, (F.col("to.ones") == F.col("o")) & (F.col("to.part") == F.col("p"))).select("left", "right")
+    pairs = left.join(right, (F.col("to_ones") == F.col("o")) & (F.col("to_part") == F.col("p"))).select("left", "right")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
