@@ -169,7 +169,7 @@ def test_packing_holds_every_token_once(spark, length):
     assert packing.pack_documents(docs.limit(0), spec).count() == 0
 
 
-@pytest.mark.parametrize("tile", [1 << 15, 4])
+@pytest.mark.parametrize("tile", [1 << 15, 1])
 def test_simhash_groups_match_all_pairs(spark, monkeypatch, tile):
     monkeypatch.setattr(simhash, "TILE", tile)
     rng = random.Random(3)
