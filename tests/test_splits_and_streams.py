@@ -9,8 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from small_tables import DAY1, DAY2, write_tables
 from usagelab.operators import splits as sp
-from usagelab.plans import logs
+from usagelab.plans import logs, streams
 from usagelab.sources.tables import read_table
 from usagelab.streaming.daily_upsert import DailyFeatureTable
 from usagelab.streaming.usage_stream import run_app_daily, run_user_totals
@@ -81,6 +82,12 @@ def test_stream_resumes_without_loss_or_double_count(spark, root_tiny):
         .select("appId", "use_date").distinct().count()
 
 
+def test_app_days_of_a_log_of_many_files(spark, tmp_path):
+    write_tables(spark, str(tmp_path))
+    found = streams.usage_stream_app_daily(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [("a0003", DAY1, 2, 2, 18), ("a0003", DAY2, 1, 1, 20), ("a0007", DAY1, 1, 1, 6)]
+
+
 @pytest.mark.parametrize("compact_every", [1, 4, 7])
 def test_daily_merge_is_idempotent(spark, root_tiny, compact_every):
     usage = read_table(spark, root_tiny, "user_app_usage")
