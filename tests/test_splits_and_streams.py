@@ -82,6 +82,12 @@ def test_stream_resumes_without_loss_or_double_count(spark, root_tiny):
         .select("appId", "use_date").distinct().count()
 
 
+def test_user_totals_of_a_log_of_many_files(spark, tmp_path):
+    write_tables(spark, str(tmp_path))
+    found = streams.usage_stream_user_totals(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [(1, 3, 36, 7, DAY2), (2, 1, 8, 0, DAY1)]
+
+
 def test_app_days_of_a_log_of_many_files(spark, tmp_path):
     write_tables(spark, str(tmp_path))
     found = streams.usage_stream_app_daily(spark, str(tmp_path))
