@@ -62,8 +62,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences of 4096."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Cut the documents' tokens into sequences of 4096, each of one language, so that training can weigh languages."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), by="lang")
 
 
 STAGES = [

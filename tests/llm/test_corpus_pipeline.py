@@ -46,3 +46,23 @@ def test_run_chains_all_stages(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in pieces} == set(range(30))
     assert sum(r["length"] for r in pieces) > 4096 and max(r["offset"] + r["length"] for r in pieces) <= 4096
+
+
+def test_identified_languages_keep_sequences_apart(spark, tmp_path):
+    german = "der Hund schläft unter dem großen Baum und die Katze jagt eine graue Maus durch das Haus"
+    english = "the dog sleeps under the big tree and the cat hunts a grey mouse all through the house"
+    rng = random.Random(4)
+    rows = []
+    for i in range(40):
+        lang, text = (("de", german), ("en", english))[i % 2]
+        words = text.split() * 5
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), None if i >= 30 else lang, "web", 0))
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in pieces} == set(range(40))
+    assert {r["doc_id"]: r["lang"] for r in pieces} == {i: ("de", "en")[i % 2] for i in range(40)}
+    by_sequence = {}
+    for r in pieces:
+        by_sequence.setdefault(r["sequence_id"], set()).add(r["lang"])
+    assert sorted(map(sorted, by_sequence.values())) == [["de"], ["en"]]
