@@ -93,3 +93,13 @@ def test_a_stored_set_learns_nothing(spark, tmp_path):
         loaded.part("others", lambda: spark.range(1))
     with pytest.raises(FileNotFoundError):
         FeatureSet.load(spark, str(tmp_path / "none"))
+
+
+def test_rows_move_before_they_are_gathered(spark, tmp_path, capsys):
+    """Partial lists and statistics take more room than rows, so none of them may cross the network."""
+    tables = pipelines.feature_tables(spark, write_tables(spark, str(tmp_path)))
+    _, lists = pipelines.usage_parts(tables["user_app_usage"], FeatureSet())
+    lists.explain()
+    plan = capsys.readouterr().out
+    exchanges = [part.split("\n", 2)[1] for part in plan.split("Exchange hashpartitioning(uId")[1:]]
+    assert exchanges and not any("Aggregate" in below for below in exchanges)
