@@ -57,12 +57,19 @@ def test_results_do_not_depend_on_partitions_or_the_grid(spark, search, monkeypa
     vectors = spark.createDataFrame([(*r, "x") for r in rows + odd], SCHEMA)
     wanted = sorted(search(vectors.where("vec_id % 3 = 0"), vectors, 5).collect())
     monkeypatch.setattr(vector_blocks, "ROWS", 20)  # a grid of several rows and columns
+    monkeypatch.setattr(vector_blocks, "HELD_BYTES", 4000)
     for parts in (2, 5):
         dealt = vectors.repartition(parts, "embedding")
         found = sorted(search(dealt.where("vec_id % 3 = 0"), dealt, 5).collect())
         assert [r[:3] for r in found] == [r[:3] for r in wanted]
 
 
+def test_vectors_are_sent_to_few_tasks():
+    assert vector_blocks.grid(24_000, 1_200_000, 64, 8) == (1, 32)
+    assert vector_blocks.grid(480_000, 24_000_000, 64, 8) == (4, 23)  # by the memory of a task
+    assert vector_blocks.grid(0, 0, 1, 8) == (1, 1)
+
+
 def test_few_candidates_are_all_returned(spark):
     vectors = spark.createDataFrame([(1, [1.0, 0.0], ""), (2, [0.0, 1.0], ""), (3, [1e200, 1e200], "")], SCHEMA)
     assert nearest_by_cosine(vectors, vectors, 5).count() == 6
