@@ -70,6 +70,16 @@ def test_vectors_are_sent_to_few_tasks():
     assert vector_blocks.grid(0, 0, 1, 8) == (1, 1)
 
 
+@pytest.mark.parametrize("size", [1, 1 << 10, 1 << 22])
+def test_inner_products_of_any_size_are_exact(spark, size):
+    x = np.random.default_rng(2).integers(-100 * size, 100 * size, (300, 6))
+    vectors = spark.createDataFrame([(i, (v / 256).tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = largest_inner_products(vectors.where("vec_id < 3"), vectors, 5).orderBy("query_id", "rank").collect()
+    for query in range(3):
+        scores = [(-sum(int(a) * int(b) for a, b in zip(x[query], v)), i) for i, v in enumerate(x) if i != query]
+        assert [(-r["score"], r["vec_id"]) for r in found if r["query_id"] == query] == sorted(scores)[:5]
+
+
 def test_few_candidates_are_all_returned(spark):
     vectors = spark.createDataFrame([(1, [1.0, 0.0], ""), (2, [0.0, 1.0], ""), (3, [1e200, 1e200], "")], SCHEMA)
     assert nearest_by_cosine(vectors, vectors, 5).count() == 6
