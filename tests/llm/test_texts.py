@@ -9,14 +9,16 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from usagelab.llm import bpe, language, lines, packing, repeats, sharding, simhash, toxicity, word_matrix
+from usagelab.llm import batches, bpe, language, lines, packing, repeats, sharding, simhash, toxicity, word_matrix
 from usagelab.llm.queries import tokenizer_file
 
 SCHEMA = "doc_id long, text string"
@@ -31,6 +33,18 @@ def odd_docs(spark):
     return spark.createDataFrame([(i, t, "x", 7) for i, t in zip(ids, ODD)], SCHEMA + ", SCORE string, bits int").repartition(3)
 
 
+def test_long_texts_are_worked_on_in_bounded_parts(spark):
+    docs = spark.range(0, 900, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat('a', if(id = 500, 6000000, 20000))").alias("text"))
+    most = batches.PART_BYTES
+
+    def prepare():
+        return lambda texts: [pa.array([texts.nbytes if len(texts) > 1 else 0] * len(texts), pa.int64())]
+
+    found = batches.add_columns(docs, ["text"], [T.StructField("at_once", T.LongType())], prepare).select("doc_id", F.length("text").alias("n"), "at_once").collect()
+    assert [(r["doc_id"], r["n"]) for r in found] == [(i, 6000000 if i == 500 else 20000) for i in range(900)]
+    assert max(r["at_once"] for r in found) <= most
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choices(WORDS[lang], k=rng.randint(3, 40))), lang) for i, lang in enumerate(list(WORDS) * 40)]

@@ -38,7 +38,6 @@ from usagelab.llm.batches import add_columns
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A space before white space or the end: the only places where a text can't be split at its spaces.
 LOOSE_SPACE = regex.compile(r" (?:\s|$)")
-TEXT_STEP = 1 << 21
 CHUNKS_KEPT = 250_000
 #: In bytes. Looking words up takes memory by the longest word, so longer ones are merged as they come.
 LONGEST_WORD = 64
@@ -304,15 +303,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, lexicon: str, text: st
         encoder = Encoder(vocabulary, Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r")))
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            packed: list[bytes] = []
-            step, size = [], 0
-            for value in texts:
-                step.append(value.as_py() or "")
-                size += len(step[-1])
-                if size >= TEXT_STEP:
-                    packed += encoder.encode(step)
-                    step, size = [], 0
-            packed += encoder.encode(step)
+            packed = encoder.encode([t or "" for t in texts.to_pylist()])
             offsets = np.cumsum([0] + [len(p) // 4 for p in packed])
             return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))]
         return compute
