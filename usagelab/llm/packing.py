@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from usagelab.llm.batches import in_parts
 from usagelab.llm.bpe import Vocabulary
 from usagelab.session import reliable_checkpoint
 
 WORDS_KEPT = 300_000
-TEXT_STEP = 1 << 21
 #: Words of Latin letters, digits and signs, which normalization only puts in lower case; "|" may begin a special token.
 PLAIN = re.compile("[!-{}~\u00a1-\u024f]+")
 
@@ -87,16 +87,8 @@ def tokenize_partitions(docs: DataFrame, tokenizer: str, end_id: int, by: str |
                 known.update(encoder.encode(new[start:start + 10_000]))
             return [b"".join(map(known.__getitem__, w)) + end for w in words]
 
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            tokens: list[bytes] = []
-            while len(tokens) < len(texts):
-                stop = size = len(tokens)
-                size = 0
-                while stop < len(texts) and size < TEXT_STEP:
-                    size += len(texts[stop])
-                    stop += 1
-                tokens += encode(texts[len(tokens):stop])
+        for batch in in_parts(batches):
+            tokens = encode([t or "" for t in batch.column(1).to_pylist()])
             counts = np.array([len(t) // 4 for t in tokens], np.int64)
             starts = np.empty(len(counts), np.int64)
             kinds = batch.column(2).dictionary_encode("encode")
