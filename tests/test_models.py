@@ -59,6 +59,12 @@ def test_kinds_of_model_are_compared_on_the_same_folds(people, forest):
     assert {(r["model"], r["n"]) for r in pooled.groupBy("model").agg(F.count_distinct("uId").alias("n")).collect()} == {("forest", 240), ("useless", 240)}
 
 
+def test_grown_trees_are_not_sent_with_every_level(people, forest):
+    assert comparison.model_kinds()["forest"].getCacheNodeIds()
+    found = [sorted(map(tuple, tr.score(tr.fit_classifier(people, forest.copy({forest.cacheNodeIds: kept})), people).collect())) for kept in (False, True)]
+    assert found[0] == found[1]
+
+
 def test_a_saved_model_is_resumed(people, tmp_path):
     spec = tr.ModelSpec(num_features=4, num_classes=3, hidden=(4,), max_iter=2)
     first = tr.fit_classifier(people, spec)
