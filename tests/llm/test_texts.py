@@ -129,6 +129,26 @@ def test_bpe_matches_the_library_and_decodes(spark):
         assert row["decoded"] == (row["text"] or "")
 
 
+def test_many_new_words_are_split_as_one_by_one():
+    letters, rng = "".join(map(chr, range(1, 0x250))), random.Random(5)
+    made_up = {"".join(rng.choices(some, k=rng.randrange(9))) for some in (letters, letters.lower(), "a's tre1!\n\t\x1c\x85\xa0", "a\0 \n", "\u4e2d\u0661a, ") for _ in range(2000)}
+    for lead in ("", " "):
+        chunks, words, found = bpe.words_of(made_up, lead)
+        own = iter(words)
+        found = found | {c: list(iter(own.__next__, "\0")) for c in chunks}
+        assert found == {c: bpe.PATTERN.findall(lead + c) for c in made_up} and next(own, None) is None
+
+
+def test_full_memory_keeps_the_words_of_the_next_texts(monkeypatch):
+    encoder = bpe.Encoder(bpe.Vocabulary(tokenizer_file("byte_bpe_50k.json")), bpe.Lexicon(bpe.Lexicon.compile({})))
+    asked = []
+    monkeypatch.setattr(bpe, "CHUNKS_KEPT", 4)
+    monkeypatch.setattr(bpe, "words_of", lambda chunks, lead, split=bpe.words_of: asked.append(set(chunks)) or split(chunks, lead))
+    encoder.encode(["- one two three"])
+    encoder.encode(["- two three four"])
+    assert asked[1] == {"one", "two", "three"} and asked[3] == {"four"} and set(encoder.later) == {"two", "three", "four"}
+
+
 def test_rank_bpe_matches_the_library_and_decodes(spark):
     spec, rng = tokenizer_file("byte_bpe_50k.tiktoken"), random.Random(11)
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, spec.splitlines())}

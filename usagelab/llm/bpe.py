@@ -14,11 +14,12 @@ from __future__ import annotations
 import atexit
 import json
 import os
+import re
 import shutil
 import tempfile
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, chain, pairwise
@@ -37,12 +38,37 @@ from usagelab.llm.batches import add_columns
 #: The public split pattern of this family of tokenizers.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A space before white space or the end: the only places where a text can't be split at its spaces.
-LOOSE_SPACE = regex.compile(r" (?:\s|$)")
+LOOSE_SPACE = re.compile(r" (?:\s|$)")
+#: PATTERN for many texts at once, with a zero character after each, which counts as its end.
+PATTERN_OF_MANY = r"\0|'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\0]+|\s+(?![^\s\0])|\s+"
+#: The first 592 characters but for zero, most of them Latin letters.
+LATIN = re.compile("[\1-\u024f]*")
 CHUNKS_KEPT = 250_000
 #: In bytes. Looking words up takes memory by the longest word, so longer ones are merged as they come.
 LONGEST_WORD = 64
 
 
+def latin_pattern(pattern: str) -> re.Pattern:
+    """``pattern`` with its classes of letters, numbers and white space spelled out, for texts of LATIN or its lower case.
+
+    The standard library takes half the time of one that knows all classes.
+    """
+    known = "".join(map(chr, range(0x250)))
+    known = "".join(sorted({*known, *known.lower()}))
+    members = {name: "".join(map(re.escape, regex.findall(name, known))) for name in (r"\p{L}", r"\p{N}", r"\s")}
+
+    def spell(part: re.Match) -> str:
+        found = part[0] if part[0][0] == "[" else f"[{part[0]}]"
+        for name, characters in members.items():
+            found = found.replace(name, characters)
+        return found
+
+    return re.compile(re.sub(r"\[[^]]*\]|\\p\{[LN]\}|\\s", spell, pattern))
+
+
+MANY, MANY_LATIN = regex.compile(PATTERN_OF_MANY), latin_pattern(PATTERN_OF_MANY)
+
+
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -88,7 +114,8 @@ class Vocabulary:
         """Merges words by rank, and the id of each rank: the 256 bytes come first, then the merges in order.
 
         A word end is written as a zero byte, which joins the byte before it
-        ahead of all other merges.  Whole texts must hold words that end so, or line ends.
+        ahead of all other merges.  Whole texts must hold words that end so, or line ends;
+        without word ends, a zero byte stands between two words.
         """
         symbols, ids, end = byte_symbols(), self.data["model"]["vocab"], self.word_end
         pairs = (m if isinstance(m, list) else m.split(" ") for m in self.data["model"]["merges"])
@@ -99,15 +126,31 @@ class Vocabulary:
             return bytes(symbols[c] for c in (token[:-len(end)] if last else token)) + b"\0" * last
 
         ranks = {spell(token): rank for rank, token in enumerate(tokens)}
-        return tiktoken.Encoding("words", pat_str="\n|[^\0]+\0", mergeable_ranks=ranks, special_tokens={}), np.array([ids[t] for t in tokens], np.int32)
+        return tiktoken.Encoding("words", pat_str="\n|[^\0]+\0" if end else "\0|[^\0]+", mergeable_ranks=ranks, special_tokens={}), np.array([ids[t] for t in tokens], np.int32)
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, packed: neighbours of lowest rank are joined until none can be joined."""
         coding, ids = self.merger
-        ranks = [coding._encode_single_piece(w) for w in words]
-        packed = ids[np.fromiter(chain.from_iterable(ranks), np.int64)].tobytes()
-        ends = [0, *accumulate(4 * len(r) for r in ranks)]
-        return [packed[a:b] for a, b in pairwise(ends)]
+        if self.word_end or any(0 in w for w in words):
+            ranks = [coding._encode_single_piece(w) for w in words]
+            packed = ids[np.fromiter(chain.from_iterable(ranks), np.int64)].tobytes()
+            ends = [0, *accumulate(4 * len(r) for r in ranks)]
+            return [packed[a:b] for a, b in pairwise(ends)]
+        found = ids[coding.encode_to_numpy(b"\0".join([*words, b""]).decode(), disallowed_special=())]
+        return cut_at(found, self.token_bytes.index(b"\0"))
+
+
+def cut_at(ids: np.ndarray, end: int) -> list[bytes]:
+    """What stands before each ``end`` in ``ids``, packed."""
+    packed, ends = ids.tobytes(), 4 * np.flatnonzero(ids == end)
+    return [packed[a:b] for a, b in zip([0, *(ends + 4).tolist()], ends.tolist())]
+
+
+def forget_others(known: dict[str, bytes], wanted: set[str]) -> None:
+    """Keep only what is ``wanted`` again."""
+    kept = {w: known[w] for w in wanted & known.keys()}
+    known.clear()
+    known.update(kept)
 
 
 class Lexicon:
@@ -206,6 +249,19 @@ def chunks_of(text: str) -> list[str]:
     return [text] if LOOSE_SPACE.search(text) else text.split(" ")
 
 
+def words_of(chunks: Collection[str], lead: str) -> tuple[list[str], list[str], dict[str, list[str]]]:
+    """Chunks in some order and all their words, each taken with ``lead`` before it, with a zero character after each chunk's words.
+
+    Chunks that hold a zero character themselves are returned apart, with the words of each.
+    """
+    latin = list(filter(LATIN.fullmatch, chunks))
+    others = list(set(chunks).difference(latin)) if len(latin) < len(chunks) else []
+    alone = {c: PATTERN.findall(lead + c) for c in others if "\0" in c}
+    others = [c for c in others if c not in alone]
+    split = [pattern.findall(lead + f"\0{lead}".join(some) + "\0") if some else [] for pattern, some in ((MANY_LATIN, latin), (MANY, others))]
+    return latin + others, split[0] + split[1], alone
+
+
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", min_share: float = 2e-6, max_words: int = 60_000) -> list[str]:
     """The words that make up at least ``min_share`` of all words of the corpus, most frequent first.
 
@@ -234,9 +290,17 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
 
 def _add_words(total: Counter, first: Counter, later: Counter) -> None:
     for counter, lead in ((first, ""), (later, " ")):
-        for chunk, n in counter.items():
-            for word in PATTERN.findall(lead + chunk):
+        chunks, words, alone = words_of(counter.keys(), lead)
+        counts = map(counter.__getitem__, chunks)
+        n = next(counts, 0)
+        for word in words:
+            if word == "\0":
+                n = next(counts, 0)
+            else:
                 total[word] += n
+        for chunk, own in alone.items():
+            for word in own:
+                total[word] += counter[chunk]
         counter.clear()
 
 
@@ -262,18 +326,20 @@ class Encoder:
     def learn(self, chunks: set[str], lead: str, known: dict[str, bytes]) -> None:
         """Find the ids of new chunks: frequent words from the lexicon, others by merging."""
         if len(known) + len(chunks) > CHUNKS_KEPT:
-            known.clear()
-        new = [c for c in chunks if c not in known]
-        split = [[w.encode() for w in PATTERN.findall(lead + c)] for c in new]
-        words = list({w for s in split for w in s})
+            forget_others(known, chunks)
+        new, split, alone = words_of(chunks - known.keys(), lead)
+        words = list(set(split) - {"\0"} | set().union(*alone.values()))
         ids = {}
         for start in range(0, len(words), 1 << 15):
             some = words[start:start + (1 << 15)]
-            places = self.lexicon.find(some)
+            coded = [w.encode() for w in some]
+            places = self.lexicon.find(coded)
             ids.update(zip([some[i] for i in np.flatnonzero(places >= 0)], self.lexicon.outputs(places[places >= 0])))
-            rare = [some[i] for i in np.flatnonzero(places < 0)]
-            ids.update(zip(rare, self.vocabulary.merge(rare)))
-        known.update((c, b"".join([ids[w] for w in s])) for c, s in zip(new, split))
+            rare = np.flatnonzero(places < 0).tolist()
+            ids.update(zip([some[i] for i in rare], self.vocabulary.merge([coded[i] for i in rare])))
+        known.update((c, b"".join([ids[w] for w in s])) for c, s in alone.items())
+        ids["\0"] = np.int32(-1).tobytes()  # no token's id
+        known.update(zip(new, cut_at(np.frombuffer(b"".join(map(ids.__getitem__, split)), np.int32), -1)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed 32-bit integers."""
