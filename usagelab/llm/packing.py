@@ -16,14 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagelab.llm.batches import in_parts
-from usagelab.llm.bpe import Vocabulary
+from usagelab.llm.bpe import Vocabulary, cut_at, forget_others, latin_pattern
 from usagelab.session import reliable_checkpoint
 
 WORDS_KEPT = 300_000
@@ -45,19 +44,16 @@ class WordEncoder:
         self.library = Tokenizer.from_str(tokenizer)
         self.library.no_truncation()
         self.library.no_padding()
-        self.vocabulary = Vocabulary(tokenizer)
-        self.pattern = regex.compile(self.vocabulary.data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.line_end = self.vocabulary.token_bytes.index(b"\n")
+        vocabulary = Vocabulary(tokenizer)  # only what is needed from it stays in memory
+        self.merger, self.ids_of = vocabulary.merger
+        self.pattern = latin_pattern(vocabulary.data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.line_end = vocabulary.token_bytes.index(b"\n")
 
     def encode(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
         plain = [w for w in words if PLAIN.fullmatch(w)]
-        merger, ids_of = self.vocabulary.merger
         marked = self.pattern.sub("\\g<0>\0", "\n".join([*plain, ""]).lower())
-        found = ids_of[merger.encode_to_numpy(marked)]
-        ends = np.flatnonzero(found == self.line_end)
-        packed = found.astype("<u4").tobytes()
-        ids = {w: packed[a:b] for w, a, b in zip(plain, [0, *(4 * ends + 4).tolist()], (4 * ends).tolist())}
+        ids = dict(zip(plain, cut_at(self.ids_of[self.merger.encode_to_numpy(marked)].astype("<u4"), self.line_end)))
         others = [w for w in words if w not in ids]
         coded = self.library.encode_batch_fast(others, add_special_tokens=False)
         return ids | {w: np.array(c.ids, "<u4").tobytes() for w, c in zip(others, coded)}
@@ -79,10 +75,10 @@ def tokenize_partitions(docs: DataFrame, tokenizer: str, end_id: int, by: str |
 
         def encode(texts: list[str]) -> list[bytes]:
             words = [t.replace("\n", " ").split(" ") for t in texts]
-            new = list(set().union(*words) - known.keys())
+            wanted = set().union(*words)
+            new = list(wanted - known.keys())
             if len(known) + len(new) > WORDS_KEPT:
-                known.clear()
-                new = list(set().union(*words))
+                forget_others(known, wanted)
             for start in range(0, len(new), 10_000):
                 known.update(encoder.encode(new[start:start + 10_000]))
             return [b"".join(map(known.__getitem__, w)) + end for w in words]
