@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: What is worked on at once, in bytes of Arrow data. A batch holds up to 10,000 rows, which are far more with long texts.
-PART_BYTES = 1 << 22
+PART_BYTES = 1 << 20
 
 
 def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
